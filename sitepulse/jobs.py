@@ -328,3 +328,47 @@ def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.approx_distinct_users_monthly(tables(spark, tables_dir).logins)
+
+
+# stored warehouse ----------------------------------------------------------------
+
+def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build a fresh warehouse in the session's shared scratch folder and summarize it."""
+    from sitepulse.storage import scratch_folder
+    from sitepulse.warehouse import Warehouse, backfill
+
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    return backfill(wh, RawInputs(spark, tables_dir))
+
+
+def _built_warehouse(spark: SparkSession, tables_dir: str):
+    from sitepulse.storage import scratch_folder
+    from sitepulse.warehouse import Warehouse, backfill
+
+    wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    backfill(wh, RawInputs(spark, tables_dir))
+    return wh
+
+
+def export_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse, then deliver every day's seven daily reports."""
+    from sitepulse.export import export_daily, target_from_session
+    from sitepulse.storage import scratch_folder
+    from sitepulse.warehouse import log_days
+
+    wh = _built_warehouse(spark, tables_dir)
+    target = target_from_session(spark, scratch_folder(spark, "export-outbox"))
+    return export_daily(wh, log_days(RawInputs(spark, tables_dir)), target)
+
+
+def export_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse, then deliver every month's four monthly reports."""
+    from sitepulse.export import export_monthly, target_from_session
+    from sitepulse.storage import scratch_folder
+    from sitepulse.warehouse import log_days, snapshot_months
+
+    wh = _built_warehouse(spark, tables_dir)
+    raw = RawInputs(spark, tables_dir)
+    months = sorted({d[:6] for d in log_days(raw)} | set(snapshot_months(raw)))
+    target = target_from_session(spark, scratch_folder(spark, "export-outbox"))
+    return export_monthly(wh, months, target)

@@ -1,19 +1,259 @@
 """Reference SQL (DuckDB dialect) stating what some jobs return.
 
-Each ``.sql`` file in this folder is named after the job it describes and
-reads the raw tables as views of the same names. The tests compare the
-Spark jobs with these statements.
+The statements read the raw tables as views of the same names and parse
+the log lines with their own SQL, sharing no code with the Spark jobs, so
+comparing the two checks the parsing rules as well as the aggregations.
+Processing times are left out, as they differ by design.
 """
 
 from __future__ import annotations
 
-from pathlib import Path
+# Parsing of the three logs and the range file. Lists are 1-based here.
+_PARSE = r"""
+ranges AS (
+  SELECT CAST(string_split(line, '|')[2] AS BIGINT) AS start_value,
+         CAST(string_split(line, '|')[3] AS BIGINT) AS end_value,
+         string_split(line, '|')[5] AS city
+  FROM ip_ranges
+),
+split_lines AS (
+  SELECT k.kind, k.file_name, k.line,
+         nullif(replace(substr(regexp_extract(k.file_name, '(\d{4})-(\d{2})-(\d{2})\.log$', 0), 1, 10), '-', ''), '') AS day,
+         string_split(regexp_replace(k.line, '\|+$', ''), '|') AS f
+  FROM (
+    SELECT 'login' AS kind, file_name, line FROM login_lines
+    UNION ALL SELECT 'newAction', file_name, line FROM action_lines
+    UNION ALL SELECT 'overtime', file_name, line FROM timeout_lines
+  ) k
+),
+tokens AS (
+  SELECT *,
+         string_split(rtrim(f[1], ' '), ' ')[-1] AS ts,
+         coalesce(regexp_extract_all(coalesce(f[2], ''), '[A-Za-z]+/[0-9]+(?:[.][0-9]+)+'), []) AS tok
+  FROM split_lines
+),
+checked AS (
+  SELECT *,
+    coalesce(length(ts) = 13, false) AND len(tok) >= 3 AS common_ok,
+    string_split(f[10], '=')[2] AS pages_txt,
+    string_split(f[11], '=')[2] AS backups_txt,
+    CASE WHEN length(f[11]) >= 2 THEN left(f[11], length(f[11]) - 2) END AS action_ms_txt,
+    CASE WHEN length(f[13]) > 3 THEN left(f[13], length(f[13]) - 2) END AS login_ms_txt
+  FROM tokens
+),
+accepted AS (
+  SELECT * FROM checked
+  WHERE common_ok AND (
+    (kind = 'login' AND len(f) = 13
+      AND regexp_full_match(f[3], '[+-]?[0-9]+[.][+-]?[0-9]+[.][+-]?[0-9]+[.][+-]?[0-9]+[.]?')
+      AND f[5] <> 'null' AND f[7] <> 'null'
+      AND coalesce(regexp_full_match(pages_txt, '[+-]?[0-9]+') AND TRY_CAST(pages_txt AS INTEGER) IS NOT NULL, false)
+      AND coalesce(regexp_full_match(backups_txt, '[+-]?[0-9]+') AND TRY_CAST(backups_txt AS INTEGER) IS NOT NULL, false)
+      AND NOT regexp_full_match(f[12], '=+')
+      AND length(f[13]) >= 2
+      AND (length(f[13]) <= 3 OR coalesce(regexp_full_match(login_ms_txt, '[+-]?[0-9]+') AND TRY_CAST(login_ms_txt AS BIGINT) IS NOT NULL, false)))
+    OR (kind = 'newAction' AND len(f) = 11 AND length(f[9]) >= 3
+      AND coalesce(regexp_full_match(action_ms_txt, '[+-]?[0-9]+') AND TRY_CAST(action_ms_txt AS BIGINT) IS NOT NULL, false))
+    OR (kind = 'overtime' AND len(f) = 10 AND f[7] <> 'null')
+  )
+),
+common AS (
+  SELECT kind, day, f, ts AS timestamp,
+         split_part(tok[3], '/', 1) AS browser_type, split_part(tok[3], '/', 2) AS browser_version,
+         f[3] AS ip, f[4] AS user_name, f[5] AS site_id, f[6] AS channel, f[7] AS site_domain, f[8] AS site_create_name,
+         pages_txt, backups_txt, login_ms_txt, action_ms_txt
+  FROM accepted
+),
+ip_parts AS (
+  SELECT *, string_split(regexp_replace(ip, '[.]$', ''), '.') AS p FROM common WHERE kind = 'login'
+),
+logins AS (
+  SELECT l.timestamp, l.browser_type, l.browser_version, l.ip, coalesce(r.city, '未知') AS city, l.user_name, l.site_id,
+         l.channel, l.site_domain, l.site_create_name, l.f[9] AS login_method,
+         CAST(l.pages_txt AS INTEGER) AS page_num, CAST(l.backups_txt AS INTEGER) AS backup_num,
+         coalesce(string_split(l.f[12], '=')[2], '') AS theme,
+         coalesce(CAST(l.login_ms_txt AS BIGINT), 0) AS load_time, l.day
+  FROM (SELECT *, CAST(p[1] AS BIGINT) * 16777216 + CAST(p[2] AS BIGINT) * 65536 + CAST(p[3] AS BIGINT) * 256 + CAST(p[4] AS BIGINT) AS ip_value
+        FROM ip_parts) l
+  LEFT JOIN ranges r ON l.ip_value BETWEEN r.start_value AND r.end_value
+),
+login_facts AS (
+  SELECT *, CASE WHEN load_time = 0 THEN 0 WHEN load_time < 10000 THEN 1 ELSE 2 END AS load_time_mark FROM logins
+),
+action_facts AS (
+  SELECT timestamp, browser_type, browser_version, ip, user_name, site_id, channel, site_domain, site_create_name,
+         f[9] AS method_name, f[10] AS method_params, CAST(action_ms_txt AS BIGINT) AS method_time, day
+  FROM common WHERE kind = 'newAction'
+),
+error_facts AS (
+  SELECT timestamp, browser_type, browser_version, ip, user_name, site_id, channel, site_domain, site_create_name,
+         f[9] AS page_link, f[10] AS error_info, day
+  FROM common WHERE kind = 'overtime'
+),
+channels AS (
+  SELECT CAST(id AS VARCHAR) AS id, name AS channel_name, unittype AS channel FROM product_lines
+),
+first_login AS (
+  SELECT site_domain, user_name, ip, city, channel, day,
+         row_number() OVER (PARTITION BY site_domain ORDER BY day, timestamp, user_name NULLS LAST, ip NULLS LAST,
+                            city NULLS LAST, channel NULLS LAST) AS rk
+  FROM logins
+),
+registrations AS (
+  SELECT user_name, ip, city, channel, site_domain, day FROM first_login fl
+  WHERE rk = 1 AND NOT EXISTS (SELECT 1 FROM site_registry s WHERE s.site_domain = fl.site_domain AND s.day < fl.day)
+),
+active AS (
+  SELECT channel, substr(day, 1, 6) AS month, count(DISTINCT site_domain) AS activity_count_day, day
+  FROM login_facts GROUP BY day, channel
+),
+fault_rates AS (
+  SELECT o.channel, substr(o.day, 1, 6) AS month, coalesce(e.n, 0) AS error_cnt, o.n AS operate_cnt,
+         coalesce(e.n, 0) / o.n AS fault_rate_day, o.day
+  FROM (SELECT day, channel, count(DISTINCT site_domain) AS n FROM action_facts GROUP BY ALL) o
+  LEFT JOIN (SELECT day, channel, count(DISTINCT site_domain) AS n FROM error_facts GROUP BY ALL) e
+  ON o.day = e.day AND o.channel = e.channel
+)
+"""
+
+
+def _with(select: str) -> str:
+    return "WITH " + _PARSE.strip() + "\n" + select.strip() + "\n"
+
+
+BUILD_LOGIN_FACTS_SQL = _with(
+    """
+SELECT timestamp, browser_type, browser_version, ip, city, user_name, site_id, channel, site_domain, site_create_name,
+       login_method, page_num, backup_num, theme, load_time, load_time_mark, day
+FROM login_facts
+"""
+)
+
+BUILD_ACTION_FACTS_SQL = _with("SELECT * FROM action_facts")
+
+BUILD_ERROR_FACTS_SQL = _with("SELECT * FROM error_facts")
+
+BUILD_PAGE_DELETIONS_SQL = _with(
+    """
+SELECT timestamp, browser_type, browser_version, ip, user_name, site_id, channel, site_domain, site_create_name,
+       string_split(string_split(method_params, ',')[2], '=')[2] AS page_name, method_time,
+       CASE WHEN regexp_full_match(substr(timestamp, 1, 10), '[+-]?[0-9]+')
+            THEN strftime(make_timestamp(CAST(substr(timestamp, 1, 10) AS BIGINT) * 1000000), '%m-%d-%H:%M:%S') END AS delete_time,
+       day
+FROM action_facts WHERE method_name = '/page/deletePage'
+"""
+)
+
+REJECT_SUMMARY_SQL = _with(
+    """
+SELECT s.kind, s.day, s.n AS input_lines, coalesce(a.n, 0) AS accepted_lines, s.n - coalesce(a.n, 0) AS rejected_lines
+FROM (SELECT kind, day, count(*) AS n FROM split_lines GROUP BY ALL) s
+LEFT JOIN (SELECT kind, day, count(*) AS n FROM accepted GROUP BY ALL) a ON s.kind = a.kind AND s.day = a.day
+"""
+)
+
+COUNT_ACTIVE_SITES_SQL = _with("SELECT * FROM active")
+
+COMPUTE_FAULT_RATES_SQL = _with("SELECT * FROM fault_rates")
+
+REPORT_DAILY_FAULT_RATE_SQL = _with(
+    """
+SELECT r.channel, c.channel_name, r.month, r.error_cnt, r.operate_cnt, r.fault_rate_day, r.day
+FROM fault_rates r LEFT JOIN channels c ON r.channel = c.channel
+"""
+)
+
+REPORT_DAILY_ACTIVITY_SQL = _with(
+    """
+SELECT a.channel, c.channel_name, a.month, a.activity_count_day, a.day
+FROM active a LEFT JOIN channels c ON a.channel = c.channel
+"""
+)
+
+REGISTER_NEW_SITES_SQL = _with("SELECT * FROM registrations")
 
-_HERE = Path(__file__).parent
+COUNT_NEW_SITES_SQL = _with(
+    "SELECT channel, substr(day, 1, 6) AS month, count(*) AS site_count_day, day FROM registrations GROUP BY day, channel"
+)
 
+GEOLOCATE_IPS_SQL = _with(
+    """
+SELECT DISTINCT l.ip,
+       CAST(string_split(regexp_replace(l.ip, '[.]$', ''), '.')[1] AS BIGINT) * 16777216
+       + CAST(string_split(regexp_replace(l.ip, '[.]$', ''), '.')[2] AS BIGINT) * 65536
+       + CAST(string_split(regexp_replace(l.ip, '[.]$', ''), '.')[3] AS BIGINT) * 256
+       + CAST(string_split(regexp_replace(l.ip, '[.]$', ''), '.')[4] AS BIGINT) AS ip_value,
+       l.city
+FROM logins l
+"""
+)
+
+UNKNOWN_CITY_RATE_SQL = _with(
+    """
+SELECT day, count(*) AS logins, count(*) FILTER (WHERE city = '未知') AS unknown,
+       count(*) FILTER (WHERE city = '未知') / count(*) AS unknown_share
+FROM logins GROUP BY day
+"""
+)
 
-def load() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+METHOD_USAGE_DAILY_SQL = _with(
+    """
+SELECT day, method_name, count(*) AS calls, count(DISTINCT site_domain) AS sites,
+       CAST(sum(method_time) AS BIGINT) AS total_time, max(method_time) AS max_time
+FROM action_facts GROUP BY day, method_name
+"""
+)
 
+USER_SITE_COUNTS_SQL = _with(
+    """
+SELECT user_name, count(DISTINCT site_domain) AS sites, count(DISTINCT ip) AS ips, count(*) AS logins,
+       count(DISTINCT day) AS days
+FROM logins GROUP BY user_name
+"""
+)
+
+TOP_SITES_BY_ACTIONS_SQL = _with(
+    """
+SELECT CAST(row_number() OVER (ORDER BY actions DESC, site_domain) AS INTEGER) AS rank, site_domain, actions
+FROM (SELECT site_domain, count(*) AS actions FROM action_facts
+      WHERE site_domain <> '' AND site_domain <> 'null' GROUP BY site_domain)
+QUALIFY rank <= 100
+"""
+)
+
+DUPLICATE_LINE_COUNTS_SQL = _with(
+    """
+SELECT kind, day, count(*) AS lines, count(DISTINCT (file_name, line)) AS distinct_lines,
+       count(*) - count(DISTINCT (file_name, line)) AS repeated_lines
+FROM split_lines GROUP BY kind, day
+"""
+)
+
+LOAD_TIME_MARKS_DAILY_SQL = _with(
+    """
+SELECT day, channel, count(*) FILTER (WHERE load_time_mark = 0) AS mark0, count(*) FILTER (WHERE load_time_mark = 1) AS mark1,
+       count(*) FILTER (WHERE load_time_mark = 2) AS mark2, avg(load_time) AS avg_load_time
+FROM login_facts GROUP BY day, channel
+"""
+)
 
-ORACLE_SQL = load()
+ORACLE_SQL = {
+    "build_login_facts": BUILD_LOGIN_FACTS_SQL,
+    "build_action_facts": BUILD_ACTION_FACTS_SQL,
+    "build_error_facts": BUILD_ERROR_FACTS_SQL,
+    "build_page_deletions": BUILD_PAGE_DELETIONS_SQL,
+    "reject_summary": REJECT_SUMMARY_SQL,
+    "count_active_sites": COUNT_ACTIVE_SITES_SQL,
+    "compute_fault_rates": COMPUTE_FAULT_RATES_SQL,
+    "report_daily_fault_rate": REPORT_DAILY_FAULT_RATE_SQL,
+    "report_daily_activity": REPORT_DAILY_ACTIVITY_SQL,
+    "register_new_sites": REGISTER_NEW_SITES_SQL,
+    "count_new_sites": COUNT_NEW_SITES_SQL,
+    "geolocate_ips": GEOLOCATE_IPS_SQL,
+    "unknown_city_rate": UNKNOWN_CITY_RATE_SQL,
+    "method_usage_daily": METHOD_USAGE_DAILY_SQL,
+    "user_site_counts": USER_SITE_COUNTS_SQL,
+    "top_sites_by_actions": TOP_SITES_BY_ACTIONS_SQL,
+    "duplicate_line_counts": DUPLICATE_LINE_COUNTS_SQL,
+    "load_time_marks_daily": LOAD_TIME_MARKS_DAILY_SQL,
+}
