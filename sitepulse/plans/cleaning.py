@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.constants import FIELD_COUNTS, LOGIN_KIND, ACTION_KIND, TIMEOUT_KIND, TIMESTAMP_LENGTH, UNKNOWN_CITY
 from sitepulse.functions import fields as fx
+from sitepulse.operators.filters import accepted_rows, keep_computed
 from sitepulse.operators.range_lookup import range_lookup
 
 # Columns of the cleaned tables, in stored order (the partition column last).
@@ -178,19 +179,20 @@ def geolocate(logins: DataFrame, ranges: DataFrame, validate: bool = True) -> Da
 
 def ingest_logins(lines: DataFrame, ranges: DataFrame, process_time: Column | None = None) -> DataFrame:
     """Cleaned logins: accepted lines, parsed and located, in stored column order."""
-    accepted = parse_login_lines(lines, process_time).where(F.col("reason").isNull())
+    accepted = accepted_rows(parse_login_lines(lines, process_time))
     located = geolocate(accepted.drop("file_name", "line", "reason"), ranges)
     return located.select(*LOGIN_COLUMNS)
 
 
 def ingest_actions(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    return parse_action_lines(lines, process_time).where(F.col("reason").isNull()).select(*ACTION_COLUMNS)
+    return accepted_rows(parse_action_lines(lines, process_time)).select(*ACTION_COLUMNS)
 
 
 def ingest_timeouts(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    return parse_timeout_lines(lines, process_time).where(F.col("reason").isNull()).select(*ERROR_COLUMNS)
+    return accepted_rows(parse_timeout_lines(lines, process_time)).select(*ERROR_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame, kind: str) -> DataFrame:
     """Side output of rejected lines with their reason, for inspection."""
-    return parsed.where(F.col("reason").isNotNull()).select(F.lit(kind).alias("kind"), "day", "file_name", "line", "reason")
+    rejected = keep_computed(parsed, lambda row: row["reason"].isNotNull())
+    return rejected.select(F.lit(kind).alias("kind"), "day", "file_name", "line", "reason")

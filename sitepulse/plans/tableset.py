@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
+from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning, facts, metrics, registry, reports
 from sitepulse.sources.channels import refresh_channels
 from sitepulse.sources.ip_ranges import load_ip_ranges
@@ -53,16 +54,16 @@ class TableSet:
 
     @cached_property
     def logins(self) -> DataFrame:
-        accepted = self.login_parsed.where(F.col("reason").isNull()).drop("file_name", "line", "reason")
+        accepted = accepted_rows(self.login_parsed).drop("file_name", "line", "reason")
         return cleaning.geolocate(accepted, self.ip_ranges).select(*cleaning.LOGIN_COLUMNS)
 
     @cached_property
     def actions(self) -> DataFrame:
-        return self.action_parsed.where(F.col("reason").isNull()).select(*cleaning.ACTION_COLUMNS)
+        return accepted_rows(self.action_parsed).select(*cleaning.ACTION_COLUMNS)
 
     @cached_property
     def errors(self) -> DataFrame:
-        return self.timeout_parsed.where(F.col("reason").isNull()).select(*cleaning.ERROR_COLUMNS)
+        return accepted_rows(self.timeout_parsed).select(*cleaning.ERROR_COLUMNS)
 
     def cleaned(self, kind: str) -> DataFrame:
         return {LOGIN_KIND: self.logins, ACTION_KIND: self.actions, TIMEOUT_KIND: self.errors}[kind]

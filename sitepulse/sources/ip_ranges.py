@@ -1,11 +1,15 @@
-"""The IP range file: ``start_ip|start|end|end_ip|city|province|isp`` lines."""
+"""The IP range file: ``start_ip|start|end|end_ip|city|province|isp`` lines.
+
+Fields are split at every '|', keeping empty ones, so a range whose city and
+later fields are empty still has its (empty) city.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.functions.fields import as_integer, is_integer, split_fields
+from sitepulse.functions.fields import as_integer, is_integer
 from sitepulse.operators.range_lookup import check_ranges, explode_ranges
 
 
@@ -15,7 +19,7 @@ class BadRangeLineError(ValueError):
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:
     """``(start_value, end_value, city, bad)`` for every range line."""
-    fields = split_fields(F.col("line"))
+    fields = F.split(F.col("line"), r"\|", -1)
     start, end = F.get(fields, 1), F.get(fields, 2)
     return lines.select(
         as_integer(start).alias("start_value"),

@@ -20,6 +20,19 @@ from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
 LOG_TABLES = {LOGIN_KIND: "login_lines", ACTION_KIND: "action_lines", TIMEOUT_KIND: "timeout_lines"}
 
 
+def spread(frame: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Landed log tables in production consist of many files and split into
+    many tasks by themselves; a few large unsplittable files would otherwise
+    parse on a few cores. The check is made at planning time on the scan.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < cores:
+        return frame.repartition(cores)
+    return frame
+
+
 class RawInputs:
     """Lazily opened raw tables under ``root``."""
 
@@ -31,8 +44,8 @@ class RawInputs:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def lines(self, kind: str) -> DataFrame:
-        """``(file_name, line)`` rows of one log kind."""
-        return self.table(LOG_TABLES[kind]).select("file_name", "line")
+        """``(file_name, line)`` rows of one log kind, spread over the cores."""
+        return spread(self.table(LOG_TABLES[kind]).select("file_name", "line"))
 
     @cached_property
     def login_lines(self) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, TIMEOUT_KIND
 from sitepulse.functions.fields import day_to_date
+from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning, metrics
 from sitepulse.streaming.common import read_landed_lines, run_until_caught_up, write_batch_partitions
 
@@ -22,7 +23,7 @@ COUNTS_DDL = "kind string, channel string, n bigint, day string, batch_id bigint
 
 
 def _sites(frame: DataFrame, kind: str) -> DataFrame:
-    return frame.where(F.col("reason").isNull()).select(F.lit(kind).alias("kind"), "day", "channel", "site_domain")
+    return accepted_rows(frame).select(F.lit(kind).alias("kind"), "day", "channel", "site_domain")
 
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:

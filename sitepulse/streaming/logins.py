@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sitepulse import schemas
 from sitepulse.constants import LOGIN_KIND
+from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning
 from sitepulse.sources.ip_ranges import load_ip_ranges
 from sitepulse.streaming.common import read_landed_lines, run_until_caught_up, write_batch_partitions
@@ -30,7 +31,7 @@ def ingest_logins_stream(
     parsed = cleaning.parse_login_lines(read_landed_lines(spark, landing, max_files_per_trigger), cleaning.processing_time(process_time))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = batch.where(F.col("reason").isNull()).drop("file_name", "line", "reason")
+        accepted = accepted_rows(batch).drop("file_name", "line", "reason")
         located = cleaning.geolocate(accepted, ranges, validate=False).select(*cleaning.LOGIN_COLUMNS)
         write_batch_partitions(located, f"{output}/logins", batch_id, ["day"])
         write_batch_partitions(cleaning.rejected_lines(batch, LOGIN_KIND), f"{output}/rejected", batch_id, ["day"])

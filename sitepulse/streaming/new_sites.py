@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning
 from sitepulse.plans.registry import REGISTRY_COLUMNS
 from sitepulse.sources.ip_ranges import load_ip_ranges
@@ -32,7 +33,7 @@ def new_sites_stream(
 ):
     ranges = load_ip_ranges(ip_range_lines)
     parsed = cleaning.parse_login_lines(read_landed_lines(spark, landing, max_files_per_trigger))
-    accepted = parsed.where(F.col("reason").isNull()).drop("file_name", "line", "reason")
+    accepted = accepted_rows(parsed).drop("file_name", "line", "reason")
     logins = cleaning.geolocate(accepted, ranges)
     seen = seed_registry.groupBy(F.col("site_domain").alias("_seen_domain")).agg(F.min("day").alias("_seen_day"))
     cond = (F.col("site_domain") == F.col("_seen_domain")) & (F.col("_seen_day") < F.col("day"))

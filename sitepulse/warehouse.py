@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from sitepulse import schemas
 from sitepulse.constants import LOG_KINDS, LOGIN_KIND
+from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning, facts, metrics, registry, reports
 from sitepulse.sources.channels import refresh_channels
 from sitepulse.sources.ip_ranges import load_ip_ranges
@@ -169,7 +170,7 @@ def build_days(
     login_days = [r["day"] for r in tag_lines(raw.lines(LOGIN_KIND)).where(F.col("day").isin(days)).select("day").distinct().collect()]
 
     # cleaned layer, parsed once from the raw lines
-    accepted_logins = cleaning.parse_login_lines(lines["login"], pt).where(F.col("reason").isNull())
+    accepted_logins = accepted_rows(cleaning.parse_login_lines(lines["login"], pt))
     located = cleaning.geolocate(accepted_logins.drop("file_name", "line", "reason"), load_ip_ranges(raw.ip_range_lines))
     store(located.select(*cleaning.LOGIN_COLUMNS), "ingest_logins")
     store(cleaning.ingest_actions(lines["newAction"], pt), "ingest_actions")
