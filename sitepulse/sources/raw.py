@@ -47,6 +47,10 @@ class RawInputs:
         """``(file_name, line)`` rows of one log kind, spread over the cores."""
         return spread(self.table(LOG_TABLES[kind]).select("file_name", "line"))
 
+    def file_names(self, kind: str) -> DataFrame:
+        """Distinct source file names of one log kind (few rows; deduplicated map-side)."""
+        return self.table(LOG_TABLES[kind]).select("file_name").distinct()
+
     @cached_property
     def login_lines(self) -> DataFrame:
         return self.lines(LOGIN_KIND)

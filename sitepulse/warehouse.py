@@ -11,7 +11,9 @@ whole span all use the same code.
 
 Replacing a partition clears the requested partitions first (an empty
 overwrite of exactly those folders) and then appends the new rows, so a
-day that now produces no rows is left empty, never stale. The site list
+day that now produces no rows is left empty, never stale. Rows are
+rebalanced on the partition column before writing: adaptive execution
+packs small days into few files and splits a large day across tasks. The site list
 reads its own partitions, so it is staged in a scratch folder first. A day
 counts as completed only once all its tables are written; a stopped run is
 resumed by redoing every day from the first one not completed.
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from sitepulse import schemas
 from sitepulse.constants import LOG_KINDS, LOGIN_KIND
+from sitepulse.functions.fields import file_day
 from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning, facts, metrics, registry, reports
 from sitepulse.sources.channels import refresh_channels
@@ -92,7 +95,8 @@ class Warehouse:
         data_schema = StructType([f for f in StructType.fromDDL(ddl).fields if f.name != column])
         for value in sorted(self.existing_partitions(table, column) & set(values)):
             self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
-        self._conform(frame, ddl).where(F.col(column).isin(values)).write.mode("append").partitionBy(column).parquet(self.path(table))
+        rows = self._conform(frame, ddl).where(F.col(column).isin(values))
+        rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(self.path(table))
 
     def replace_table(self, frame: DataFrame, table: str) -> None:
         self._conform(frame, schemas.TABLE_DDL[table]).write.mode("overwrite").parquet(self.path(table))
@@ -136,7 +140,7 @@ def log_days(raw: RawInputs, kinds: Iterable[str] = LOG_KINDS) -> list[str]:
     """Sorted days named by any log file of the given kinds (a small list)."""
     frame = None
     for kind in kinds:
-        days = tag_lines(raw.lines(kind)).select("day")
+        days = raw.file_names(kind).select(file_day(F.col("file_name")).alias("day"))
         frame = days if frame is None else frame.unionByName(days)
     return sorted(r["day"] for r in frame.distinct().collect() if r["day"] is not None)
 
@@ -167,7 +171,7 @@ def build_days(
         return wh.read_days(table, days)
 
     lines = {k: tag_lines(raw.lines(k)).where(F.col("day").isin(days)).select("file_name", "line") for k in LOG_KINDS}
-    login_days = [r["day"] for r in tag_lines(raw.lines(LOGIN_KIND)).where(F.col("day").isin(days)).select("day").distinct().collect()]
+    login_days = [d for d in log_days(raw, [LOGIN_KIND]) if d in set(days)]
 
     # cleaned layer, parsed once from the raw lines
     accepted_logins = accepted_rows(cleaning.parse_login_lines(lines["login"], pt))
