@@ -12,7 +12,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
 from sitepulse.operators.filters import accepted_rows
