@@ -113,12 +113,81 @@ fault_rates AS (
   FROM (SELECT day, channel, count(DISTINCT site_domain) AS n FROM action_facts GROUP BY ALL) o
   LEFT JOIN (SELECT day, channel, count(DISTINCT site_domain) AS n FROM error_facts GROUP BY ALL) e
   ON o.day = e.day AND o.channel = e.channel
+),
+deletions AS (
+  SELECT timestamp, browser_type, browser_version, ip, user_name, site_id, channel, site_domain, site_create_name,
+         string_split(string_split(method_params, ',')[2], '=')[2] AS page_name, method_time,
+         CASE WHEN regexp_full_match(substr(timestamp, 1, 10), '[+-]?[0-9]+')
+              THEN strftime(make_timestamp(CAST(substr(timestamp, 1, 10) AS BIGINT) * 1000000), '%m-%d-%H:%M:%S') END AS delete_time,
+         day
+  FROM action_facts WHERE method_name = '/page/deletePage'
+),
+registry AS (
+  SELECT site_domain, day FROM site_registry UNION ALL SELECT site_domain, day FROM registrations
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY day, site_domain ORDER BY timestamp DESC, channel NULLS LAST,
+         site_create_name NULLS LAST, load_time_mark NULLS LAST, browser_type NULLS LAST, browser_version NULLS LAST,
+         page_num NULLS LAST, backup_num NULLS LAST, theme NULLS LAST) AS rk
+  FROM login_facts
+),
+site_list AS (
+  SELECT l.channel, l.site_domain, l.site_create_name, l.load_time_mark,
+         CASE WHEN EXISTS (SELECT 1 FROM error_facts e WHERE e.day = l.day AND e.site_domain = l.site_domain) THEN 1 ELSE 0 END AS load_error_mark,
+         l.browser_type, l.browser_version, l.page_num, l.backup_num,
+         CASE WHEN regexp_full_match(substr(l.timestamp, 1, 10), '[+-]?[0-9]+')
+              THEN strftime(make_timestamp(CAST(substr(l.timestamp, 1, 10) AS BIGINT) * 1000000), '%m-%d-%H:%M') END AS last_login,
+         l.theme, r.day AS start_date, l.day
+  FROM latest l LEFT JOIN registry r ON r.site_domain = l.site_domain AND r.day <= l.day
+  WHERE l.rk = 1
+),
+run_days AS (
+  SELECT DISTINCT day FROM split_lines WHERE kind = 'login'
+),
+new_counts AS (
+  SELECT channel, substr(day, 1, 6) AS month, count(*) AS site_count_day, day FROM registrations GROUP BY day, channel
+),
+totals AS (
+  SELECT n.channel, max(n.month) AS month, CAST(sum(n.site_count_day) AS BIGINT) AS site_count_day, d.day
+  FROM run_days d JOIN new_counts n ON n.day <= d.day GROUP BY d.day, n.channel
+),
+daily_site_total AS (
+  SELECT t.channel, c.channel_name, t.month, t.site_count_day, t.day FROM totals t LEFT JOIN channels c ON t.channel = c.channel
+),
+daily_activity AS (
+  SELECT a.channel, c.channel_name, a.month, a.activity_count_day, a.day FROM active a LEFT JOIN channels c ON a.channel = c.channel
+),
+daily_fault_rate AS (
+  SELECT r.channel, c.channel_name, r.month, r.error_cnt, r.operate_cnt, r.fault_rate_day, r.day
+  FROM fault_rates r LEFT JOIN channels c ON r.channel = c.channel
+),
+monthly_site_total AS (
+  SELECT t.channel, t.channel_name, CAST(sum(t.site_count_day) AS BIGINT) AS site_count_mth, substr(t.day, 1, 6) AS month
+  FROM daily_site_total t
+  JOIN (SELECT max(day) AS day FROM run_days GROUP BY substr(day, 1, 6)) last ON t.day = last.day
+  GROUP BY substr(t.day, 1, 6), t.channel, t.channel_name
+),
+monthly_activity AS (
+  SELECT channel, channel_name, CAST(floor(avg(activity_count_day)) AS BIGINT) AS activity_count_mth, substr(day, 1, 6) AS month
+  FROM daily_activity GROUP BY substr(day, 1, 6), channel, channel_name
+),
+monthly_fault_rate AS (
+  SELECT channel, channel_name, avg(fault_rate_day) AS fault_rate_mth, substr(day, 1, 6) AS month
+  FROM daily_fault_rate GROUP BY substr(day, 1, 6), channel, channel_name
+),
+cleaned_days AS (
+  SELECT 'login' AS kind, site_domain, day, timestamp FROM logins
+  UNION ALL SELECT 'newAction', site_domain, day, timestamp FROM action_facts
+  UNION ALL SELECT 'overtime', site_domain, day, timestamp FROM error_facts
 )
 """
 
 
 def _with(select: str) -> str:
-    return "WITH " + _PARSE.strip() + "\n" + select.strip() + "\n"
+    body = select.strip()
+    if body.upper().startswith("WITH "):
+        return "WITH " + _PARSE.strip() + ",\n" + body[5:] + "\n"
+    return "WITH " + _PARSE.strip() + "\n" + body + "\n"
 
 
 BUILD_LOGIN_FACTS_SQL = _with(
@@ -237,6 +306,297 @@ FROM login_facts GROUP BY day, channel
 """
 )
 
+REPORT_NEW_SITES_BY_CITY_SQL = _with(
+    """
+SELECT r.channel, c.channel_name, r.city, r.n AS user_dis_count, r.day
+FROM (SELECT day, channel, city, count(*) AS n FROM registrations GROUP BY ALL) r LEFT JOIN channels c ON r.channel = c.channel
+"""
+)
+
+REPORT_SITE_ERRORS_SQL = _with(
+    """
+SELECT e.channel, c.channel_name, e.site_domain, e.page_link, e.error_info,
+       CASE WHEN regexp_full_match(substr(e.timestamp, 1, 10), '[+-]?[0-9]+')
+            THEN strftime(make_timestamp(CAST(substr(e.timestamp, 1, 10) AS BIGINT) * 1000000), '%m-%d-%H:%M') END AS error_time,
+       e.day
+FROM error_facts e LEFT JOIN channels c ON e.channel = c.channel
+"""
+)
+
+REPORT_PAGE_DELETIONS_SQL = _with(
+    """
+SELECT d.channel, c.channel_name, d.site_domain, d.page_name, d.delete_time, d.day
+FROM deletions d LEFT JOIN channels c ON d.channel = c.channel
+"""
+)
+
+BUILD_SITE_LIST_SQL = _with("SELECT * FROM site_list")
+
+REPORT_SITE_LIST_SQL = _with(
+    """
+SELECT s.channel, c.channel_name, s.site_domain, s.site_create_name, s.load_time_mark, s.load_error_mark, s.browser_type,
+       s.browser_version, s.page_num, s.backup_num, s.last_login, s.theme, s.start_date, s.day
+FROM site_list s LEFT JOIN channels c ON s.channel = c.channel
+"""
+)
+
+REPORT_DAILY_SITE_TOTAL_SQL = _with("SELECT * FROM daily_site_total")
+
+REPORT_MONTHLY_SITE_TOTAL_SQL = _with("SELECT * FROM monthly_site_total")
+
+REPORT_MONTHLY_ACTIVITY_SQL = _with("SELECT * FROM monthly_activity")
+
+REPORT_MONTHLY_FAULT_RATE_SQL = _with("SELECT * FROM monthly_fault_rate")
+
+FIRST_LOGIN_PER_SITE_SQL = _with(
+    """
+SELECT site_domain, timestamp, day, user_name, ip, city, channel FROM (
+  SELECT *, row_number() OVER (PARTITION BY site_domain ORDER BY timestamp, day, user_name NULLS LAST, ip NULLS LAST,
+                               city NULLS LAST, channel NULLS LAST) AS rk
+  FROM logins) WHERE rk = 1
+"""
+)
+
+LATEST_LOGIN_PER_SITE_SQL = _with(
+    """
+SELECT day, site_domain, timestamp, channel, user_name, ip, city, load_time, load_time_mark, theme FROM (
+  SELECT *, row_number() OVER (PARTITION BY day, site_domain ORDER BY timestamp DESC, channel NULLS LAST, user_name NULLS LAST,
+                               ip NULLS LAST, city NULLS LAST, load_time NULLS LAST, load_time_mark NULLS LAST, theme NULLS LAST) AS rk
+  FROM login_facts) WHERE rk = 1
+"""
+)
+
+SITE_FIRST_LAST_SEEN_SQL = _with(
+    """
+SELECT s.site_domain, s.first_day, s.last_day, s.active_days, r.registered_day
+FROM (SELECT site_domain, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day) AS active_days
+      FROM cleaned_days GROUP BY site_domain) s
+LEFT JOIN (SELECT site_domain, min(day) AS registered_day FROM registry GROUP BY site_domain) r ON s.site_domain = r.site_domain
+"""
+)
+
+PAGE_DELETIONS_BY_SITE_SQL = _with(
+    """
+SELECT site_domain, count(*) AS deletions, count(DISTINCT page_name) AS named_pages,
+       count(*) FILTER (WHERE page_name IS NULL) AS unnamed, min(day) AS first_day, max(day) AS last_day
+FROM deletions GROUP BY site_domain
+"""
+)
+
+BROWSER_MIX_DAILY_SQL = _with(
+    """
+SELECT day, browser_type, browser_version, count(*) AS logins, count(DISTINCT site_domain) AS sites
+FROM logins GROUP BY day, browser_type, browser_version
+"""
+)
+
+HOURLY_ACTIVITY_SQL = _with(
+    """
+SELECT day, CAST(((CAST(timestamp AS BIGINT) % 86400000 + 86400000) % 86400000) // 3600000 AS INTEGER) AS hour,
+       count(*) FILTER (WHERE kind = 'login') AS logins, count(*) FILTER (WHERE kind = 'newAction') AS actions,
+       count(*) FILTER (WHERE kind = 'overtime') AS timeouts
+FROM cleaned_days WHERE regexp_full_match(timestamp, '[+-]?[0-9]+')
+GROUP BY ALL
+"""
+)
+
+LATE_LINE_REPORT_SQL = _with(
+    """
+SELECT kind, day, lag_days, count(*) AS lines FROM (
+  SELECT kind, day,
+         CAST(date_diff('day', CAST(make_timestamp(CAST(timestamp AS BIGINT) * 1000) AS DATE), strptime(day, '%Y%m%d')::DATE) AS INTEGER) AS lag_days
+  FROM cleaned_days WHERE regexp_full_match(timestamp, '[+-]?[0-9]+'))
+WHERE lag_days <> 0 GROUP BY ALL
+"""
+)
+
+LOGINS_BY_CITY_DAILY_SQL = _with(
+    """
+SELECT day, city, count(*) AS logins, count(DISTINCT site_domain) AS sites, count(DISTINCT user_name) AS users
+FROM logins GROUP BY day, city
+"""
+)
+
+UNNAMED_CHANNELS_SQL = _with(
+    """
+SELECT coalesce(l.channel, d.channel) AS channel, coalesce(l.n, 0) AS log_rows, coalesce(d.n, 0) AS dim_rows,
+       coalesce(d.names, 0) AS distinct_names
+FROM (SELECT channel, count(*) AS n FROM common GROUP BY channel) l
+FULL OUTER JOIN (SELECT channel, count(*) AS n, count(DISTINCT channel_name) AS names FROM channels GROUP BY channel) d
+  ON l.channel IS NOT DISTINCT FROM d.channel
+WHERE coalesce(d.n, 0) <> 1 OR coalesce(d.names, 0) <> 1
+"""
+)
+
+DUPLICATE_REGISTRATIONS_SQL = _with(
+    """
+SELECT site_domain, count(*) AS registrations, min(day) AS first_day, max(day) AS last_day
+FROM registry GROUP BY site_domain HAVING count(DISTINCT day) >= 2
+"""
+)
+
+PARSE_USER_AGENTS_SQL = _with(
+    """
+SELECT agent, CAST(len(t) AS INTEGER) AS token_count,
+       CASE WHEN len(t) >= 3 THEN split_part(t[3], '/', 1) END AS browser_type,
+       CASE WHEN len(t) >= 3 THEN split_part(t[3], '/', 2) END AS browser_version
+FROM (SELECT DISTINCT f[2] AS agent FROM split_lines WHERE len(f) >= 2) a,
+     LATERAL (SELECT regexp_extract_all(a.agent, '[A-Za-z]+/[0-9]+(?:[.][0-9]+)+') AS t)
+"""
+)
+
+REFRESH_CHANNELS_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, name AS channel_name, unittype AS channel, product, productid, manager, apitype FROM product_lines
+"""
+
+SCAN_LOG_FILES_SQL = _with("SELECT kind, day, file_name, line FROM split_lines")
+
+SITE_ACTIVITY_PROFILE_SQL = _with(
+    """
+SELECT c.site_domain, c.logins, c.actions, c.timeouts, l.channel AS latest_channel,
+       CASE WHEN c.actions > 0 THEN c.timeouts / c.actions END AS errors_per_action
+FROM (SELECT site_domain, count(*) FILTER (WHERE kind = 'login') AS logins, count(*) FILTER (WHERE kind = 'newAction') AS actions,
+             count(*) FILTER (WHERE kind = 'overtime') AS timeouts FROM cleaned_days GROUP BY site_domain) c
+LEFT JOIN (SELECT site_domain, channel FROM (
+             SELECT site_domain, channel, row_number() OVER (PARTITION BY site_domain ORDER BY day DESC, timestamp DESC, channel NULLS LAST) AS rk
+             FROM logins) WHERE rk = 1) l ON c.site_domain = l.site_domain
+"""
+)
+
+SITE_GROWTH_MONTHLY_SQL = _with(
+    """
+SELECT month, channel, new_sites, CAST(sum(new_sites) OVER (PARTITION BY channel ORDER BY month) AS BIGINT) AS total_new_sites, active_sites
+FROM (
+  SELECT coalesce(n.month, a.month) AS month, coalesce(n.channel, a.channel) AS channel,
+         coalesce(n.n, 0) AS new_sites, coalesce(a.n, 0) AS active_sites
+  FROM (SELECT substr(day, 1, 6) AS month, channel, count(*) AS n FROM registrations GROUP BY ALL) n
+  FULL OUTER JOIN (SELECT substr(day, 1, 6) AS month, channel, count(DISTINCT site_domain) AS n FROM logins GROUP BY ALL) a
+    ON n.month = a.month AND n.channel = a.channel)
+"""
+)
+
+CHANNEL_DAILY_DASHBOARD_SQL = _with(
+    """
+WITH keys AS (
+  SELECT day, channel FROM active UNION SELECT day, channel FROM new_counts
+  UNION SELECT day, channel FROM totals UNION SELECT day, channel FROM fault_rates)
+SELECT k.day, k.channel, a.activity_count_day AS active_sites, n.site_count_day AS new_sites, t.site_count_day AS site_total,
+       f.error_cnt, f.operate_cnt, f.fault_rate_day
+FROM keys k
+LEFT JOIN active a ON a.day = k.day AND a.channel = k.channel
+LEFT JOIN new_counts n ON n.day = k.day AND n.channel = k.channel
+LEFT JOIN totals t ON t.day = k.day AND t.channel = k.channel
+LEFT JOIN fault_rates f ON f.day = k.day AND f.channel = k.channel
+"""
+)
+
+MONTHLY_CHANNEL_DASHBOARD_SQL = _with(
+    """
+WITH keys AS (
+  SELECT month, channel, channel_name FROM monthly_site_total UNION SELECT month, channel, channel_name FROM monthly_activity
+  UNION SELECT month, channel, channel_name FROM monthly_fault_rate)
+SELECT k.month, k.channel, k.channel_name, s.site_count_mth, a.activity_count_mth, f.fault_rate_mth
+FROM keys k
+LEFT JOIN monthly_site_total s ON s.month = k.month AND s.channel = k.channel AND s.channel_name IS NOT DISTINCT FROM k.channel_name
+LEFT JOIN monthly_activity a ON a.month = k.month AND a.channel = k.channel AND a.channel_name IS NOT DISTINCT FROM k.channel_name
+LEFT JOIN monthly_fault_rate f ON f.month = k.month AND f.channel = k.channel AND f.channel_name IS NOT DISTINCT FROM k.channel_name
+"""
+)
+
+FAULT_RATE_ANOMALIES_SQL = _with(
+    """
+SELECT day, channel, fault_rate_day, baseline_mean, baseline_sd FROM (
+  SELECT day, channel, fault_rate_day,
+         count(*) OVER w AS n, avg(fault_rate_day) OVER w AS baseline_mean, stddev_pop(fault_rate_day) OVER w AS baseline_sd
+  FROM fault_rates WINDOW w AS (PARTITION BY channel ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING))
+WHERE n = 7 AND fault_rate_day > baseline_mean + 3 * baseline_sd
+"""
+)
+
+SITE_LOGIN_STREAKS_SQL = _with(
+    """
+SELECT site_domain, CAST(streak_days AS INTEGER) AS streak_days, streak_start, CAST(login_days AS INTEGER) AS login_days FROM (
+  SELECT site_domain, count(*) AS streak_days, min(day) AS streak_start,
+         sum(count(*)) OVER (PARTITION BY site_domain) AS login_days,
+         row_number() OVER (PARTITION BY site_domain ORDER BY count(*) DESC, min(day)) AS rk
+  FROM (SELECT site_domain, day,
+               strptime(day, '%Y%m%d')::DATE - CAST(row_number() OVER (PARTITION BY site_domain ORDER BY day) AS INTEGER) AS island
+        FROM (SELECT DISTINCT site_domain, day FROM logins))
+  GROUP BY site_domain, island)
+WHERE rk = 1
+"""
+)
+
+INACTIVE_SITES_SQL = _with(
+    """
+WITH span AS (SELECT max(day) AS as_of FROM run_days),
+recent AS (
+  SELECT DISTINCT site_domain FROM logins, span
+  WHERE day <= as_of AND day >= strftime(strptime(as_of, '%Y%m%d') - INTERVAL 29 DAY, '%Y%m%d'))
+SELECT r.site_domain, r.registered_day, l.last_login_day
+FROM (SELECT site_domain, min(day) AS registered_day FROM registry GROUP BY site_domain) r
+LEFT JOIN (SELECT site_domain, max(day) AS last_login_day FROM logins GROUP BY site_domain) l ON r.site_domain = l.site_domain
+WHERE r.site_domain NOT IN (SELECT site_domain FROM recent)
+"""
+)
+
+NEW_SITE_RETENTION_SQL = _with(
+    """
+WITH reg AS (SELECT site_domain, strptime(day, '%Y%m%d')::DATE AS r FROM registrations),
+seen AS (SELECT DISTINCT site_domain, strptime(day, '%Y%m%d')::DATE AS d FROM logins),
+flags AS (
+  SELECT reg.site_domain, reg.r,
+         max(CASE WHEN s.d - reg.r BETWEEN 1 AND 7 THEN 1 ELSE 0 END) AS w1,
+         max(CASE WHEN s.d - reg.r BETWEEN 8 AND 14 THEN 1 ELSE 0 END) AS w2,
+         max(CASE WHEN s.d - reg.r BETWEEN 22 AND 28 THEN 1 ELSE 0 END) AS w4
+  FROM reg LEFT JOIN seen s ON s.site_domain = reg.site_domain GROUP BY reg.site_domain, reg.r)
+SELECT strftime(date_trunc('week', r), '%Y%m%d') AS cohort_week, count(*) AS cohort_size,
+       CAST(sum(w1) AS BIGINT) AS active_w1, CAST(sum(w2) AS BIGINT) AS active_w2, CAST(sum(w4) AS BIGINT) AS active_w4,
+       sum(w1) / count(*) AS w1_rate
+FROM flags GROUP BY ALL
+"""
+)
+
+MERGE_SITE_LISTS_SQL = _with(
+    """
+SELECT site_domain, start_date,
+       arg_max(channel, day) FILTER (WHERE channel IS NOT NULL) AS channel,
+       arg_max(site_create_name, day) FILTER (WHERE site_create_name IS NOT NULL) AS site_create_name,
+       arg_max(load_time_mark, day) FILTER (WHERE load_time_mark IS NOT NULL) AS load_time_mark,
+       arg_max(load_error_mark, day) FILTER (WHERE load_error_mark IS NOT NULL) AS load_error_mark,
+       arg_max(browser_type, day) FILTER (WHERE browser_type IS NOT NULL) AS browser_type,
+       arg_max(browser_version, day) FILTER (WHERE browser_version IS NOT NULL) AS browser_version,
+       arg_max(page_num, day) FILTER (WHERE page_num IS NOT NULL) AS page_num,
+       arg_max(backup_num, day) FILTER (WHERE backup_num IS NOT NULL) AS backup_num,
+       arg_max(last_login, day) FILTER (WHERE last_login IS NOT NULL) AS last_login,
+       arg_max(theme, day) FILTER (WHERE theme IS NOT NULL) AS theme,
+       max(day) AS last_day
+FROM site_list GROUP BY site_domain, start_date
+"""
+)
+
+TIMEOUT_LOAD_DURATIONS_SQL = _with(
+    """
+WITH d AS (
+  SELECT day, channel,
+         CASE WHEN json_valid(error_info) AND json_type(error_info) = 'OBJECT'
+                   AND regexp_full_match(json_extract_string(error_info, '$.navigationStart'), '[+-]?[0-9]+')
+                   AND regexp_full_match(json_extract_string(error_info, '$.loadEventEnd'), '[+-]?[0-9]+')
+              THEN CAST(json_extract_string(error_info, '$.loadEventEnd') AS BIGINT)
+                   - CAST(json_extract_string(error_info, '$.navigationStart') AS BIGINT) END AS duration
+  FROM error_facts),
+ranked AS (
+  SELECT day, channel, duration,
+         count(*) OVER (PARTITION BY day, channel ORDER BY duration RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS le,
+         count(*) OVER (PARTITION BY day, channel) AS n
+  FROM d WHERE duration IS NOT NULL)
+SELECT s.day, s.channel, s.timeouts, s.parsed, m.median_ms, s.max_ms
+FROM (SELECT day, channel, count(*) AS timeouts, count(duration) AS parsed, max(duration) AS max_ms FROM d GROUP BY ALL) s
+LEFT JOIN (SELECT day, channel, min(duration) AS median_ms FROM ranked WHERE le * 2 >= n GROUP BY ALL) m
+  ON s.day = m.day AND s.channel = m.channel
+"""
+)
+
 ORACLE_SQL = {
     "build_login_facts": BUILD_LOGIN_FACTS_SQL,
     "build_action_facts": BUILD_ACTION_FACTS_SQL,
@@ -256,4 +616,36 @@ ORACLE_SQL = {
     "top_sites_by_actions": TOP_SITES_BY_ACTIONS_SQL,
     "duplicate_line_counts": DUPLICATE_LINE_COUNTS_SQL,
     "load_time_marks_daily": LOAD_TIME_MARKS_DAILY_SQL,
+    "report_new_sites_by_city": REPORT_NEW_SITES_BY_CITY_SQL,
+    "report_site_errors": REPORT_SITE_ERRORS_SQL,
+    "report_page_deletions": REPORT_PAGE_DELETIONS_SQL,
+    "build_site_list": BUILD_SITE_LIST_SQL,
+    "report_site_list": REPORT_SITE_LIST_SQL,
+    "report_daily_site_total": REPORT_DAILY_SITE_TOTAL_SQL,
+    "report_monthly_site_total": REPORT_MONTHLY_SITE_TOTAL_SQL,
+    "report_monthly_activity": REPORT_MONTHLY_ACTIVITY_SQL,
+    "report_monthly_fault_rate": REPORT_MONTHLY_FAULT_RATE_SQL,
+    "first_login_per_site": FIRST_LOGIN_PER_SITE_SQL,
+    "latest_login_per_site": LATEST_LOGIN_PER_SITE_SQL,
+    "site_first_last_seen": SITE_FIRST_LAST_SEEN_SQL,
+    "page_deletions_by_site": PAGE_DELETIONS_BY_SITE_SQL,
+    "browser_mix_daily": BROWSER_MIX_DAILY_SQL,
+    "hourly_activity": HOURLY_ACTIVITY_SQL,
+    "late_line_report": LATE_LINE_REPORT_SQL,
+    "logins_by_city_daily": LOGINS_BY_CITY_DAILY_SQL,
+    "unnamed_channels": UNNAMED_CHANNELS_SQL,
+    "duplicate_registrations": DUPLICATE_REGISTRATIONS_SQL,
+    "parse_user_agents": PARSE_USER_AGENTS_SQL,
+    "refresh_channels": REFRESH_CHANNELS_SQL,
+    "scan_log_files": SCAN_LOG_FILES_SQL,
+    "site_activity_profile": SITE_ACTIVITY_PROFILE_SQL,
+    "site_growth_monthly": SITE_GROWTH_MONTHLY_SQL,
+    "channel_daily_dashboard": CHANNEL_DAILY_DASHBOARD_SQL,
+    "monthly_channel_dashboard": MONTHLY_CHANNEL_DASHBOARD_SQL,
+    "fault_rate_anomalies": FAULT_RATE_ANOMALIES_SQL,
+    "site_login_streaks": SITE_LOGIN_STREAKS_SQL,
+    "inactive_sites": INACTIVE_SITES_SQL,
+    "new_site_retention": NEW_SITE_RETENTION_SQL,
+    "merge_site_lists": MERGE_SITE_LISTS_SQL,
+    "timeout_load_durations": TIMEOUT_LOAD_DURATIONS_SQL,
 }
