@@ -22,6 +22,7 @@ resumed by redoing every day from the first one not completed.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -151,69 +152,112 @@ def build_days(
     days: Iterable[str],
     process_time: str | None = None,
     on_table_written: Callable[[str], None] | None = None,
+    parallel_writes: int = 4,
 ) -> None:
     """Write every daily table (and the channel table) for ``days``.
 
-    ``on_table_written`` is called with each table name after it is stored,
-    for progress reporting.
+    Tables are written in dependency waves; the tables of one wave do not
+    read each other, so up to ``parallel_writes`` of them are submitted as
+    concurrent Spark jobs, which keeps the cluster busy while small jobs wait
+    on scheduling. ``on_table_written`` is called with each table name after
+    it is stored, for progress reporting; an exception from it (or from a
+    write) stops the build after the current wave's running writes.
     """
     spark = wh.spark
     days = sorted(set(days))
     first, last = days[0], days[-1]
     pt: Column = cleaning.processing_time(process_time)
     notify = on_table_written or (lambda name: None)
+    written: dict[str, DataFrame] = {}
 
-    def store(frame: DataFrame, table: str) -> None:
-        wh.replace_partitions(frame, table, days)
+    def stored(table: str) -> DataFrame:
+        """This build's stored rows of ``table`` (one file listing per table)."""
+        if table not in written:
+            written[table] = wh.read_days(table, days)
+        return written[table]
+
+    def store(table: str, make: Callable[[], DataFrame]) -> None:
+        if table == "refresh_channels":
+            wh.replace_table(make(), table)
+        else:
+            wh.replace_partitions(make(), table, days)
+        written.pop(table, None)
         notify(table)
 
-    def stored(table: str) -> DataFrame:
-        return wh.read_days(table, days)
+    def run_wave(tasks: dict[str, Callable[[], DataFrame]]) -> None:
+        with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+            futures = [pool.submit(store, table, make) for table, make in tasks.items()]
+            for future in futures:
+                future.result()
 
     lines = {k: tag_lines(raw.lines(k)).where(F.col("day").isin(days)).select("file_name", "line") for k in LOG_KINDS}
     login_days = [d for d in log_days(raw, [LOGIN_KIND]) if d in set(days)]
+    seed = raw.site_registry.select(*registry.REGISTRY_COLUMNS)
 
-    # cleaned layer, parsed once from the raw lines
-    accepted_logins = accepted_rows(cleaning.parse_login_lines(lines["login"], pt))
-    located = cleaning.geolocate(accepted_logins.drop("file_name", "line", "reason"), load_ip_ranges(raw.ip_range_lines))
-    store(located.select(*cleaning.LOGIN_COLUMNS), "ingest_logins")
-    store(cleaning.ingest_actions(lines["newAction"], pt), "ingest_actions")
-    store(cleaning.ingest_timeouts(lines["overtime"], pt), "ingest_timeouts")
-    wh.replace_table(refresh_channels(raw.product_lines), "refresh_channels")
-    notify("refresh_channels")
+    def logins() -> DataFrame:
+        accepted = accepted_rows(cleaning.parse_login_lines(lines["login"], pt))
+        located = cleaning.geolocate(accepted.drop("file_name", "line", "reason"), load_ip_ranges(raw.ip_range_lines))
+        return located.select(*cleaning.LOGIN_COLUMNS)
 
-    # derived layer, from the stored cleaned partitions
-    store(facts.build_login_facts(stored("ingest_logins")), "build_login_facts")
-    store(facts.build_action_facts(stored("ingest_actions")), "build_action_facts")
-    store(facts.build_error_facts(stored("ingest_timeouts")), "build_error_facts")
-    store(facts.build_page_deletions(stored("build_action_facts")), "build_page_deletions")
+    def site_list() -> DataFrame:
+        known = seed.unionByName(wh.read("register_new_sites").where(F.col("day") <= last))
+        existing = wh.read_days("build_site_list", days)
+        fresh = registry.build_site_list(stored("build_login_facts"), stored("build_error_facts"), known, existing)
+        staging = scratch_folder(spark, "site-list-staging")
+        wh._conform(fresh, schemas.TABLE_DDL["build_site_list"]).write.parquet(staging)
+        return spark.read.schema(schemas.TABLE_DDL["build_site_list"]).parquet(staging)
 
-    seed = raw.site_registry.select(*registry.REGISTRY_COLUMNS)
-    before = seed.unionByName(wh.read("register_new_sites").where(F.col("day") < first))
-    store(registry.register_new_sites(stored("build_login_facts"), before), "register_new_sites")
-
-    known = seed.unionByName(wh.read("register_new_sites").where(F.col("day") <= last))
-    site_list = registry.build_site_list(stored("build_login_facts"), stored("build_error_facts"), known, stored("build_site_list"))
-    staging = scratch_folder(spark, "site-list-staging")
-    wh._conform(site_list, schemas.TABLE_DDL["build_site_list"]).write.parquet(staging)
-    store(spark.read.schema(schemas.TABLE_DDL["build_site_list"]).parquet(staging), "build_site_list")
-
-    store(registry.count_new_sites(stored("register_new_sites")), "count_new_sites")
-    store(metrics.count_active_sites(stored("build_login_facts")), "count_active_sites")
-    store(metrics.compute_fault_rates(stored("build_action_facts"), stored("build_error_facts")), "compute_fault_rates")
-
-    # reports
-    names = reports.channel_names(wh.read("refresh_channels"))
-    store(reports.report_new_sites_by_city(stored("register_new_sites"), names), "report_new_sites_by_city")
-    store(reports.report_site_errors(stored("build_error_facts"), names), "report_site_errors")
-    store(reports.report_page_deletions(stored("build_page_deletions"), names), "report_page_deletions")
-    store(reports.report_daily_activity(stored("count_active_sites"), names), "report_daily_activity")
-    store(reports.report_daily_fault_rate(stored("compute_fault_rates"), names), "report_daily_fault_rate")
-    run_days = spark.createDataFrame([(d,) for d in login_days], "day string")
-    counts = wh.read("count_new_sites").where(F.col("day") <= last)
-    store(reports.report_daily_site_total(reports.cumulative_site_totals(counts, run_days), names), "report_daily_site_total")
-    store(reports.report_site_list(stored("build_site_list"), names), "report_site_list")
+    def names() -> DataFrame:
+        return reports.channel_names(wh.read("refresh_channels"))
+
+    def site_totals() -> DataFrame:
+        run_days = spark.createDataFrame([(d,) for d in login_days], "day string")
+        counts = wh.read("count_new_sites").where(F.col("day") <= last)
+        return reports.report_daily_site_total(reports.cumulative_site_totals(counts, run_days), names())
 
+    # cleaned layer, parsed once from the raw lines
+    run_wave(
+        {
+            "ingest_logins": logins,
+            "ingest_actions": lambda: cleaning.ingest_actions(lines["newAction"], pt),
+            "ingest_timeouts": lambda: cleaning.ingest_timeouts(lines["overtime"], pt),
+            "refresh_channels": lambda: refresh_channels(raw.product_lines),
+        }
+    )
+    # derived layer, from the stored cleaned partitions
+    run_wave(
+        {
+            "build_login_facts": lambda: facts.build_login_facts(stored("ingest_logins")),
+            "build_action_facts": lambda: facts.build_action_facts(stored("ingest_actions")),
+            "build_error_facts": lambda: facts.build_error_facts(stored("ingest_timeouts")),
+        }
+    )
+    before = seed.unionByName(wh.read("register_new_sites").where(F.col("day") < first))
+    run_wave(
+        {
+            "register_new_sites": lambda: registry.register_new_sites(stored("build_login_facts"), before),
+            "build_page_deletions": lambda: facts.build_page_deletions(stored("build_action_facts")),
+            "count_active_sites": lambda: metrics.count_active_sites(stored("build_login_facts")),
+            "compute_fault_rates": lambda: metrics.compute_fault_rates(stored("build_action_facts"), stored("build_error_facts")),
+            "report_site_errors": lambda: reports.report_site_errors(stored("build_error_facts"), names()),
+        }
+    )
+    run_wave(
+        {
+            "build_site_list": site_list,
+            "count_new_sites": lambda: registry.count_new_sites(stored("register_new_sites")),
+            "report_new_sites_by_city": lambda: reports.report_new_sites_by_city(stored("register_new_sites"), names()),
+            "report_page_deletions": lambda: reports.report_page_deletions(stored("build_page_deletions"), names()),
+            "report_daily_activity": lambda: reports.report_daily_activity(stored("count_active_sites"), names()),
+            "report_daily_fault_rate": lambda: reports.report_daily_fault_rate(stored("compute_fault_rates"), names()),
+        }
+    )
+    run_wave(
+        {
+            "report_daily_site_total": site_totals,
+            "report_site_list": lambda: reports.report_site_list(stored("build_site_list"), names()),
+        }
+    )
     wh.mark_completed(days, login_days)
 
 
