@@ -237,6 +237,10 @@ def timeout_load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.timeout_load_durations(tables(spark, tables_dir).error_facts)
 
 
+def login_methods_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.login_methods_daily(tables(spark, tables_dir).logins)
+
+
 def logins_by_city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.logins_by_city_daily(tables(spark, tables_dir).logins)
 

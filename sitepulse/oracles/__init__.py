@@ -597,6 +597,40 @@ LEFT JOIN (SELECT day, channel, min(duration) AS median_ms FROM ranked WHERE le
 """
 )
 
+LOGIN_METHODS_DAILY_SQL = _with(
+    """
+SELECT day, channel, login_method, count(*) AS logins, count(DISTINCT site_domain) AS sites, count(DISTINCT user_name) AS users
+FROM logins GROUP BY day, channel, login_method
+"""
+)
+
+REPORT_RESOURCE_SHARES_SQL = r"""
+WITH docs AS (
+  SELECT payload, month,
+         json_valid(payload) AND json_type(payload) = 'OBJECT' AS is_object,
+         trim(json_extract_string(payload, '$.unitCount')) AS u,
+         trim(json_extract_string(payload, '$.contentGroupCount')) AS g,
+         trim(json_extract_string(payload, '$.contentCount')) AS c,
+         trim(json_extract_string(payload, '$.appGroupCount')) AS a,
+         trim(json_extract_string(payload, '$.sitetmplCount')) AS t
+  FROM resource_snapshots
+  WHERE json_valid(payload)
+),
+counts AS (
+  SELECT payload, month, CAST(u AS BIGINT) AS u, CAST(g AS BIGINT) AS g, CAST(c AS BIGINT) AS c, CAST(a AS BIGINT) AS a,
+         CAST(t AS BIGINT) AS t
+  FROM docs
+  WHERE is_object AND regexp_full_match(u, '[+-]?[0-9]+') AND regexp_full_match(g, '[+-]?[0-9]+')
+        AND regexp_full_match(c, '[+-]?[0-9]+') AND regexp_full_match(a, '[+-]?[0-9]+') AND regexp_full_match(t, '[+-]?[0-9]+')
+)
+SELECT payload AS operation_info, u AS unitcountnum, g AS contentgroupcountnum, c AS contentcountnum, a AS appgroupcountnum,
+       t AS sitetmplcountnum,
+       u / nullif(u + g + c + a + t, 0) AS unitcountrate, g / nullif(u + g + c + a + t, 0) AS contentgroupcountrate,
+       c / nullif(u + g + c + a + t, 0) AS contentcountrate, a / nullif(u + g + c + a + t, 0) AS appgroupcountrate,
+       t / nullif(u + g + c + a + t, 0) AS sitetmplcountrate, month
+FROM counts
+"""
+
 ORACLE_SQL = {
     "build_login_facts": BUILD_LOGIN_FACTS_SQL,
     "build_action_facts": BUILD_ACTION_FACTS_SQL,
@@ -648,4 +682,6 @@ ORACLE_SQL = {
     "new_site_retention": NEW_SITE_RETENTION_SQL,
     "merge_site_lists": MERGE_SITE_LISTS_SQL,
     "timeout_load_durations": TIMEOUT_LOAD_DURATIONS_SQL,
+    "login_methods_daily": LOGIN_METHODS_DAILY_SQL,
+    "report_resource_shares": REPORT_RESOURCE_SHARES_SQL,
 }

@@ -219,6 +219,15 @@ def timeout_load_durations(error_facts: DataFrame) -> DataFrame:
     )
 
 
+def login_methods_daily(logins: DataFrame) -> DataFrame:
+    """Per day, channel and login method (password, SMS, QR scan, ...): logins, sites and users."""
+    return logins.groupBy("day", "channel", "login_method").agg(
+        F.count(F.lit(1)).alias("logins"),
+        F.count_distinct("site_domain").alias("sites"),
+        F.count_distinct("user_name").alias("users"),
+    )
+
+
 def logins_by_city_daily(logins: DataFrame) -> DataFrame:
     return logins.groupBy("day", "city").agg(
         F.count(F.lit(1)).alias("logins"),

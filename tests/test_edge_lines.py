@@ -169,3 +169,13 @@ def test_snapshot_shares(spark):
     one = shares["202401"]
     assert [one["unitcountrate"], one["contentgroupcountrate"], one["contentcountrate"], one["appgroupcountrate"], one["sitetmplcountrate"]] == pytest.approx([0.05, 0.1, 0.15, 0.2, 0.5])
     assert shares["202402"]["unitcountrate"] is None
+
+
+def test_range_parse_round_trip(spark):
+    from sitepulse.sources.ip_ranges import parse_ip_ranges
+
+    # An empty city with empty trailing fields still has its (empty) city.
+    lines = RANGE_LINES + ["10.0.2.0|167772672|167772927|10.0.2.255|||"]
+    got = sorted(tuple(r) for r in parse_ip_ranges(spark.createDataFrame([(l,) for l in lines], "line string")).collect())
+    expected = sorted((int(l.split("|")[1]), int(l.split("|")[2]), l.split("|")[4]) for l in lines)
+    assert got == expected

@@ -136,3 +136,33 @@ def test_empty_day_clears_stale_partition(spark, tmp_path):
     build_days(wh, RawInputs(spark, emptied), [D1])
     assert wh.read("register_new_sites").count() == 0
     assert wh.read("ingest_logins").where(F.col("day") == D1).count() == 0
+
+
+def test_exports_append_every_time(spark, tables, tmp_path):
+    from sitepulse import schemas
+    from sitepulse.export import ParquetOutbox, export_daily, export_monthly
+
+    raw = RawInputs(spark, tables)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    backfill(wh, raw)
+    outbox = ParquetOutbox(str(tmp_path / "outbox"))
+    first = {(r["target"], r["day"]): r["row_count"] for r in export_daily(wh, [D1, D2, D3], outbox).collect()}
+    export_daily(wh, [D1, D2, D3], outbox)
+    for report in schemas.DAILY_EXPORTS:
+        stored = wh.read(report)
+        delivered = spark.read.parquet(str(tmp_path / "outbox" / report))
+        assert delivered.columns == schemas.EXPORT_COLUMNS[report]
+        assert delivered.count() == 2 * stored.count()
+        for r in stored.groupBy("day").count().collect():
+            assert first[(report, r["day"])] == r["count"]
+    monthly = {(r["target"], r["month"]): r["row_count"] for r in export_monthly(wh, ["202401", "202402"], outbox).collect()}
+    assert monthly[("report_monthly_site_total", "202401")] == 2
+
+
+def test_churn_scores_cover_recent_sites(spark, tables):
+    scores = jobs.churn_risk_scores(spark, tables).collect()
+    # Every site with a login in the 30 days up to the last run day gets one score in [0, 1].
+    assert sorted(r["site_domain"] for r in scores) == ["a", "b", "c"]
+    assert all(0.0 <= r["risk_score"] <= 1.0 for r in scores)
+    by_site = {r["site_domain"]: r for r in scores}
+    assert by_site["b"]["days_since_login"] == 0 and by_site["a"]["days_since_login"] == 1
