@@ -8,8 +8,9 @@ O(log^2 n) rounds. Each round is a few aggregations and joins of the edge
 list; no step gathers a component or a neighbourhood into one task, and
 lineage is cut with a reliable checkpoint after every round.
 
-Site nodes sort before user nodes (prefixes "0" and "1"), so the smallest
-node of a component with a site is its smallest site domain.
+Before the rounds, every user is contracted to the smallest site it logged
+in to: linking each of a user's sites to that one site keeps exactly the
+same site components and leaves a graph over sites only.
 """
 
 from __future__ import annotations
@@ -19,10 +20,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.storage import checkpoint_root
 
-SITE_PREFIX = "0"
-USER_PREFIX = "1"
-
-
 class NotConvergedError(RuntimeError):
     pass
 
@@ -55,10 +52,13 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    size = current.count()
     for _ in range(max_rounds):
         step = _small_star(_large_star(current)).checkpoint()
-        changed = step.exceptAll(current).limit(1).count() + current.exceptAll(step).limit(1).count()
-        current = step
+        step_size = step.count()
+        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
+        changed = step_size != size or not step.join(current, ["src", "dst"], "left_anti").isEmpty()
+        current, size = step, step_size
         if not changed:
             e2 = _both_ways(current)
             low = e2.groupBy("src").agg(F.min("dst").alias("_m"))
@@ -68,19 +68,13 @@ def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def site_components(logins: DataFrame) -> DataFrame:
     """``(site_domain, component, component_sites)`` for every site with logins."""
-    sites = logins.select(F.concat(F.lit(SITE_PREFIX), F.col("site_domain")).alias("node")).distinct()
-    edges = (
-        logins.where(F.col("user_name") != "")
-        .select(
-            F.concat(F.lit(SITE_PREFIX), F.col("site_domain")).alias("src"),
-            F.concat(F.lit(USER_PREFIX), F.col("user_name")).alias("dst"),
-        )
-        .distinct()
-    )
+    sites = logins.select(F.col("site_domain").alias("node")).distinct()
+    pairs = logins.where(F.col("user_name") != "").select("site_domain", "user_name").distinct()
+    anchors = pairs.groupBy("user_name").agg(F.min("site_domain").alias("_anchor"))
+    edges = pairs.join(anchors, "user_name").select(F.col("site_domain").alias("src"), F.col("_anchor").alias("dst"))
     roots = star_components(edges)
     labelled = sites.join(roots, "node", "left").select(
-        F.substring(F.col("node"), 2, 1 << 30).alias("site_domain"),
-        F.substring(F.coalesce(F.col("root"), F.col("node")), 2, 1 << 30).alias("component"),
+        F.col("node").alias("site_domain"), F.coalesce(F.col("root"), F.col("node")).alias("component")
     )
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_sites"))
     return labelled.join(sizes, "component").select("site_domain", "component", "component_sites")
