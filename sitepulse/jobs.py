@@ -18,7 +18,7 @@ from sitepulse.plans import analytics, cleaning
 from sitepulse.plans.tableset import TableSet
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
 from sitepulse.sources.logs import scan_log_tables
-from sitepulse.sources.raw import RawInputs
+from sitepulse.sources.raw import LOG_TABLES, RawInputs
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -36,7 +36,8 @@ def _tagged(t: TableSet) -> DataFrame:
 # sources ---------------------------------------------------------------------
 
 def scan_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _tagged(tables(spark, tables_dir))
+    raw = RawInputs(spark, tables_dir)
+    return scan_log_tables([raw.table(LOG_TABLES[k]) for k in LOG_KINDS])
 
 
 def parse_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
 from sitepulse.operators.filters import accepted_rows
@@ -78,7 +79,7 @@ class TableSet:
     @cached_property
     def run_days(self) -> DataFrame:
         """Days with login files: the days the daily batch runs for."""
-        return tag_lines(self.raw.login_lines).select("day").distinct()
+        return tag_lines(self.raw.file_names(LOGIN_KIND).withColumn("line", F.lit(None).cast("string"))).select("day").distinct()
 
     # derived layer -------------------------------------------------------
     @cached_property
