@@ -580,8 +580,8 @@ TIMEOUT_LOAD_DURATIONS_SQL = _with(
 WITH d AS (
   SELECT day, channel,
          CASE WHEN json_valid(error_info) AND json_type(error_info) = 'OBJECT'
-                   AND regexp_full_match(json_extract_string(error_info, '$.navigationStart'), '[+-]?[0-9]+')
-                   AND regexp_full_match(json_extract_string(error_info, '$.loadEventEnd'), '[+-]?[0-9]+')
+                   AND json_type(error_info, '$.navigationStart') IN ('BIGINT', 'UBIGINT')
+                   AND json_type(error_info, '$.loadEventEnd') IN ('BIGINT', 'UBIGINT')
               THEN CAST(json_extract_string(error_info, '$.loadEventEnd') AS BIGINT)
                    - CAST(json_extract_string(error_info, '$.navigationStart') AS BIGINT) END AS duration
   FROM error_facts),

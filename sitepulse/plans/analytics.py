@@ -11,11 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND, UNKNOWN_CITY
 from sitepulse.functions.fields import (
-    INTEGER_TEXT,
     date_to_day,
     day_to_date,
     epoch_millis,
@@ -180,17 +179,15 @@ def method_usage_daily(action_facts: DataFrame) -> DataFrame:
     )
 
 
-_TIMING_SCHEMA = StructType([StructField("navigationStart", StringType()), StructField("loadEventEnd", StringType())])
+# Timing marks are JSON integers; a long field reads NULL for quoted or fractional values.
+_TIMING_SCHEMA = StructType([StructField("navigationStart", LongType()), StructField("loadEventEnd", LongType())])
 
 
 def page_load_duration(error_info: Column) -> Column:
     """loadEventEnd minus navigationStart of the timing JSON, NULL if unusable."""
     doc = F.from_json(error_info, _TIMING_SCHEMA)
     is_object = F.coalesce(F.ltrim(error_info).startswith("{"), F.lit(False)) & F.get_json_object(error_info, "$").isNotNull()
-    start, end = doc.getField("navigationStart"), doc.getField("loadEventEnd")
-    start_v = F.when(start.rlike(INTEGER_TEXT), start.try_cast("bigint"))
-    end_v = F.when(end.rlike(INTEGER_TEXT), end.try_cast("bigint"))
-    return F.when(is_object, F.try_subtract(end_v, start_v))
+    return F.when(is_object, F.try_subtract(doc.getField("loadEventEnd"), doc.getField("navigationStart")))
 
 
 def exact_lower_median(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
