@@ -22,6 +22,7 @@ from sitepulse.sources.raw import LOG_TABLES, RawInputs
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
+    """All tables of the raw inputs in ``tables_dir``, built lazily over every day."""
     return TableSet(RawInputs(spark, tables_dir))
 
 
@@ -36,104 +37,128 @@ def _tagged(t: TableSet) -> DataFrame:
 # sources ---------------------------------------------------------------------
 
 def scan_log_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All raw lines of the three logs as (kind, day, file_name, line), day taken from the file name."""
     raw = RawInputs(spark, tables_dir)
     return scan_log_tables([raw.table(LOG_TABLES[k]) for k in LOG_KINDS])
 
 
 def parse_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The IP range file as inclusive (start_value, end_value, city); fails on malformed or overlapping ranges."""
     return _parse_ip_ranges(RawInputs(spark, tables_dir).ip_range_lines)
 
 
 def refresh_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The channel dimension: product lines with name as channel_name and unittype as channel, rows as they are."""
     return tables(spark, tables_dir).channels
 
 
 def parse_resource_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landed resource document's five counts, or a reject reason when it is not usable."""
     return tables(spark, tables_dir).parsed_snapshots.drop("payload")
 
 
 # cleaning --------------------------------------------------------------------
 
 def validate_login_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every login line with accepted and the first failed rule, so losses in cleaning can be traced."""
     return cleaning.validation(tables(spark, tables_dir).login_parsed)
 
 
 def validate_action_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every editor action line with accepted and the first failed rule."""
     return cleaning.validation(tables(spark, tables_dir).action_parsed)
 
 
 def validate_timeout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page-timeout line with accepted and the first failed rule."""
     return cleaning.validation(tables(spark, tables_dir).timeout_parsed)
 
 
 def ingest_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned login table: accepted lines parsed and located by IP range, repeats kept."""
     return tables(spark, tables_dir).logins
 
 
 def ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned editor action table: accepted lines parsed, repeats kept."""
     return tables(spark, tables_dir).actions
 
 
 def ingest_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleaned page-timeout table: accepted lines parsed, the timing JSON kept verbatim."""
     return tables(spark, tables_dir).errors
 
 
 def geolocate_ips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct login IP text with its numeric value and city (unknown outside every range)."""
     logins = tables(spark, tables_dir).logins
     return logins.select("ip", "city").distinct().select("ip", ip_value(F.col("ip")).alias("ip_value"), "city")
 
 
 def parse_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct user agent with its count of versioned tokens and the browser cleaning derives from it."""
     return analytics.parse_user_agents(_tagged(tables(spark, tables_dir)))
 
 
 # derived tables ----------------------------------------------------------------
 
 def build_login_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Login facts: cleaned logins without processing time, with a 0/1/2 load-time mark."""
     return tables(spark, tables_dir).login_facts
 
 
 def build_action_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Action facts: cleaned actions without processing time."""
     return tables(spark, tables_dir).action_facts
 
 
 def build_error_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error facts: cleaned page timeouts without processing time."""
     return tables(spark, tables_dir).error_facts
 
 
 def build_page_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page deletion with the deleted page's name and a display time."""
     return tables(spark, tables_dir).page_deletions
 
 
 def register_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites registered on their first login day, with the user, IP, city and channel of that day's earliest login."""
     return tables(spark, tables_dir).registrations
 
 
 def build_site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, each site that logged in, from its latest login, with error flag, last-login time and registration day."""
     return tables(spark, tables_dir).site_list
 
 
 def count_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New registrations per day and channel."""
     return tables(spark, tables_dir).new_site_counts
 
 
 def count_active_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct sites that logged in, per day and channel."""
     return tables(spark, tables_dir).active_sites
 
 
 def compute_fault_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and channel, distinct sites with timeouts over distinct sites with editor actions."""
     return tables(spark, tables_dir).fault_rates
 
 
 def first_login_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's earliest accepted login over the whole history."""
     return analytics.first_login_per_site(tables(spark, tables_dir).logins)
 
 
 def latest_login_per_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's latest accepted login within each day."""
     return analytics.latest_login_per_site(tables(spark, tables_dir).login_facts)
 
 
 def merge_site_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily site lists folded into one cumulative list, newer non-null values winning per column."""
     from sitepulse.operators.merge import fold_latest_non_null
     from sitepulse.plans.registry import SITE_LIST_COLUMNS
 
@@ -145,108 +170,133 @@ def merge_site_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 # reports -------------------------------------------------------------------------
 
 def report_new_sites_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: new sites per channel and city, with the channel name."""
     return tables(spark, tables_dir).report_new_sites_by_city
 
 
 def report_site_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: every page timeout with site, page, timing payload, display time and channel name."""
     return tables(spark, tables_dir).report_site_errors
 
 
 def report_page_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: every page deletion with site, page name, time and channel name."""
     return tables(spark, tables_dir).report_page_deletions
 
 
 def report_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: active sites per channel with the channel name."""
     return tables(spark, tables_dir).report_daily_activity
 
 
 def report_daily_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: fault rate and both distinct-site counts per channel, with the channel name."""
     return tables(spark, tables_dir).report_daily_fault_rate
 
 
 def report_daily_site_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: cumulative registrations per channel since the first run day, with the channel name."""
     return tables(spark, tables_dir).report_daily_site_total
 
 
 def report_site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily report: the site list with channel names."""
     return tables(spark, tables_dir).report_site_list
 
 
 def report_monthly_site_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report: the cumulative site total of each month's last run day per channel and name."""
     return tables(spark, tables_dir).report_monthly_site_total
 
 
 def report_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report: mean daily active sites per channel and name, truncated to a whole number."""
     return tables(spark, tables_dir).report_monthly_activity
 
 
 def report_monthly_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report: mean of the daily fault rates per channel and name."""
     return tables(spark, tables_dir).report_monthly_fault_rate
 
 
 def report_resource_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly report: the five resource counts of each accepted document and each count's share."""
     return tables(spark, tables_dir).report_resource_shares
 
 
 # data quality ------------------------------------------------------------------------
 
 def reject_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Input, accepted and rejected lines per log kind and day (accepted plus rejected equals input)."""
     t = tables(spark, tables_dir)
     return analytics.reject_summary({k: t.parsed(k) for k in LOG_KINDS})
 
 
 def duplicate_line_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exactly repeated lines per log kind and day, which the cleaned tables keep."""
     return analytics.duplicate_line_counts(_tagged(tables(spark, tables_dir)))
 
 
 def late_line_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted lines whose own UTC date differs from their file day, by kind, day and lag in days."""
     return analytics.late_line_report(_cleaned_by_kind(tables(spark, tables_dir)))
 
 
 def unknown_city_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, the share of accepted logins whose IP lies in no known range."""
     return analytics.unknown_city_rate(tables(spark, tables_dir).logins)
 
 
 def unnamed_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel codes with no dimension row, several rows or several names, which drop or multiply report rows."""
     t = tables(spark, tables_dir)
     return analytics.unnamed_channels([t.logins, t.actions, t.errors], t.channels)
 
 
 def duplicate_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites registered on more than one day, which duplicate site-list rows."""
     return analytics.duplicate_registrations(tables(spark, tables_dir).registry)
 
 
 # activity -------------------------------------------------------------------------------
 
 def browser_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins and distinct sites per day and derived browser type and version."""
     return analytics.browser_mix_daily(tables(spark, tables_dir).logins)
 
 
 def load_time_marks_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins per load-time mark and mean load time, per day and channel."""
     return analytics.load_time_marks_daily(tables(spark, tables_dir).login_facts)
 
 
 def hourly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted logins, actions and timeouts per file day and UTC hour of the line's timestamp."""
     return analytics.hourly_activity(_cleaned_by_kind(tables(spark, tables_dir)))
 
 
 def method_usage_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls, distinct sites, total and maximum time per day and editor method."""
     return analytics.method_usage_daily(tables(spark, tables_dir).action_facts)
 
 
 def timeout_load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and channel, timeouts, parsable page-load durations, their lower median and maximum."""
     return analytics.timeout_load_durations(tables(spark, tables_dir).error_facts)
 
 
 def login_methods_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins, distinct sites and distinct users per day, channel and login method."""
     return analytics.login_methods_daily(tables(spark, tables_dir).logins)
 
 
 def logins_by_city_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logins, distinct sites and distinct users per day and city."""
     return analytics.logins_by_city_daily(tables(spark, tables_dir).logins)
 
 
 def site_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's first and last day in any cleaned log, active days and earliest registration day."""
     t = tables(spark, tables_dir)
     return analytics.site_first_last_seen([t.logins, t.actions, t.errors], t.registry)
 
@@ -257,61 +307,74 @@ def last_run_day(t: TableSet) -> str:
 
 
 def inactive_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Registered sites without a login in the last 30 days of the log span."""
     t = tables(spark, tables_dir)
     return analytics.inactive_sites(t.logins, t.registry, last_run_day(t), 30)
 
 
 def top_sites_by_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 sites with the most editor actions (a top-k report)."""
     return analytics.top_sites_by_actions(tables(spark, tables_dir).action_facts, 100)
 
 
 def page_deletions_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, deletions, distinct deleted page names and deletions without a name."""
     return analytics.page_deletions_by_site(tables(spark, tables_dir).page_deletions)
 
 
 def site_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, logins, actions and timeouts, the channel of its latest login and timeouts per action."""
     t = tables(spark, tables_dir)
     return analytics.site_activity_profile(t.logins, t.actions, t.errors)
 
 
 def user_site_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user name, distinct sites, distinct IPs, logins and login days."""
     return analytics.user_site_counts(tables(spark, tables_dir).logins)
 
 
 def site_login_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per site, the longest run of consecutive login days, its start and the number of login days."""
     return analytics.site_login_streaks(tables(spark, tables_dir).logins)
 
 
 def fault_rate_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Channel-days whose fault rate exceeds the previous seven rows' mean by more than three deviations."""
     return analytics.fault_rate_anomalies(tables(spark, tables_dir).fault_rates)
 
 
 def channel_daily_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per day and channel with active sites, new sites, cumulative total and fault rate."""
     t = tables(spark, tables_dir)
     return analytics.channel_daily_dashboard(t.active_sites, t.new_site_counts, t.site_totals, t.fault_rates)
 
 
 def monthly_channel_dashboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per month, channel and name combining the three monthly channel reports."""
     t = tables(spark, tables_dir)
     return analytics.monthly_channel_dashboard(t.report_monthly_site_total, t.report_monthly_activity, t.report_monthly_fault_rate)
 
 
 def new_site_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of new sites and how many log in again one, two and four weeks later."""
     t = tables(spark, tables_dir)
     return analytics.new_site_retention(t.registrations, t.logins)
 
 
 def site_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month and channel, new sites, their running total and distinct active sites."""
     t = tables(spark, tables_dir)
     return analytics.site_growth_monthly(t.registrations, t.logins)
 
 
 def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A 0-1 risk score per recently active site of stopping to log in (recency, trend, engagement, faults)."""
     t = tables(spark, tables_dir)
     return analytics.churn_risk_scores(t.logins, t.actions, t.errors, t.registry, last_run_day(t))
 
 
 def user_site_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites grouped into clusters connected through shared login users, with each cluster's size."""
     from sitepulse.operators.components import site_components
 
     return site_components(tables(spark, tables_dir).logins)
@@ -320,18 +383,22 @@ def user_site_components(spark: SparkSession, tables_dir: str) -> DataFrame:
 # estimates -------------------------------------------------------------------------------
 
 def approx_active_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct active sites per day and channel from a distinct-count sketch (about 1% error)."""
     return analytics.approx_active_sites(tables(spark, tables_dir).login_facts)
 
 
 def approx_load_time_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile load time per day and channel from a quantile sketch."""
     return analytics.approx_load_time_quantiles(tables(spark, tables_dir).login_facts)
 
 
 def approx_top_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sites holding at least 1% of all editor actions, with their action counts."""
     return analytics.approx_top_domains(tables(spark, tables_dir).action_facts)
 
 
 def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct login user names per month and channel from a distinct-count sketch."""
     return analytics.approx_distinct_users_monthly(tables(spark, tables_dir).logins)
 
 

@@ -29,10 +29,6 @@ from sitepulse.functions.fields import (
 from sitepulse.operators.per_key import first_per_key, latest_per_key
 
 
-def with_kind(frame: DataFrame, kind: str) -> DataFrame:
-    return frame.withColumn("kind", F.lit(kind))
-
-
 def union_all(frames: list[DataFrame]) -> DataFrame:
     out = frames[0]
     for f in frames[1:]:
