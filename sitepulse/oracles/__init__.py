@@ -183,6 +183,11 @@ cleaned_days AS (
 """
 
 
+def with_parsed(select: str) -> str:
+    """``select`` preceded by the parsing and derived-table CTEs above."""
+    return _with(select)
+
+
 def _with(select: str) -> str:
     body = select.strip()
     if body.upper().startswith("WITH "):
@@ -631,6 +636,79 @@ SELECT payload AS operation_info, u AS unitcountnum, g AS contentgroupcountnum,
 FROM counts
 """
 
+PARSE_IP_RANGES_SQL = r"""
+SELECT CAST(string_split(line, '|')[2] AS BIGINT) AS start_value, CAST(string_split(line, '|')[3] AS BIGINT) AS end_value,
+       string_split(line, '|')[5] AS city
+FROM ip_ranges
+"""
+
+# Row counts of every warehouse table partition after a full backfill.
+_WAREHOUSE_COUNTS = """
+warehouse_counts AS (
+  SELECT 'ingest_logins' AS table_name, day AS partition_value, count(*) AS row_count FROM logins GROUP BY day
+  UNION ALL SELECT 'ingest_actions', day, count(*) FROM action_facts GROUP BY day
+  UNION ALL SELECT 'ingest_timeouts', day, count(*) FROM error_facts GROUP BY day
+  UNION ALL SELECT 'refresh_channels', '', count(*) FROM product_lines HAVING count(*) > 0
+  UNION ALL SELECT 'build_login_facts', day, count(*) FROM logins GROUP BY day
+  UNION ALL SELECT 'build_action_facts', day, count(*) FROM action_facts GROUP BY day
+  UNION ALL SELECT 'build_error_facts', day, count(*) FROM error_facts GROUP BY day
+  UNION ALL SELECT 'build_page_deletions', day, count(*) FROM deletions GROUP BY day
+  UNION ALL SELECT 'register_new_sites', day, count(*) FROM registrations GROUP BY day
+  UNION ALL SELECT 'build_site_list', day, count(*) FROM site_list GROUP BY day
+  UNION ALL SELECT 'count_new_sites', day, count(*) FROM new_counts GROUP BY day
+  UNION ALL SELECT 'count_active_sites', day, count(*) FROM active GROUP BY day
+  UNION ALL SELECT 'compute_fault_rates', day, count(*) FROM fault_rates GROUP BY day
+  UNION ALL SELECT 'report_new_sites_by_city', r.day, count(*)
+    FROM (SELECT DISTINCT day, channel, city FROM registrations) r LEFT JOIN channels c ON r.channel = c.channel GROUP BY r.day
+  UNION ALL SELECT 'report_site_errors', e.day, count(*) FROM error_facts e LEFT JOIN channels c ON e.channel = c.channel GROUP BY e.day
+  UNION ALL SELECT 'report_page_deletions', d.day, count(*) FROM deletions d LEFT JOIN channels c ON d.channel = c.channel GROUP BY d.day
+  UNION ALL SELECT 'report_daily_activity', day, count(*) FROM daily_activity GROUP BY day
+  UNION ALL SELECT 'report_daily_fault_rate', day, count(*) FROM daily_fault_rate GROUP BY day
+  UNION ALL SELECT 'report_daily_site_total', day, count(*) FROM daily_site_total GROUP BY day
+  UNION ALL SELECT 'report_site_list', s.day, count(*) FROM site_list s LEFT JOIN channels c ON s.channel = c.channel GROUP BY s.day
+  UNION ALL SELECT 'report_monthly_site_total', month, count(*) FROM monthly_site_total GROUP BY month
+  UNION ALL SELECT 'report_monthly_activity', month, count(*) FROM monthly_activity GROUP BY month
+  UNION ALL SELECT 'report_monthly_fault_rate', month, count(*) FROM monthly_fault_rate GROUP BY month
+  UNION ALL SELECT 'report_resource_shares', month, count(*) FROM resource_shares GROUP BY month
+)
+"""
+
+_RESOURCE_SHARES_CTE = "resource_shares AS (" + REPORT_RESOURCE_SHARES_SQL.strip().replace("WITH docs AS", "SELECT * FROM (WITH docs AS", 1) + ")),"
+
+
+def with_warehouse_counts(select: str) -> str:
+    """``select`` with ``warehouse_counts(table_name, partition_value, row_count)`` in scope."""
+    return _with("WITH " + _RESOURCE_SHARES_CTE + _WAREHOUSE_COUNTS.strip() + "\n" + select.strip())
+
+
+DAILY_TABLE_VALUES = ", ".join(
+    f"('{t}')"
+    for t in [
+        "ingest_logins", "ingest_actions", "ingest_timeouts", "build_login_facts", "build_action_facts", "build_error_facts",
+        "build_page_deletions", "register_new_sites", "build_site_list", "count_new_sites", "count_active_sites",
+        "compute_fault_rates", "report_new_sites_by_city", "report_site_errors", "report_page_deletions",
+        "report_daily_activity", "report_daily_fault_rate", "report_daily_site_total", "report_site_list",
+    ]
+)
+MONTHLY_TABLE_VALUES = "('report_monthly_site_total'), ('report_monthly_activity'), ('report_monthly_fault_rate'), ('report_resource_shares')"
+
+BACKFILL_WAREHOUSE_SQL = with_warehouse_counts("SELECT table_name, partition_value, row_count FROM warehouse_counts")
+
+EXPORT_DAILY_REPORTS_SQL = with_warehouse_counts(
+    """
+SELECT table_name AS target, partition_value AS day, row_count FROM warehouse_counts
+WHERE table_name IN ('report_new_sites_by_city', 'report_site_errors', 'report_page_deletions', 'report_daily_activity',
+                     'report_daily_fault_rate', 'report_daily_site_total', 'report_site_list')
+"""
+)
+
+EXPORT_MONTHLY_REPORTS_SQL = with_warehouse_counts(
+    """
+SELECT table_name AS target, partition_value AS month, row_count FROM warehouse_counts
+WHERE table_name IN ('report_monthly_site_total', 'report_monthly_activity', 'report_monthly_fault_rate', 'report_resource_shares')
+"""
+)
+
 ORACLE_SQL = {
     "build_login_facts": BUILD_LOGIN_FACTS_SQL,
     "build_action_facts": BUILD_ACTION_FACTS_SQL,
@@ -684,4 +762,8 @@ ORACLE_SQL = {
     "timeout_load_durations": TIMEOUT_LOAD_DURATIONS_SQL,
     "login_methods_daily": LOGIN_METHODS_DAILY_SQL,
     "report_resource_shares": REPORT_RESOURCE_SHARES_SQL,
+    "parse_ip_ranges": PARSE_IP_RANGES_SQL,
+    "backfill_warehouse": BACKFILL_WAREHOUSE_SQL,
+    "export_daily_reports": EXPORT_DAILY_REPORTS_SQL,
+    "export_monthly_reports": EXPORT_MONTHLY_REPORTS_SQL,
 }
