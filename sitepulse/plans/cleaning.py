@@ -173,7 +173,8 @@ def validate_timeout_lines(lines: DataFrame) -> DataFrame:
 
 def geolocate(logins: DataFrame, ranges: DataFrame, validate: bool = True) -> DataFrame:
     """Add ``city`` from the range containing the login's IP, or the unknown city."""
-    located = range_lookup(logins, fx.ip_value(F.col("ip")), ranges, ["city"], validate=validate)
+    flag = "bad" if "bad" in ranges.columns else None
+    located = range_lookup(logins, fx.ip_value(F.col("ip")), ranges, ["city"], validate=validate, malformed_flag=flag)
     return located.withColumn("city", F.coalesce(F.col("city"), F.lit(UNKNOWN_CITY)))
 
 

@@ -10,11 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.functions.fields import as_integer, is_integer
-from sitepulse.operators.range_lookup import check_ranges, explode_ranges
+from sitepulse.operators.range_lookup import MalformedRangeError, validate_ranges
 
-
-class BadRangeLineError(ValueError):
-    """A range line lacks a field or has a non-integer bound."""
+# A range line lacks a field or has a non-integer bound.
+BadRangeLineError = MalformedRangeError
 
 
 def parse_range_lines(lines: DataFrame) -> DataFrame:
@@ -30,14 +29,12 @@ def parse_range_lines(lines: DataFrame) -> DataFrame:
 
 
 def load_ip_ranges(lines: DataFrame) -> DataFrame:
-    """``(start_value, end_value, city)``; fails on a malformed line.
+    """``(start_value, end_value, city, bad)``, lazily.
 
-    Overlaps are checked where the ranges are used (see ``range_lookup``).
+    Malformed lines are flagged, not dropped: the lookup that uses the
+    ranges checks them together with overlaps in one job and fails on either.
     """
-    parsed = parse_range_lines(lines)
-    if not parsed.where("bad").isEmpty():
-        raise BadRangeLineError("an IP range line has fewer than 5 fields or a non-integer bound")
-    return parsed.select("start_value", "end_value", "city")
+    return parse_range_lines(lines)
 
 
 def parse_ip_ranges(lines: DataFrame) -> DataFrame:
@@ -47,5 +44,5 @@ def parse_ip_ranges(lines: DataFrame) -> DataFrame:
     or two ranges that share a value.
     """
     ranges = load_ip_ranges(lines)
-    check_ranges(explode_ranges(ranges))
-    return ranges
+    validate_ranges(ranges, malformed_flag="bad")
+    return ranges.select("start_value", "end_value", "city")

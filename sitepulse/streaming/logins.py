@@ -8,6 +8,7 @@ from sitepulse import schemas
 from sitepulse.constants import LOGIN_KIND
 from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning
+from sitepulse.operators.range_lookup import validate_ranges
 from sitepulse.sources.ip_ranges import load_ip_ranges
 from sitepulse.streaming.common import read_landed_lines, run_until_caught_up, write_batch_partitions
 
@@ -23,10 +24,11 @@ def ingest_logins_stream(
 ):
     """A stream writer: accepted logins to ``output/logins`` by day, rejects to ``output/rejected``.
 
-    IP ranges are loaded and checked once; each micro-batch joins them as a
-    static broadcast side.
+    IP ranges are loaded and checked once when the stream is defined; each
+    micro-batch joins them as a static side.
     """
     ranges = load_ip_ranges(ip_range_lines)
+    validate_ranges(ranges, malformed_flag="bad")
     parsed = cleaning.parse_login_lines(read_landed_lines(spark, landing, max_files_per_trigger), cleaning.processing_time(process_time))
 
     def write(batch: DataFrame, batch_id: int) -> None:
