@@ -66,6 +66,12 @@ class Warehouse:
         prefix = f"{column}="
         return {s.getPath().getName()[len(prefix):] for s in fs.listStatus(p) if s.getPath().getName().startswith(prefix)}
 
+    def remove_own_folder(self, path: str) -> None:
+        """Delete a scratch folder this run created (never a table or an input)."""
+        fs, p = self._fs_path(path)
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def has_data(self, table: str) -> bool:
         fs, p = self._fs_path(self.path(table))
         return bool(fs.exists(p))
@@ -199,11 +205,14 @@ def build_days(
         located = cleaning.geolocate(accepted.drop("file_name", "line", "reason"), load_ip_ranges(raw.ip_range_lines))
         return located.select(*cleaning.LOGIN_COLUMNS)
 
+    staging_folders: list[str] = []
+
     def site_list() -> DataFrame:
         known = seed.unionByName(wh.read("register_new_sites").where(F.col("day") <= last))
         existing = wh.read_days("build_site_list", days)
         fresh = registry.build_site_list(stored("build_login_facts"), stored("build_error_facts"), known, existing)
         staging = scratch_folder(spark, "site-list-staging")
+        staging_folders.append(staging)
         wh._conform(fresh, schemas.TABLE_DDL["build_site_list"]).write.parquet(staging)
         return spark.read.schema(schemas.TABLE_DDL["build_site_list"]).parquet(staging)
 
@@ -252,6 +261,8 @@ def build_days(
             "report_daily_fault_rate": lambda: reports.report_daily_fault_rate(stored("compute_fault_rates"), names()),
         }
     )
+    for folder in staging_folders:
+        wh.remove_own_folder(folder)
     run_wave(
         {
             "report_daily_site_total": site_totals,
@@ -395,4 +406,7 @@ def rerun_check(wh: Warehouse, raw: RawInputs, day: str, process_time: str | Non
         after = wh.read(t).where(F.col("day") == day).select(*cols)
         row = multiset_difference(before, after).select(F.lit(t).alias("table_name"), "rows_before", "rows_after", "changed_rows")
         out = row if out is None else out.unionByName(row)
-    return out
+    # One row per table: small enough to keep while the copies are removed.
+    result = out.collect()
+    wh.remove_own_folder(copy_root)
+    return spark.createDataFrame(result, "table_name string, rows_before bigint, rows_after bigint, changed_rows bigint")
