@@ -285,6 +285,12 @@ def timeout_load_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.timeout_load_durations(tables(spark, tables_dir).error_facts)
 
 
+def site_health_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and site, logins, slow logins, mean load time, actions, timeouts, timeouts per action and deletions."""
+    t = tables(spark, tables_dir)
+    return analytics.site_health_daily(t.login_facts, t.action_facts, t.error_facts, t.page_deletions)
+
+
 def login_methods_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Logins, distinct sites and distinct users per day, channel and login method."""
     return analytics.login_methods_daily(tables(spark, tables_dir).logins)

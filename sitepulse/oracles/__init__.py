@@ -609,6 +609,27 @@ FROM logins GROUP BY day, channel, login_method
 """
 )
 
+SITE_HEALTH_DAILY_SQL = _with(
+    """
+WITH l AS (SELECT day, site_domain, count(*) AS logins, count(*) FILTER (WHERE load_time_mark = 2) AS slow_logins,
+                  avg(load_time) AS avg_load_time FROM login_facts GROUP BY ALL),
+a AS (SELECT day, site_domain, count(*) AS actions FROM action_facts GROUP BY ALL),
+e AS (SELECT day, site_domain, count(*) AS timeouts FROM error_facts GROUP BY ALL),
+d AS (SELECT day, site_domain, count(*) AS deletions FROM deletions GROUP BY ALL),
+k AS (SELECT day, site_domain FROM l UNION SELECT day, site_domain FROM a UNION SELECT day, site_domain FROM e
+      UNION SELECT day, site_domain FROM d)
+SELECT k.day, k.site_domain, coalesce(l.logins, 0) AS logins, coalesce(l.slow_logins, 0) AS slow_logins, l.avg_load_time,
+       coalesce(a.actions, 0) AS actions, coalesce(e.timeouts, 0) AS timeouts,
+       CASE WHEN a.actions > 0 THEN coalesce(e.timeouts, 0) / a.actions END AS timeouts_per_action,
+       coalesce(d.deletions, 0) AS deletions
+FROM k
+LEFT JOIN l ON l.day = k.day AND l.site_domain = k.site_domain
+LEFT JOIN a ON a.day = k.day AND a.site_domain = k.site_domain
+LEFT JOIN e ON e.day = k.day AND e.site_domain = k.site_domain
+LEFT JOIN d ON d.day = k.day AND d.site_domain = k.site_domain
+"""
+)
+
 REPORT_RESOURCE_SHARES_SQL = r"""
 WITH docs AS (
   SELECT payload, month,
@@ -761,6 +782,7 @@ ORACLE_SQL = {
     "merge_site_lists": MERGE_SITE_LISTS_SQL,
     "timeout_load_durations": TIMEOUT_LOAD_DURATIONS_SQL,
     "login_methods_daily": LOGIN_METHODS_DAILY_SQL,
+    "site_health_daily": SITE_HEALTH_DAILY_SQL,
     "report_resource_shares": REPORT_RESOURCE_SHARES_SQL,
     "parse_ip_ranges": PARSE_IP_RANGES_SQL,
     "backfill_warehouse": BACKFILL_WAREHOUSE_SQL,

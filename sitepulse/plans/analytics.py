@@ -212,6 +212,37 @@ def timeout_load_durations(error_facts: DataFrame) -> DataFrame:
     )
 
 
+def site_health_daily(login_facts: DataFrame, action_facts: DataFrame, error_facts: DataFrame, deletions: DataFrame) -> DataFrame:
+    """Per day and site: logins, slow logins, mean load time, actions, timeouts, timeouts per action, deletions.
+
+    Each source is first reduced to one row per day and site (partial
+    aggregation), then the reduced rows are joined, so a busy site adds no
+    skew to the joins.
+    """
+    keys = ["day", "site_domain"]
+    logins = login_facts.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("logins"),
+        F.count_if(F.col("load_time_mark") == 2).alias("slow_logins"),
+        F.avg("load_time").alias("avg_load_time"),
+    )
+    actions = action_facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("actions"))
+    timeouts = error_facts.groupBy(*keys).agg(F.count(F.lit(1)).alias("timeouts"))
+    deleted = deletions.groupBy(*keys).agg(F.count(F.lit(1)).alias("deletions"))
+    joined = logins.join(actions, keys, "full_outer").join(timeouts, keys, "full_outer").join(deleted, keys, "full_outer")
+    zero = F.lit(0).cast("bigint")
+    return joined.select(
+        "day",
+        "site_domain",
+        F.coalesce("logins", zero).alias("logins"),
+        F.coalesce("slow_logins", zero).alias("slow_logins"),
+        "avg_load_time",
+        F.coalesce("actions", zero).alias("actions"),
+        F.coalesce("timeouts", zero).alias("timeouts"),
+        F.when(F.col("actions") > 0, F.coalesce("timeouts", zero) / F.col("actions")).alias("timeouts_per_action"),
+        F.coalesce("deletions", zero).alias("deletions"),
+    )
+
+
 def login_methods_daily(logins: DataFrame) -> DataFrame:
     """Per day, channel and login method (password, SMS, QR scan, ...): logins, sites and users."""
     return logins.groupBy("day", "channel", "login_method").agg(
