@@ -535,7 +535,7 @@ def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame,
 
 # estimates ----------------------------------------------------------------------
 
-# Relative standard deviation asked of the distinct-count sketch; the contract
+# Relative standard deviation asked of the distinct-count sketch; the stated
 # bound of 5% is about six standard errors of the resulting register count.
 DISTINCT_RSD = 0.01
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
