@@ -21,6 +21,7 @@ resumed by redoing every day from the first one not completed.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -40,7 +41,7 @@ from sitepulse.sources.snapshots import parse_resource_snapshots
 from sitepulse.storage import scratch_folder
 
 PROGRESS_TABLE = "_completed_days"
-PROGRESS_DDL = "has_logins boolean, day string"
+PROGRESS_DDL = "has_logins boolean, day string, status string, recorded_at bigint"
 
 
 class Warehouse:
@@ -109,14 +110,27 @@ class Warehouse:
         self._conform(frame, schemas.TABLE_DDL[table]).write.mode("overwrite").parquet(self.path(table))
 
     # progress ----------------------------------------------------------------
+    def _mark(self, days: Iterable[str], login_days: Iterable[str], status: str) -> None:
+        login_days = set(login_days)
+        at = time.time_ns()
+        rows = [(d in login_days, d, status, at) for d in sorted(set(days))]
+        self.spark.createDataFrame(rows, PROGRESS_DDL).coalesce(1).write.mode("append").parquet(self.path(PROGRESS_TABLE))
+
+    def mark_started(self, days: Iterable[str]) -> None:
+        """Record that ``days`` are being rebuilt: they no longer count as completed."""
+        self._mark(days, [], "started")
+
     def mark_completed(self, days: Iterable[str], login_days: Iterable[str]) -> None:
-        days, login_days = sorted(set(days)), set(login_days)
-        rows = [(d in login_days, d) for d in days]
-        frame = self.spark.createDataFrame(rows, PROGRESS_DDL)
-        self.replace_partitions(frame, PROGRESS_TABLE, days, PROGRESS_DDL, "day")
+        """Record days whose tables are all written (one small file appended per step)."""
+        self._mark(days, login_days, "completed")
 
     def completed(self) -> DataFrame:
-        return self.read(PROGRESS_TABLE, PROGRESS_DDL)
+        """``(has_logins, day)`` of every day whose latest record says completed."""
+        if not self.has_data(PROGRESS_TABLE):
+            return self.spark.createDataFrame([], "has_logins boolean, day string")
+        marks = self.spark.read.schema(PROGRESS_DDL).parquet(self.path(PROGRESS_TABLE))
+        latest = marks.groupBy("day").agg(F.max_by(F.struct("status", "has_logins"), "recorded_at").alias("_last"))
+        return latest.where(F.col("_last.status") == "completed").select(F.col("_last.has_logins").alias("has_logins"), "day")
 
     def completed_days(self) -> set[str]:
         return {r["day"] for r in self.completed().select("day").collect()}
@@ -196,6 +210,7 @@ def build_days(
             for future in futures:
                 future.result()
 
+    wh.mark_started(days)
     lines = {k: tag_lines(raw.lines(k)).where(F.col("day").isin(days)).select("file_name", "line") for k in LOG_KINDS}
     login_days = [d for d in log_days(raw, [LOGIN_KIND]) if d in set(days)]
     seed = raw.site_registry.select(*registry.REGISTRY_COLUMNS)
@@ -272,23 +287,33 @@ def build_days(
     wh.mark_completed(days, login_days)
 
 
-def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str]) -> None:
+def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str], parallel_writes: int = 4) -> None:
     """Write the monthly channel reports and resource shares for ``months``.
 
     Uses the daily reports stored so far; mid-month this gives month to date,
-    with the site total of the latest completed run day.
+    with the site total of the latest completed run day. The four tables do
+    not read each other and are written as concurrent jobs.
     """
     months = sorted(set(months))
     in_months = F.substring(F.col("day"), 1, 6).isin(months)
-    run_days = wh.completed().where(F.col("has_logins") & in_months).select("day")
-    daily_totals = wh.read("report_daily_site_total").where(in_months)
-    wh.replace_partitions(reports.report_monthly_site_total(daily_totals, run_days), "report_monthly_site_total", months)
-    wh.replace_partitions(reports.report_monthly_activity(wh.read("report_daily_activity").where(in_months)), "report_monthly_activity", months)
-    wh.replace_partitions(
-        reports.report_monthly_fault_rate(wh.read("report_daily_fault_rate").where(in_months)), "report_monthly_fault_rate", months
-    )
-    snapshots = parse_resource_snapshots(raw.resource_snapshots.where(F.col("month").isin(months)))
-    wh.replace_partitions(reports.report_resource_shares(snapshots), "report_resource_shares", months)
+
+    def site_total() -> DataFrame:
+        run_days = wh.completed().where(F.col("has_logins") & in_months).select("day").distinct()
+        return reports.report_monthly_site_total(wh.read("report_daily_site_total").where(in_months), run_days)
+
+    def shares() -> DataFrame:
+        return reports.report_resource_shares(parse_resource_snapshots(raw.resource_snapshots.where(F.col("month").isin(months))))
+
+    tasks = {
+        "report_monthly_site_total": site_total,
+        "report_monthly_activity": lambda: reports.report_monthly_activity(wh.read("report_daily_activity").where(in_months)),
+        "report_monthly_fault_rate": lambda: reports.report_monthly_fault_rate(wh.read("report_daily_fault_rate").where(in_months)),
+        "report_resource_shares": shares,
+    }
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        futures = [pool.submit(lambda t=table, m=make: wh.replace_partitions(m(), t, months)) for table, make in tasks.items()]
+        for future in futures:
+            future.result()
 
 
 def snapshot_months(raw: RawInputs) -> list[str]:

@@ -166,3 +166,22 @@ def test_churn_scores_cover_recent_sites(spark, tables):
     assert all(0.0 <= r["risk_score"] <= 1.0 for r in scores)
     by_site = {r["site_domain"]: r for r in scores}
     assert by_site["b"]["days_since_login"] == 0 and by_site["a"]["days_since_login"] == 1
+
+
+def test_stopped_rerun_is_redone_on_resume(spark, tables, tmp_path):
+    raw = RawInputs(spark, tables)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    expected = backfill(wh, raw).collect()
+    assert wh.completed_days() == {D1, D2, D3}
+
+    class Stop(Exception):
+        pass
+
+    def stop_at_once(table):
+        raise Stop
+
+    with pytest.raises(Stop):
+        build_days(wh, raw, [D2], on_table_written=stop_at_once)
+    assert wh.completed_days() == {D1, D3}
+    assert sorted(map(tuple, resume(wh, raw).collect())) == sorted(map(tuple, expected))
+    assert wh.completed_days() == {D1, D2, D3}
