@@ -14,8 +14,9 @@ overwrite of exactly those folders) and then appends the new rows, so a
 day that now produces no rows is left empty, never stale. Rows are
 rebalanced on the partition column before writing: adaptive execution
 packs small days into few files and splits a large day across tasks. The site list
-reads its own partitions, so it is staged in a scratch folder first. A day
-counts as completed only once all its tables are written; a stopped run is
+reads its own partitions, so it is staged in a scratch folder first. Each
+step first records its days as started and records them as completed only
+once all their tables are written; a stopped run (or a stopped rerun) is
 resumed by redoing every day from the first one not completed.
 """
 
