@@ -1,12 +1,18 @@
 """Physical plans: joins, pruning and the absence of Python evaluation."""
 
+import contextlib
+import io
+
 import pytest
 
 from sitepulse import jobs
 
 
 def plan_text(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        frame.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +47,6 @@ def test_warehouse_reads_prune_partitions(spark, tmp_path):
     frame = spark.createDataFrame([("c1", "202401", 1, "20240101"), ("c1", "202401", 2, "20240102")], "channel string, month string, site_count_day bigint, day string")
     wh.replace_partitions(frame, "count_new_sites", ["20240101", "20240102"])
     read = wh.read_days("count_new_sites", ["20240102"])
-    text = read._jdf.queryExecution().executedPlan().toString()
+    text = plan_text(read)
     assert "PartitionFilters: [isnotnull(day" in text and "20240102" in text
     assert [r["site_count_day"] for r in read.collect()] == [2]
