@@ -9,9 +9,9 @@ from the stored partitions before the first day of the set; because the set
 logic equals running its days in order, one day, a chunk of days or the
 whole span all use the same code.
 
-Replacing a partition clears the requested partitions first (an empty
-overwrite of exactly those folders) and then appends the new rows, so a
-day that now produces no rows is left empty, never stale. Rows are
+Replacing partitions is one dynamic-overwrite write; a requested partition
+the write did not replace (it has no new rows) is then cleared on its own,
+so a day that now produces no rows is left empty, never stale. Rows are
 rebalanced on the partition column before writing: adaptive execution
 packs small days into few files and splits a large day across tasks. The site list
 reads its own partitions, so it is staged in a scratch folder first. Each
@@ -94,18 +94,38 @@ class Warehouse:
 
         return frame.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(ddl).fields])
 
+    def _file_names(self, table: str, column: str, value: str) -> set[str]:
+        fs, p = self._fs_path(f"{self.path(table)}/{column}={value}")
+        if not fs.exists(p):
+            return set()
+        return {st.getPath().getName() for st in fs.listStatus(p)}
+
     def replace_partitions(self, frame: DataFrame, table: str, values: Iterable[str], ddl: str | None = None, column: str | None = None) -> None:
-        """Make partitions ``values`` of ``table`` hold exactly the rows of ``frame``."""
+        """Make partitions ``values`` of ``table`` hold exactly the rows of ``frame``.
+
+        One dynamic-overwrite write replaces every partition that has new rows.
+        A requested partition that existed and kept exactly its old files was
+        not replaced (it has no new rows) and is then cleared on its own.
+        """
+        from pyspark.sql.types import StructType
+
         ddl = ddl or schemas.TABLE_DDL[table]
         column = column or schemas.partition_column(table)
         values = sorted(set(values))
-        from pyspark.sql.types import StructType
-
-        data_schema = StructType([f for f in StructType.fromDDL(ddl).fields if f.name != column])
-        for value in sorted(self.existing_partitions(table, column) & set(values)):
-            self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
+        existing = sorted(self.existing_partitions(table, column) & set(values))
+        before = {v: self._file_names(table, column, v) for v in existing}
         rows = self._conform(frame, ddl).where(F.col(column).isin(values))
-        rows.hint("rebalance", column).write.mode("append").partitionBy(column).parquet(self.path(table))
+        (
+            rows.hint("rebalance", column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(column)
+            .parquet(self.path(table))
+        )
+        data_schema = StructType([f for f in StructType.fromDDL(ddl).fields if f.name != column])
+        for value in existing:
+            if self._file_names(table, column, value) == before[value]:
+                self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
 
     def replace_table(self, frame: DataFrame, table: str) -> None:
         self._conform(frame, schemas.TABLE_DDL[table]).write.mode("overwrite").parquet(self.path(table))
