@@ -61,7 +61,9 @@ def target_from_session(spark: SparkSession, fallback_root: str):
     if not url:
         return ParquetOutbox(fallback_root)
     prefix = "spark.sitepulse.export."
-    props = {k[len(prefix):]: v for k, v in spark.sparkContext.getConf().getAll() if k.startswith(prefix) and k != prefix + "url"}
+    settings = dict(spark.sparkContext.getConf().getAll())
+    settings.update(spark.conf.getAll)
+    props = {k[len(prefix):]: v for k, v in settings.items() if k.startswith(prefix) and k != prefix + "url"}
     return JdbcTarget(url, props)
 
 

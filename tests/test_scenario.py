@@ -185,3 +185,16 @@ def test_stopped_rerun_is_redone_on_resume(spark, tables, tmp_path):
     assert wh.completed_days() == {D1, D3}
     assert sorted(map(tuple, resume(wh, raw).collect())) == sorted(map(tuple, expected))
     assert wh.completed_days() == {D1, D2, D3}
+
+
+def test_export_target_reads_session_settings(spark, tmp_path):
+    from sitepulse.export import JdbcTarget, ParquetOutbox, target_from_session
+
+    assert isinstance(target_from_session(spark, str(tmp_path)), ParquetOutbox)
+    other = spark.newSession()
+    # A made-up connection for the test; nothing is opened.
+    other.conf.set("spark.sitepulse.export.url", "jdbc:example://warehouse-db/reports")
+    other.conf.set("spark.sitepulse.export.batchsize", "10000")
+    target = target_from_session(other, str(tmp_path))
+    assert isinstance(target, JdbcTarget)
+    assert target.url == "jdbc:example://warehouse-db/reports" and target.properties == {"batchsize": "10000"}
