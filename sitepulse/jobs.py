@@ -307,9 +307,9 @@ def site_first_last_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.site_first_last_seen([t.logins, t.actions, t.errors], t.registry)
 
 
-def last_run_day(t: TableSet) -> str:
-    """The last day with login files: the end of the log span."""
-    return t.run_days.agg(F.max("day")).first()[0]
+def last_run_day(t: TableSet):
+    """The last day with login files (the end of the log span), as a scalar subquery."""
+    return t.run_days.agg(F.max("day")).scalar()
 
 
 def inactive_sites(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -282,11 +282,16 @@ def site_first_last_seen(cleaned: list[DataFrame], registry: DataFrame) -> DataF
     return seen.join(registered, "site_domain", "left")
 
 
-def inactive_sites(logins: DataFrame, registry: DataFrame, as_of: str, window_days: int = 30) -> DataFrame:
-    """Registered sites without a login in the ``window_days`` ending on ``as_of``."""
-    end = day_to_date(F.lit(as_of))
+def _day_value(day: str | Column) -> Column:
+    return day if isinstance(day, Column) else F.lit(day)
+
+
+def inactive_sites(logins: DataFrame, registry: DataFrame, as_of: str | Column, window_days: int = 30) -> DataFrame:
+    """Registered sites without a login in the ``window_days`` ending on ``as_of`` (a yyyyMMdd day)."""
+    as_of = _day_value(as_of)
+    end = day_to_date(as_of)
     start_day = date_to_day(F.date_sub(end, window_days - 1))
-    recent = logins.where((F.col("day") >= start_day) & (F.col("day") <= F.lit(as_of))).select("site_domain").distinct()
+    recent = logins.where((F.col("day") >= start_day) & (F.col("day") <= as_of)).select("site_domain").distinct()
     registered = registry.groupBy("site_domain").agg(F.min("day").alias("registered_day"))
     last_login = logins.groupBy("site_domain").agg(F.max("day").alias("last_login_day"))
     return (
@@ -480,7 +485,7 @@ def site_growth_monthly(registrations: DataFrame, logins: DataFrame) -> DataFram
     )
 
 
-def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame, registry: DataFrame, as_of: str) -> DataFrame:
+def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame, registry: DataFrame, as_of: str | Column) -> DataFrame:
     """Heuristic risk that an active site stops logging in.
 
     Active sites are those with a login in the 30 days up to ``as_of``. The
@@ -489,7 +494,7 @@ def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame,
     share of page timeouts per action, each mapped to [0, 1] and weighted.
     Higher means more at risk.
     """
-    end = day_to_date(F.lit(as_of))
+    end = day_to_date(_day_value(as_of))
 
     def age(col: str) -> Column:
         return F.datediff(end, day_to_date(F.col(col)))
