@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new, uniquely named folder under the checkpoint root for one run."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+class ScratchTables:
+    """Intermediate tables of one run, each in a new folder under the checkpoint root.
+
+    Storing a table cuts its lineage, so a lost executor never makes earlier
+    steps run again. ``drop`` removes only folders that this object made.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._root = scratch_folder(spark, name)
+        self._made: dict[int, tuple[DataFrame, str]] = {}
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        folder = f"{self._root}/{uuid.uuid4().hex[:12]}"
+        frame.write.parquet(folder)
+        stored = self._spark.read.schema(frame.schema).parquet(folder)
+        self._made[id(stored)] = stored, folder
+        return stored
+
+    def drop(self, *frames: DataFrame) -> None:
+        """Remove what ``store`` wrote for ``frames``, once nothing reads it any more."""
+        for frame in frames:
+            _, folder = self._made.pop(id(frame))
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
