@@ -9,13 +9,19 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm import token_file
 from sitepulse.llm.encoding import read_tokenizer
+from sitepulse.llm.jaccard_join import similar_groups
 from sitepulse.llm.mixing import mix_sources
 from sitepulse.llm.quality import fit_quality, score_quality
+from sitepulse.llm.sharding import shard_documents
 from sitepulse.llm.tables import numbered, read_table, stored
+from sitepulse.llm.token_counts import count_tokens
 from sitepulse.storage import scratch_folder
 
 ID_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+COUNT_TOKENIZER = "piece_bpe_32k.model"
+CONTEXT_TOKENS = 4096
+SHARDS = 40
 KEEP_SCORE = 0.3
 # A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,3 +58,28 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     mixed = mix_sources(sized, weights, max_repeats=3)
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document and whether they exceed a context of ``CONTEXT_TOKENS``."""
+    counts = count_tokens(read_table(spark, tables_dir, "documents"), _tokenizer(COUNT_TOKENIZER), scratch_folder(spark, "token-counts"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 40 shards of equal row counts, equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    described = read_table(spark, tables_dir, "documents").select(
+        "doc_id",
+        (F.octet_length(text) + 16).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.md5(text)).alias("digest"),
+    )
+    return shard_documents(stored(described, "described"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its number of shingles and the group of similar documents that it belongs to."""
+    return similar_groups(read_table(spark, tables_dir, "documents"))
