@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse.llm import token_file
+from sitepulse.llm.decontamination import find_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
 from sitepulse.llm.jaccard_join import similar_groups
+from sitepulse.llm.line_dedup import remove_widespread_lines
 from sitepulse.llm.mixing import mix_sources
 from sitepulse.llm.quality import fit_quality, score_quality
 from sitepulse.llm.sharding import shard_documents
@@ -22,6 +24,7 @@ END_ID = 2
 COUNT_TOKENIZER = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
 SHARDS = 40
+MIN_SITES = 5
 KEEP_SCORE = 0.3
 # A word: a run of characters other than space, tab, line feed, vertical tab, form feed and carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -83,3 +86,13 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its number of shingles and the group of similar documents that it belongs to."""
     return similar_groups(read_table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which benchmark items each document contains."""
+    return find_benchmark_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat across ``MIN_SITES`` sources or more."""
+    return remove_widespread_lines(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), MIN_SITES)
