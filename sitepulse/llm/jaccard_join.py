@@ -155,7 +155,7 @@ def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, band, set_id) of the keys that more than one set has, among whole buckets."""
+    """(key, band, set_id, owners) of the keys that more than one set has, among whole buckets."""
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
     for batch in batches:
         for row in batch.to_pylist():
@@ -170,11 +170,18 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     key, band, owner = key[order], band[order], owner[order]
     first = np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))
     key, band, owner = key[first], band[first], owner[first]
-    same = key[1:] == key[:-1]
-    shared = np.append(same, False) | np.append(False, same) if len(key) else same
+    starts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+    many = np.diff(np.append(starts, len(key)))
+    owners = np.repeat(many, many)
+    shared = owners > 1
     yield pa.RecordBatch.from_arrays(
-        [pa.array(key[shared].view(np.int64)), pa.array(band[shared].astype(np.int32)), pa.array(owner[shared])],
-        names=["key", "band", "set_id"],
+        [
+            pa.array(key[shared].view(np.int64)),
+            pa.array(band[shared].astype(np.int32)),
+            pa.array(owner[shared]),
+            pa.array(owners[shared]),
+        ],
+        names=["key", "band", "set_id", "owners"],
     )
 
 
@@ -223,34 +230,26 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         )
     )
     blocks = documents.select("text").mapInArrow(_block_keys, "bucket int, keys binary, bands binary, sets binary")
-    shared = tables.store(blocks.repartition("bucket").mapInArrow(_shared_keys, "key bigint, band int, set_id bigint"))
+    shared = tables.store(blocks.repartition("bucket").mapInArrow(_shared_keys, "key bigint, band int, set_id bigint, owners bigint"))
 
     # A set leaves out its most common blocks, as many as it can spare: passages that many documents share.
-    counts = tables.store(shared.groupBy("key").agg(F.count(F.lit(1)).alias("owners")))
     common = Window.partitionBy("set_id", "band").orderBy(F.desc("owners"), "key")
-    spare = F.when(F.col("shared.band") == F.col("sets.band"), F.col("spare")).otherwise(F.col("lower_spare"))
-    kept = (
-        shared.join(counts, "key")
-        .withColumn("_nth", F.row_number().over(common))
-        .alias("shared")
-        .join(sets.alias("sets"), "set_id")
-        .where(F.col("_nth") > spare)
-        .select("key", "set_id", "n_shingles", "parity")
-    )
-    kept = tables.store(kept)
+    spares = sets.select("set_id", F.col("band").alias("_own"), "spare", "lower_spare")
+    spare = F.when(F.col("band") == F.col("_own"), F.col("spare")).otherwise(F.col("lower_spare"))
+    ranked = shared.withColumn("_nth", F.row_number().over(common)).join(spares, "set_id")
+    kept = tables.store(ranked.where(F.col("_nth") > spare).select("key", "set_id"))
 
     # First, each block's owners are compared with one of them.
-    turn = F.xxhash64("key", "set_id")
-    chosen = tables.store(
-        kept.groupBy("key")
-        .agg(F.min_by(F.struct("set_id", "n_shingles", "parity"), turn).alias("_one"), F.count(F.lit(1)).alias("_owners"))
-        .where("_owners > 1")
-        .select("key", "_one.*")
-    )
-    with_one = kept.alias("x").join(chosen.alias("y"), "key").where((F.col("x.set_id") != F.col("y.set_id")) & _may_link("x", "y"))
-    pairs = tables.store(_ordered(with_one).distinct())
-
-    wanted = tables.store(chosen.select("key").join(kept, "key").select("set_id").distinct().join(sets, "set_id").select("set_id", "doc_id"))
+    chosen = kept.groupBy("key").agg(F.min_by("set_id", F.xxhash64("key", "set_id")).alias("_one"), F.count(F.lit(1)).alias("_owners"))
+    chosen = tables.store(chosen.where("_owners > 1").select("key", "_one"))
+    with_one = kept.join(chosen, "key").where("set_id <> _one")
+    met = with_one.select(F.least("set_id", "_one").alias("a"), F.greatest("set_id", "_one").alias("b")).distinct()
+    traits = sets.select("set_id", "n_shingles", "parity")
+    possible = met.join(traits.alias("x"), F.col("a") == F.col("x.set_id")).join(traits.alias("y"), F.col("b") == F.col("y.set_id"))
+    pairs = tables.store(possible.where(_may_link("x", "y")).select("a", "b"))
+
+    wanted = kept.join(chosen.select("key"), "key").select("set_id").distinct()
+    wanted = tables.store(wanted.join(sets, "set_id").select("set_id", "doc_id"))
     texts = documents.join(wanted, "doc_id").select("set_id", "text")
     shingles = tables.store(texts.mapInArrow(_sets_of, "set_id bigint, shingles array<bigint>"))
     links = tables.store(_links(pairs, shingles))
@@ -262,9 +261,12 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     parts = placed.groupBy("key", "root").agg(F.count(F.lit(1)).alias("_n"))
     largest = parts.groupBy("key").agg(F.max_by("root", F.struct("_n", "root")).alias("_most"), F.count(F.lit(1)).alias("_parts"))
     largest = tables.store(largest.where("_parts > 1").select("key", "_most"))
-    outside = tables.store(placed.join(largest, "key").where("root <> _most").drop("_most"))
-    apart = outside.alias("x").join(placed.alias("y"), "key").where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
-    more = _links(tables.store(_ordered(apart).distinct().join(pairs, ["a", "b"], "left_anti")), shingles)
+    unsettled = tables.store(placed.join(largest, "key").join(traits, "set_id"))
+    outside = unsettled.where("root <> _most").alias("x")
+    apart = outside.join(unsettled.alias("y"), "key").where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
+    x, y = F.col("x.set_id"), F.col("y.set_id")
+    apart = apart.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
+    more = _links(tables.store(apart.join(pairs, ["a", "b"], "left_anti")), shingles)
 
     roots = connected_components(links.union(tables.store(more)))
     grouped = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
@@ -275,7 +277,3 @@ def similar_groups(documents: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
-
-def _ordered(matches: DataFrame) -> DataFrame:
-    x, y = F.col("x.set_id"), F.col("y.set_id")
-    return matches.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
