@@ -10,13 +10,18 @@ library.
 from __future__ import annotations
 
 import hashlib
+import re
+from array import array
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 
 # Words kept by one Python worker, about 200 bytes each.
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 500_000
+
+# Punctuation that ends words often; behind a letter it is always encoded by itself.
+TAIL = ".,!?;:%$&*#"
 
 _ENCODERS: dict[str, object] = {}
 
@@ -53,21 +58,43 @@ class _JsonEncoder:
         # Only a tokenizer that drops white space before it looks for tokens encodes word by word.
         probe = split.pre_tokenize_str("a b") if split is not None else []
         self.by_word = [word for word, _ in probe] == ["a", "b"]
+        self.letters = self._letter_forms()
+        self.is_plain = re.compile(f"[{''.join(map(chr, self.letters)) or '^\\s\\S'}]+").fullmatch
+
+    def _pieces(self, text: str) -> list[str]:
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(text))]
+
+    def _letter_forms(self) -> dict[int, str]:
+        """What the tokenizer's model is given for each Latin letter, if it is given words of letters unsplit."""
+        if not self.by_word or self.tokenizer.normalizer is None:
+            return {}
+        letters = [chr(c) for c in range(0x41, 0x250) if chr(c).isalpha()]
+        forms = {ord(c): pieces[0] for c in letters if len(pieces := self._pieces(c)) == 1}
+        every = "".join(map(chr, forms))
+        return forms if self._pieces(every) == [every.translate(forms)] else {}
 
     def _library(self, texts: list[str]) -> list[bytes]:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
     def _learn(self, words: set[str]) -> None:
-        """Adds words; one that ends in punctuation after a letter is its stem's tokens, then the punctuation's."""
-        stems = {w: w.rstrip(".,!?;:") for w in words}
-        cut = {w: s for w, s in stems.items() if s != w and s and s[-1].isascii() and s[-1].isalpha()}
-        whole = {w for w in words if w not in cut}
-        whole.update(cut.values(), (w[len(s) :] for w, s in cut.items()))
-        new = [w for w in whole if w not in self.known]
-        self.known.update(zip(new, self._library(new), strict=True))
-        for word, stem in cut.items():
-            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
+        """Adds new words. Those of letters need no normalising or splitting, which take most of the library's time."""
+        known, tokenize, letters, is_plain = self.known, self.tokenizer.model.tokenize, self.letters, self.is_plain
+        others = []
+        for word in words:
+            stem = word.rstrip(TAIL)
+            if not is_plain(stem):
+                others.append(word)
+                continue
+            ids = known.get(stem)
+            if ids is None:
+                known[stem] = ids = array("I", [token.id for token in tokenize(stem.translate(letters))]).tobytes()
+            if stem != word:
+                tail = word[len(stem) :]
+                if tail not in known:
+                    known[tail] = self._library([tail])[0]
+                known[word] = ids + known[tail]
+        known.update(zip(others, self._library(others), strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
