@@ -166,3 +166,9 @@ def page_name(params: Column) -> Column:
 def nulls_last(col: Column) -> list[Column]:
     """Sort key pieces that order NULLs after every value inside a struct."""
     return [col.isNull(), col]
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether ``text`` is one JSON object with nothing but white space around it."""
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & single, F.lit(False))

@@ -1,14 +1,17 @@
 """Ready-to-run jobs over a folder of landed raw tables.
 
 Each function takes a ``SparkSession`` and the folder holding the raw
-tables and returns the job's result as a lazy DataFrame, computed over every
-day of the input. Jobs that maintain a stored warehouse (daily and monthly
+tables and returns the job's result, computed over every day of the input;
+jobs that build a warehouse table store it first. Jobs that maintain a stored warehouse (daily and monthly
 batches, backfill, reruns, exports and streams) live in
 ``sitepulse.warehouse``, ``sitepulse.export`` and ``sitepulse.streaming``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,8 @@ from sitepulse.plans.tableset import TableSet
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
 from sitepulse.sources.logs import scan_log_tables
 from sitepulse.sources.raw import LOG_TABLES, RawInputs
+from sitepulse.storage import scratch_folder
+from sitepulse.warehouse import Warehouse
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -26,8 +31,23 @@ def tables(spark: SparkSession, tables_dir: str) -> TableSet:
     return TableSet(RawInputs(spark, tables_dir))
 
 
+def _stored(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """Store the warehouse table that ``job`` builds, replacing its partitions, and return the stored rows.
+
+    The warehouse is the folder named by ``spark.sitepulse.warehouse``, or a new
+    one under the checkpoint folder. ``job.__wrapped__`` gives the lazy rows.
+    """
+
+    @wraps(job)
+    def store(spark: SparkSession, tables_dir: str) -> DataFrame:
+        root = spark.conf.get("spark.sitepulse.warehouse", None) or scratch_folder(spark, "warehouse")
+        return Warehouse(spark, root).replace_written(job(spark, tables_dir), job.__name__)
+
+    return store
+
+
 def _cleaned_by_kind(t: TableSet) -> dict[str, DataFrame]:
-    return {LOGIN_KIND: t.logins, ACTION_KIND: t.actions, TIMEOUT_KIND: t.errors}
+    return {LOGIN_KIND: t.unlocated_logins, ACTION_KIND: t.actions, TIMEOUT_KIND: t.errors}
 
 
 def _tagged(t: TableSet) -> DataFrame:
@@ -47,6 +67,7 @@ def parse_ip_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _parse_ip_ranges(RawInputs(spark, tables_dir).ip_range_lines)
 
 
+@_stored
 def refresh_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The channel dimension: product lines with name as channel_name and unittype as channel, rows as they are."""
     return tables(spark, tables_dir).channels
@@ -74,16 +95,19 @@ def validate_timeout_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.validation(tables(spark, tables_dir).timeout_parsed)
 
 
+@_stored
 def ingest_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned login table: accepted lines parsed and located by IP range, repeats kept."""
     return tables(spark, tables_dir).logins
 
 
+@_stored
 def ingest_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned editor action table: accepted lines parsed, repeats kept."""
     return tables(spark, tables_dir).actions
 
 
+@_stored
 def ingest_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaned page-timeout table: accepted lines parsed, the timing JSON kept verbatim."""
     return tables(spark, tables_dir).errors
@@ -102,31 +126,37 @@ def parse_user_agents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # derived tables ----------------------------------------------------------------
 
+@_stored
 def build_login_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Login facts: cleaned logins without processing time, with a 0/1/2 load-time mark."""
     return tables(spark, tables_dir).login_facts
 
 
+@_stored
 def build_action_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Action facts: cleaned actions without processing time."""
     return tables(spark, tables_dir).action_facts
 
 
+@_stored
 def build_error_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Error facts: cleaned page timeouts without processing time."""
     return tables(spark, tables_dir).error_facts
 
 
+@_stored
 def build_page_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page deletion with the deleted page's name and a display time."""
     return tables(spark, tables_dir).page_deletions
 
 
+@_stored
 def register_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sites registered on their first login day, with the user, IP, city and channel of that day's earliest login."""
     return tables(spark, tables_dir).registrations
 
 
+@_stored
 def build_site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, each site that logged in, from its latest login, with error flag, last-login time and registration day."""
     return tables(spark, tables_dir).site_list
@@ -169,56 +199,67 @@ def merge_site_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # reports -------------------------------------------------------------------------
 
+@_stored
 def report_new_sites_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: new sites per channel and city, with the channel name."""
     return tables(spark, tables_dir).report_new_sites_by_city
 
 
+@_stored
 def report_site_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: every page timeout with site, page, timing payload, display time and channel name."""
     return tables(spark, tables_dir).report_site_errors
 
 
+@_stored
 def report_page_deletions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: every page deletion with site, page name, time and channel name."""
     return tables(spark, tables_dir).report_page_deletions
 
 
+@_stored
 def report_daily_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: active sites per channel with the channel name."""
     return tables(spark, tables_dir).report_daily_activity
 
 
+@_stored
 def report_daily_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: fault rate and both distinct-site counts per channel, with the channel name."""
     return tables(spark, tables_dir).report_daily_fault_rate
 
 
+@_stored
 def report_daily_site_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: cumulative registrations per channel since the first run day, with the channel name."""
     return tables(spark, tables_dir).report_daily_site_total
 
 
+@_stored
 def report_site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily report: the site list with channel names."""
     return tables(spark, tables_dir).report_site_list
 
 
+@_stored
 def report_monthly_site_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly report: the cumulative site total of each month's last run day per channel and name."""
     return tables(spark, tables_dir).report_monthly_site_total
 
 
+@_stored
 def report_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly report: mean daily active sites per channel and name, truncated to a whole number."""
     return tables(spark, tables_dir).report_monthly_activity
 
 
+@_stored
 def report_monthly_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly report: mean of the daily fault rates per channel and name."""
     return tables(spark, tables_dir).report_monthly_fault_rate
 
 
+@_stored
 def report_resource_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly report: the five resource counts of each accepted document and each count's share."""
     return tables(spark, tables_dir).report_resource_shares
@@ -250,7 +291,7 @@ def unknown_city_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unnamed_channels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Channel codes with no dimension row, several rows or several names, which drop or multiply report rows."""
     t = tables(spark, tables_dir)
-    return analytics.unnamed_channels([t.logins, t.actions, t.errors], t.channels)
+    return analytics.unnamed_channels([t.unlocated_logins, t.actions, t.errors], t.channels)
 
 
 def duplicate_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,7 +453,6 @@ def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataF
 
 def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a fresh warehouse in the session's shared scratch folder and summarize it."""
-    from sitepulse.storage import scratch_folder
     from sitepulse.warehouse import Warehouse, backfill
 
     wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -420,7 +460,6 @@ def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _built_warehouse(spark: SparkSession, tables_dir: str):
-    from sitepulse.storage import scratch_folder
     from sitepulse.warehouse import Warehouse, backfill
 
     wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
@@ -431,7 +470,6 @@ def _built_warehouse(spark: SparkSession, tables_dir: str):
 def export_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse, then deliver every day's seven daily reports."""
     from sitepulse.export import export_daily, target_from_session
-    from sitepulse.storage import scratch_folder
     from sitepulse.warehouse import log_days
 
     wh = _built_warehouse(spark, tables_dir)
@@ -442,7 +480,6 @@ def export_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse, then deliver every month's four monthly reports."""
     from sitepulse.export import export_monthly, target_from_session
-    from sitepulse.storage import scratch_folder
     from sitepulse.warehouse import log_days, snapshot_months
 
     wh = _built_warehouse(spark, tables_dir)

@@ -1,16 +1,9 @@
-"""Connected components of the site-user login graph.
+"""Sites connected through shared login users.
 
-Nodes are exact site domains and exact non-empty user names; every login
-links its user and its site. The alternating large-star / small-star
-rounds of Kiveris et al. ("Connected Components in MapReduce and Beyond",
-SoCC 2014) turn every component into a star around its smallest node in
-O(log^2 n) rounds. Each round is a few aggregations and joins of the edge
-list; no step gathers a component or a neighbourhood into one task, and
-lineage is cut with a reliable checkpoint after every round.
-
-Before the rounds, every user is contracted to the smallest site it logged
-in to: linking each of a user's sites to that one site keeps exactly the
-same site components and leaves a graph over sites only.
+Nodes are exact site domains; every site that a user logged in to is linked
+to the smallest of them, which keeps the same components and leaves a graph over
+sites only. Tables are stored before they are joined, so that adaptive execution
+can split a user or a component that holds a large share of the rows.
 """
 
 from __future__ import annotations
@@ -18,63 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.storage import checkpoint_root
-
-class NotConvergedError(RuntimeError):
-    pass
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the smallest node around u."""
-    e2 = _both_ways(edges)
-    low = e2.groupBy("src").agg(F.min("dst").alias("_m")).withColumn("_m", F.least("_m", "src"))
-    out = e2.where(F.col("dst") > F.col("src")).join(low, "src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
-    return out.where(F.col("src") != F.col("dst")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the smallest of them."""
-    e2 = _both_ways(edges).where(F.col("dst") <= F.col("src"))
-    low = e2.groupBy("src").agg(F.min("dst").alias("_m"))
-    linked = e2.join(low, "src")
-    out = linked.select(F.col("dst").alias("src"), F.col("_m").alias("dst")).unionByName(
-        low.select("src", F.col("_m").alias("dst"))
-    )
-    return out.where(F.col("src") != F.col("dst")).distinct()
-
-
-def star_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(node, root)`` for every node of ``edges(src, dst)``; root is the component minimum."""
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    current = edges.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    size = current.count()
-    for _ in range(max_rounds):
-        step = _small_star(_large_star(current)).checkpoint()
-        step_size = step.count()
-        # Both edge sets are distinct, so equal sizes and no new edge mean no change.
-        changed = step_size != size or not step.join(current, ["src", "dst"], "left_anti").isEmpty()
-        current, size = step, step_size
-        if not changed:
-            e2 = _both_ways(current)
-            low = e2.groupBy("src").agg(F.min("dst").alias("_m"))
-            return low.select(F.col("src").alias("node"), F.least("_m", "src").alias("root"))
-    raise NotConvergedError(f"components did not converge in {max_rounds} rounds")
+from sitepulse.operators.connected import connected_components
+from sitepulse.storage import ScratchTables
 
 
 def site_components(logins: DataFrame) -> DataFrame:
     """``(site_domain, component, component_sites)`` for every site with logins."""
-    sites = logins.select(F.col("site_domain").alias("node")).distinct()
-    pairs = logins.where(F.col("user_name") != "").select("site_domain", "user_name").distinct()
-    anchors = pairs.groupBy("user_name").agg(F.min("site_domain").alias("_anchor"))
-    edges = pairs.join(anchors, "user_name").select(F.col("site_domain").alias("src"), F.col("_anchor").alias("dst"))
-    roots = star_components(edges)
-    labelled = sites.join(roots, "node", "left").select(
-        F.col("node").alias("site_domain"), F.coalesce(F.col("root"), F.col("node")).alias("component")
-    )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_sites"))
-    return labelled.join(sizes, "component").select("site_domain", "component", "component_sites")
+    tables = ScratchTables(logins.sparkSession, "site-components")
+    visits = tables.store(logins.select("site_domain", "user_name").distinct())
+    users = visits.where(F.col("user_name") != "")
+    anchors = tables.store(users.groupBy("user_name").agg(F.min("site_domain").alias("b")))
+    # An empty name is no user: its sites are linked with themselves only.
+    alone = visits.select(F.col("site_domain").alias("a"), F.col("site_domain").alias("b"))
+    edges = users.join(anchors, "user_name").select(F.col("site_domain").alias("a"), "b").union(alone)
+    roots = connected_components(edges).select(F.col("node").alias("site_domain"), F.col("root").alias("component"))
+    sizes = tables.store(roots.groupBy("component").agg(F.count(F.lit(1)).alias("component_sites")))
+    return roots.join(sizes, "component").select("site_domain", "component", "component_sites")

@@ -24,3 +24,15 @@ def keep_computed(frame: DataFrame, condition) -> DataFrame:
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """Parsed lines whose reject reason is NULL."""
     return keep_computed(parsed, lambda row: row["reason"].isNull())
+
+
+def unwrap_accepted(marked: DataFrame, beside: list[str]) -> DataFrame:
+    """Rows whose ``reason`` is NULL, without that column.
+
+    The columns ``beside`` do not pass through the generator, so later filters
+    on them can move below it.
+    """
+    inside = [c for c in marked.columns if c not in beside]
+    wrapped = F.filter(F.array(F.struct(*inside)), lambda row: row["reason"].isNull())
+    unwrapped = marked.select(*beside, F.explode(wrapped).alias("_row"))
+    return unwrapped.select(*beside, *[F.col(f"_row.{c}").alias(c) for c in inside if c != "reason"])

@@ -18,6 +18,7 @@ from sitepulse.functions.fields import (
     date_to_day,
     day_to_date,
     epoch_millis,
+    is_json_object,
     split_fields,
     agent_tokens,
     browser_type,
@@ -182,8 +183,7 @@ _TIMING_SCHEMA = StructType([StructField("navigationStart", LongType()), StructF
 def page_load_duration(error_info: Column) -> Column:
     """loadEventEnd minus navigationStart of the timing JSON, NULL if unusable."""
     doc = F.from_json(error_info, _TIMING_SCHEMA)
-    is_object = F.coalesce(F.ltrim(error_info).startswith("{"), F.lit(False)) & F.get_json_object(error_info, "$").isNotNull()
-    return F.when(is_object, F.try_subtract(doc.getField("loadEventEnd"), doc.getField("navigationStart")))
+    return F.when(is_json_object(error_info), F.try_subtract(doc.getField("loadEventEnd"), doc.getField("navigationStart")))
 
 
 def exact_lower_median(frame: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -540,22 +540,22 @@ def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame,
 
 # estimates ----------------------------------------------------------------------
 
-# Relative standard deviation asked of the distinct-count sketch; the stated
-# bound of 5% is about six standard errors of the resulting register count.
-DISTINCT_RSD = 0.01
+# The distinct-count sketch has 2 ** SKETCH_BITS registers, a standard error of
+# about 0.8%; it is exact for small groups, where one miss would exceed 5%.
+SKETCH_BITS = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
 def approx_active_sites(login_facts: DataFrame) -> DataFrame:
     return login_facts.groupBy("day", "channel").agg(
-        F.approx_count_distinct("site_domain", DISTINCT_RSD).cast("double").alias("approx_sites")
+        F.hll_sketch_estimate(F.hll_sketch_agg("site_domain", F.lit(SKETCH_BITS))).cast("double").alias("approx_sites")
     )
 
 
 def approx_distinct_users_monthly(logins: DataFrame) -> DataFrame:
     return logins.groupBy(month_of_day(F.col("day")).alias("month"), "channel").agg(
-        F.approx_count_distinct("user_name", DISTINCT_RSD).cast("double").alias("approx_users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", F.lit(SKETCH_BITS))).cast("double").alias("approx_users")
     )
 
 

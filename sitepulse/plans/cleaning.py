@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.constants import FIELD_COUNTS, LOGIN_KIND, ACTION_KIND, TIMEOUT_KIND, TIMESTAMP_LENGTH, UNKNOWN_CITY
 from sitepulse.functions import fields as fx
-from sitepulse.operators.filters import accepted_rows, keep_computed
+from sitepulse.operators.filters import keep_computed, unwrap_accepted
 from sitepulse.operators.range_lookup import range_lookup
 
 # Columns of the cleaned tables, in stored order (the partition column last).
@@ -88,12 +88,9 @@ def _common_columns(process_time: Column) -> list[Column]:
     ] + [_f(i).alias(name) for i, name in zip((2, 3, 4, 5, 6, 7), _COMMON_NAMES)]
 
 
-def parse_login_lines(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    """Login lines with their reject reason and parsed fields (city not yet set)."""
-    process_time = processing_time() if process_time is None else process_time
+def _login_reason() -> Column:
     pages, backups, theme, duration = fx.second_piece(_f(9)), fx.second_piece(_f(10)), _f(11), _f(12)
-    long_duration = F.length(duration) > 3
-    reason = (
+    return (
         _common_reason(LOGIN_KIND)
         .when(~fx.ip_is_valid(_f(2)), F.lit("ip is not four integer parts"))
         .when(_f(4) == "null", F.lit("site_id is the text null"))
@@ -102,56 +99,85 @@ def parse_login_lines(lines: DataFrame, process_time: Column | None = None) -> D
         .when(~fx.is_integer(backups, "int"), F.lit("backup count is not an integer"))
         .when(theme.rlike("^=+$"), F.lit("theme field has no value"))
         .when(F.length(duration) < 2, F.lit("load time too short"))
-        .when(long_duration & ~fx.is_integer(fx.without_last_two(duration)), F.lit("load time is not an integer"))
+        .when((F.length(duration) > 3) & ~fx.is_integer(fx.without_last_two(duration)), F.lit("load time is not an integer"))
     )
-    return _split(lines).select(
-        "file_name",
-        "line",
-        "day",
-        reason.alias("reason"),
-        *_common_columns(process_time),
+
+
+def _login_fields() -> list[Column]:
+    duration = _f(12)
+    return [
         _f(8).alias("login_method"),
-        fx.as_integer(pages, "int").alias("page_num"),
-        fx.as_integer(backups, "int").alias("backup_num"),
-        F.coalesce(fx.second_piece(theme), F.lit("")).alias("theme"),
-        F.when(long_duration, fx.as_integer(fx.without_last_two(duration))).otherwise(F.lit(0).cast("bigint")).alias("load_time"),
-    )
+        fx.as_integer(fx.second_piece(_f(9)), "int").alias("page_num"),
+        fx.as_integer(fx.second_piece(_f(10)), "int").alias("backup_num"),
+        F.coalesce(fx.second_piece(_f(11)), F.lit("")).alias("theme"),
+        F.when(F.length(duration) > 3, fx.as_integer(fx.without_last_two(duration))).otherwise(F.lit(0).cast("bigint")).alias("load_time"),
+    ]
 
 
-def parse_action_lines(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    """Editor action lines with their reject reason and parsed fields."""
-    process_time = processing_time() if process_time is None else process_time
+def _action_reason() -> Column:
     duration = _f(10)
-    reason = (
+    return (
         _common_reason(ACTION_KIND)
         .when(F.length(_f(8)) < 3, F.lit("method name shorter than 3 characters"))
         .when(~fx.is_integer(fx.without_last_two(duration)) | (F.length(duration) < 2), F.lit("method time is not an integer"))
     )
-    return _split(lines).select(
-        "file_name",
-        "line",
-        "day",
-        reason.alias("reason"),
-        *_common_columns(process_time),
+
+
+def _action_fields() -> list[Column]:
+    return [
         _f(8).alias("method_name"),
         _f(9).alias("method_params"),
-        fx.as_integer(fx.without_last_two(duration)).alias("method_time"),
-    )
+        fx.as_integer(fx.without_last_two(_f(10))).alias("method_time"),
+    ]
+
+
+def _timeout_reason() -> Column:
+    return _common_reason(TIMEOUT_KIND).when(_f(6) == "null", F.lit("site_domain is the text null"))
+
+
+def _timeout_fields() -> list[Column]:
+    return [_f(8).alias("page_link"), _f(9).alias("error_info")]
+
+
+_RULES = {
+    LOGIN_KIND: (_login_reason, _login_fields),
+    ACTION_KIND: (_action_reason, _action_fields),
+    TIMEOUT_KIND: (_timeout_reason, _timeout_fields),
+}
+
+
+def _parse(lines: DataFrame, kind: str, process_time: Column | None) -> DataFrame:
+    reason, fields = _RULES[kind]
+    process_time = processing_time() if process_time is None else process_time
+    return _split(lines).select("file_name", "line", "day", reason().alias("reason"), *_common_columns(process_time), *fields())
+
+
+def accepted_lines(lines: DataFrame, kind: str, process_time: Column | None = None) -> DataFrame:
+    """Parsed fields and day of the accepted lines of one log.
+
+    Only the split pieces pass through the accept filter. The day stays beside
+    them and the columns are computed afterwards, so filters on the day reach
+    the scan's side of the plan and columns that nobody reads are never computed.
+    """
+    reason, fields = _RULES[kind]
+    process_time = processing_time() if process_time is None else process_time
+    marked = _split(lines).select("day", "_f", "_ts", "_tokens", reason().alias("reason"))
+    return unwrap_accepted(marked, ["day"]).select("day", *_common_columns(process_time), *fields())
+
+
+def parse_login_lines(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
+    """Login lines with their reject reason and parsed fields (city not yet set)."""
+    return _parse(lines, LOGIN_KIND, process_time)
+
+
+def parse_action_lines(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
+    """Editor action lines with their reject reason and parsed fields."""
+    return _parse(lines, ACTION_KIND, process_time)
 
 
 def parse_timeout_lines(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
     """Page-timeout lines with their reject reason and parsed fields."""
-    process_time = processing_time() if process_time is None else process_time
-    reason = _common_reason(TIMEOUT_KIND).when(_f(6) == "null", F.lit("site_domain is the text null"))
-    return _split(lines).select(
-        "file_name",
-        "line",
-        "day",
-        reason.alias("reason"),
-        *_common_columns(process_time),
-        _f(8).alias("page_link"),
-        _f(9).alias("error_info"),
-    )
+    return _parse(lines, TIMEOUT_KIND, process_time)
 
 
 def validation(parsed: DataFrame) -> DataFrame:
@@ -180,17 +206,15 @@ def geolocate(logins: DataFrame, ranges: DataFrame, validate: bool = True) -> Da
 
 def ingest_logins(lines: DataFrame, ranges: DataFrame, process_time: Column | None = None) -> DataFrame:
     """Cleaned logins: accepted lines, parsed and located, in stored column order."""
-    accepted = accepted_rows(parse_login_lines(lines, process_time))
-    located = geolocate(accepted.drop("file_name", "line", "reason"), ranges)
-    return located.select(*LOGIN_COLUMNS)
+    return geolocate(accepted_lines(lines, LOGIN_KIND, process_time), ranges).select(*LOGIN_COLUMNS)
 
 
 def ingest_actions(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    return accepted_rows(parse_action_lines(lines, process_time)).select(*ACTION_COLUMNS)
+    return accepted_lines(lines, ACTION_KIND, process_time).select(*ACTION_COLUMNS)
 
 
 def ingest_timeouts(lines: DataFrame, process_time: Column | None = None) -> DataFrame:
-    return accepted_rows(parse_timeout_lines(lines, process_time)).select(*ERROR_COLUMNS)
+    return accepted_lines(lines, TIMEOUT_KIND, process_time).select(*ERROR_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame, kind: str) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from sitepulse.constants import DISPLAY_MINUTE_FORMAT, RESOURCE_KEYS
 from sitepulse.functions.fields import day_to_date, date_to_day, display_time, month_of_day
-from sitepulse.operators.joins import bounded_broadcast
 from sitepulse.sources.snapshots import COUNT_COLUMNS
 
 NEW_SITES_BY_CITY_COLUMNS = ["channel", "channel_name", "city", "user_dis_count", "day"]
@@ -34,13 +33,10 @@ RESOURCE_SHARE_COLUMNS = [
     "unitcountrate", "contentgroupcountrate", "contentcountrate", "appgroupcountrate", "sitetmplcountrate", "month",
 ]
 
-# Largest channel dimension that is broadcast; beyond it the name join shuffles.
-CHANNEL_BROADCAST_ROWS = 1_000_000
-
 
 def channel_names(channels: DataFrame) -> DataFrame:
-    """The ``(channel, channel_name)`` pairs of the dimension, broadcast if small."""
-    return bounded_broadcast(channels.select("channel", "channel_name"), CHANNEL_BROADCAST_ROWS)
+    """The ``(channel, channel_name)`` pairs of the dimension."""
+    return channels.select("channel", "channel_name")
 
 
 def with_channel_names(frame: DataFrame, names: DataFrame, columns: list[str]) -> DataFrame:

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
-from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning, facts, metrics, registry, reports
 from sitepulse.sources.channels import refresh_channels
 from sitepulse.sources.ip_ranges import load_ip_ranges
@@ -52,18 +51,22 @@ class TableSet:
     def ip_ranges(self) -> DataFrame:
         return load_ip_ranges(self.raw.ip_range_lines)
 
+    @cached_property
+    def unlocated_logins(self) -> DataFrame:
+        """Accepted logins without their city, for jobs that need none."""
+        return cleaning.accepted_lines(self.raw.login_lines, LOGIN_KIND, self.process_time)
+
     @cached_property
     def logins(self) -> DataFrame:
-        accepted = accepted_rows(self.login_parsed).drop("file_name", "line", "reason")
-        return cleaning.geolocate(accepted, self.ip_ranges).select(*cleaning.LOGIN_COLUMNS)
+        return cleaning.geolocate(self.unlocated_logins, self.ip_ranges).select(*cleaning.LOGIN_COLUMNS)
 
     @cached_property
     def actions(self) -> DataFrame:
-        return accepted_rows(self.action_parsed).select(*cleaning.ACTION_COLUMNS)
+        return cleaning.accepted_lines(self.raw.action_lines, ACTION_KIND, self.process_time).select(*cleaning.ACTION_COLUMNS)
 
     @cached_property
     def errors(self) -> DataFrame:
-        return accepted_rows(self.timeout_parsed).select(*cleaning.ERROR_COLUMNS)
+        return cleaning.accepted_lines(self.raw.timeout_lines, TIMEOUT_KIND, self.process_time).select(*cleaning.ERROR_COLUMNS)
 
     def cleaned(self, kind: str) -> DataFrame:
         return {LOGIN_KIND: self.logins, ACTION_KIND: self.actions, TIMEOUT_KIND: self.errors}[kind]

@@ -61,6 +61,9 @@ DAILY_TABLES = [
     "report_new_sites_by_city", "report_site_errors", "report_page_deletions", "report_daily_activity",
     "report_daily_fault_rate", "report_daily_site_total", "report_site_list",
 ]
+# What cleaning turned away, kept beside the tables with the reason.
+REJECTED_LINES_DDL = "kind string, file_name string, line string, reason string, day string"
+REJECTED_SNAPSHOTS_DDL = "fetched_at timestamp, payload string, reject_reason string, month string"
 MONTHLY_TABLES = ["report_monthly_site_total", "report_monthly_activity", "report_monthly_fault_rate", "report_resource_shares"]
 DIMENSION_TABLES = ["refresh_channels"]
 

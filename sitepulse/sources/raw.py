@@ -14,25 +14,14 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
+from sitepulse.functions.fields import file_day
 
 LOG_TABLES = {LOGIN_KIND: "login_lines", ACTION_KIND: "action_lines", TIMEOUT_KIND: "timeout_lines"}
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Landed log tables in production consist of many files and split into
-    many tasks by themselves; a few large unsplittable files would otherwise
-    parse on a few cores. The check is made at planning time on the scan.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
-
-
 class RawInputs:
     """Lazily opened raw tables under ``root``."""
 
@@ -44,8 +33,19 @@ class RawInputs:
         return self.spark.read.parquet(f"{self.root}/{name}.parquet")
 
     def lines(self, kind: str) -> DataFrame:
-        """``(file_name, line)`` rows of one log kind, spread over the cores."""
-        return spread(self.table(LOG_TABLES[kind]).select("file_name", "line"))
+        """``(file_name, line)`` rows of one log kind."""
+        return self.table(LOG_TABLES[kind]).select("file_name", "line")
+
+    @cached_property
+    def file_days(self) -> dict[str, dict[str, str]]:
+        """Per log kind, the day of each of its files; listed once for each set of inputs."""
+        named = {k: self.file_names(k).select("file_name", file_day(F.col("file_name")).alias("day")) for k in LOG_TABLES}
+        return {k: {r["file_name"]: r["day"] for r in rows.where("day is not null").collect()} for k, rows in named.items()}
+
+    def lines_of_days(self, kind: str, days: set[str]) -> DataFrame:
+        """Lines of the files dated ``days``; their names are a filter that the scan can use to skip data."""
+        files = self.file_days[kind]
+        return self.lines(kind).where(F.col("file_name").isin([name for name, day in files.items() if day in days]))
 
     def file_names(self, kind: str) -> DataFrame:
         """Distinct source file names of one log kind (few rows; deduplicated map-side)."""

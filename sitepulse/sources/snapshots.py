@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from sitepulse.constants import RESOURCE_KEYS
-from sitepulse.functions.fields import INTEGER_TEXT
+from sitepulse.functions.fields import INTEGER_TEXT, is_json_object
 
 # Report column stems of the five counts, in document-key order.
 COUNT_COLUMNS = ("unit_count", "content_group_count", "content_count", "app_group_count", "sitetmpl_count")
@@ -27,12 +27,9 @@ _TEXT_SCHEMA = StructType([StructField(k, StringType()) for k in RESOURCE_KEYS])
 def parse_resource_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per document with five counts and a reject reason."""
     doc = F.from_json(F.col("payload"), _TEXT_SCHEMA)
-    is_object = F.coalesce(F.trim(F.col("payload")).startswith("{"), F.lit(False)) & F.get_json_object(
-        F.col("payload"), "$"
-    ).isNotNull()
     texts = {k: F.trim(doc.getField(k)) for k in RESOURCE_KEYS}
     values = {k: F.when(t.rlike(INTEGER_TEXT), t.try_cast("bigint")) for k, t in texts.items()}
-    reason = F.when(~is_object, F.lit("not a JSON object"))
+    reason = F.when(~is_json_object(F.col("payload")), F.lit("not a JSON object"))
     for k in RESOURCE_KEYS:
         reason = reason.when(doc.getField(k).isNull(), F.lit(f"missing {k}"))
     for k in RESOURCE_KEYS:

@@ -25,18 +25,16 @@ from __future__ import annotations
 import time
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitepulse import schemas
-from sitepulse.constants import LOG_KINDS, LOGIN_KIND
-from sitepulse.functions.fields import file_day
-from sitepulse.operators.filters import accepted_rows
+from sitepulse.constants import ACTION_KIND, LOG_KINDS, LOGIN_KIND, TIMEOUT_KIND
 from sitepulse.plans import cleaning, facts, metrics, registry, reports
 from sitepulse.sources.channels import refresh_channels
 from sitepulse.sources.ip_ranges import load_ip_ranges
-from sitepulse.sources.logs import tag_lines
 from sitepulse.sources.raw import RawInputs
 from sitepulse.sources.snapshots import parse_resource_snapshots
 from sitepulse.storage import scratch_folder
@@ -127,6 +125,17 @@ class Warehouse:
             if self._file_names(table, column, value) == before[value]:
                 self.spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(f"{self.path(table)}/{column}={value}")
 
+    def replace_written(self, frame: DataFrame, table: str) -> DataFrame:
+        """Replace the partitions that ``frame`` has rows for (or an unpartitioned table) and return the stored rows."""
+        column = schemas.partition_column(table)
+        if column is None:
+            self.replace_table(frame, table)
+        else:
+            rows = self._conform(frame, schemas.TABLE_DDL[table]).hint("rebalance", column)
+            writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            writer.partitionBy(column).parquet(self.path(table))
+        return self.read(table)
+
     def replace_table(self, frame: DataFrame, table: str) -> None:
         self._conform(frame, schemas.TABLE_DDL[table]).write.mode("overwrite").parquet(self.path(table))
 
@@ -180,11 +189,7 @@ class Warehouse:
 
 def log_days(raw: RawInputs, kinds: Iterable[str] = LOG_KINDS) -> list[str]:
     """Sorted days named by any log file of the given kinds (a small list)."""
-    frame = None
-    for kind in kinds:
-        days = raw.file_names(kind).select(file_day(F.col("file_name")).alias("day"))
-        frame = days if frame is None else frame.unionByName(days)
-    return sorted(r["day"] for r in frame.distinct().collect() if r["day"] is not None)
+    return sorted({day for kind in kinds for day in raw.file_days[kind].values()})
 
 
 def build_days(
@@ -220,6 +225,8 @@ def build_days(
     def store(table: str, make: Callable[[], DataFrame]) -> None:
         if table == "refresh_channels":
             wh.replace_table(make(), table)
+        elif table == "rejected_lines":
+            wh.replace_partitions(make(), table, days, schemas.REJECTED_LINES_DDL, "day")
         else:
             wh.replace_partitions(make(), table, days)
         written.pop(table, None)
@@ -231,21 +238,25 @@ def build_days(
             for future in futures:
                 future.result()
 
+    # A site list is only merged with one that was finished; what an interrupted run left is replaced.
+    finished = wh.completed_days() & set(days)
     wh.mark_started(days)
-    lines = {k: tag_lines(raw.lines(k)).where(F.col("day").isin(days)).select("file_name", "line") for k in LOG_KINDS}
+    lines = {k: raw.lines_of_days(k, set(days)) for k in LOG_KINDS}
     login_days = [d for d in log_days(raw, [LOGIN_KIND]) if d in set(days)]
     seed = raw.site_registry.select(*registry.REGISTRY_COLUMNS)
 
     def logins() -> DataFrame:
-        accepted = accepted_rows(cleaning.parse_login_lines(lines["login"], pt))
-        located = cleaning.geolocate(accepted.drop("file_name", "line", "reason"), load_ip_ranges(raw.ip_range_lines))
-        return located.select(*cleaning.LOGIN_COLUMNS)
+        return cleaning.ingest_logins(lines[LOGIN_KIND], load_ip_ranges(raw.ip_range_lines), pt)
+
+    def rejected() -> DataFrame:
+        parsers = {LOGIN_KIND: cleaning.parse_login_lines, ACTION_KIND: cleaning.parse_action_lines, TIMEOUT_KIND: cleaning.parse_timeout_lines}
+        return reduce(DataFrame.unionByName, [cleaning.rejected_lines(parse(lines[k], pt), k) for k, parse in parsers.items()])
 
     staging_folders: list[str] = []
 
     def site_list() -> DataFrame:
         known = seed.unionByName(wh.read("register_new_sites").where(F.col("day") <= last))
-        existing = wh.read_days("build_site_list", days)
+        existing = wh.read_days("build_site_list", finished)
         fresh = registry.build_site_list(stored("build_login_facts"), stored("build_error_facts"), known, existing)
         staging = scratch_folder(spark, "site-list-staging")
         staging_folders.append(staging)
@@ -267,6 +278,7 @@ def build_days(
             "ingest_actions": lambda: cleaning.ingest_actions(lines["newAction"], pt),
             "ingest_timeouts": lambda: cleaning.ingest_timeouts(lines["overtime"], pt),
             "refresh_channels": lambda: refresh_channels(raw.product_lines),
+            "rejected_lines": rejected,
         }
     )
     # derived layer, from the stored cleaned partitions
@@ -323,7 +335,10 @@ def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str], parallel_
         return reports.report_monthly_site_total(wh.read("report_daily_site_total").where(in_months), run_days)
 
     def shares() -> DataFrame:
-        return reports.report_resource_shares(parse_resource_snapshots(raw.resource_snapshots.where(F.col("month").isin(months))))
+        return reports.report_resource_shares(snapshots())
+
+    def snapshots() -> DataFrame:
+        return parse_resource_snapshots(raw.resource_snapshots.where(F.col("month").isin(months)))
 
     tasks = {
         "report_monthly_site_total": site_total,
@@ -335,6 +350,8 @@ def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str], parallel_
         futures = [pool.submit(lambda t=table, m=make: wh.replace_partitions(m(), t, months)) for table, make in tasks.items()]
         for future in futures:
             future.result()
+    rejected = snapshots().where("reject_reason is not null").select("fetched_at", "payload", "reject_reason", "month")
+    wh.replace_partitions(rejected, "rejected_snapshots", months, schemas.REJECTED_SNAPSHOTS_DDL, "month")
 
 
 def snapshot_months(raw: RawInputs) -> list[str]:

@@ -83,6 +83,32 @@ def test_components_match_union_find(spark):
     assert got == expected
 
 
+def test_components_of_a_hub_and_a_long_chain(spark):
+    from sitepulse.operators.connected import connected_components
+
+    edges = [(0, i) for i in range(1, 400)] + [(1000 + i, 1001 + i) for i in range(40)] + [(2000, 2000), (None, 7)]
+    got = {r["node"]: r["root"] for r in connected_components(spark.createDataFrame(edges, "a int, b int")).collect()}
+    assert got == {i: 0 for i in range(400)} | {1000 + i: 1000 for i in range(41)} | {2000: 2000}
+
+
+def test_json_objects_are_told_from_other_text(spark):
+    from sitepulse.functions.fields import is_json_object
+
+    # Made-up documents, some of them deliberately broken.
+    good = ['{"a": 1}', '\n{"a": 1}', '\t {"a": [1, {}]} \n']
+    bad = ['{"a": 1} x', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1', "[1]", "", None, "7"]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "t string").select("t", is_json_object(F.col("t")).alias("ok"))
+    assert {r["t"]: r["ok"] for r in rows.collect()} == {t: t in good for t in good + bad}
+
+
+def test_small_groups_are_counted_exactly_by_the_sketch(spark):
+    from sitepulse.plans.analytics import approx_active_sites
+
+    rows = [(str(g), "c", f"site-{g}-{i}") for g in range(500) for i in range(2 + g % 19)]
+    got = {r["day"]: r["approx_sites"] for r in approx_active_sites(spark.createDataFrame(rows, "day string, channel string, site_domain string")).collect()}
+    assert all(abs(got[str(g)] - (2 + g % 19)) <= 0.05 * (2 + g % 19) for g in range(500))
+
+
 def test_streaks_match_brute_force(spark):
     rng = random.Random(5)
     start = date(2024, 1, 1)

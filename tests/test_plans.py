@@ -21,7 +21,7 @@ def folder(data_root):
 
 
 def test_range_lookup_is_a_hash_join(spark, folder):
-    text = plan_text(jobs.ingest_logins(spark, folder))
+    text = plan_text(jobs.ingest_logins.__wrapped__(spark, folder))
     assert "BroadcastHashJoin" in text
     assert "NestedLoopJoin" not in text and "CartesianProduct" not in text
 
@@ -35,11 +35,29 @@ JOB_NAMES = [
 
 @pytest.mark.parametrize("name", JOB_NAMES)
 def test_no_python_evaluation_or_cross_join(spark, folder, name):
-    text = plan_text(getattr(jobs, name)(spark, folder))
+    job = getattr(jobs, name)
+    text = plan_text(getattr(job, "__wrapped__", job)(spark, folder))
     for node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "CartesianProduct", "BroadcastNestedLoopJoin"):
         assert node not in text, (name, node)
 
 
+def test_day_filter_and_pruning_pass_the_accept_filter(spark, folder):
+    rates = jobs.compute_fault_rates(spark, folder).where("day = '20240215'")
+    text = rates._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("Generate explode") == 2
+    below = text.split("Generate explode")[1:]
+    # The first scan drives an outer join; the join's other side is not filtered by its day.
+    assert "20240215" in below[0]
+    assert not any("AS method_params" in part or "AS line" in part for part in below)
+
+
+def test_one_day_reads_its_files_only(spark, folder):
+    from sitepulse.sources.raw import RawInputs
+
+    text = plan_text(RawInputs(spark, folder).lines_of_days("login", {"20240215"}))
+    assert "PushedFilters: [In(file_name" in text or "PushedFilters: [IsNotNull(file_name), EqualTo(file_name" in text
+
+
 def test_warehouse_reads_prune_partitions(spark, tmp_path):
     from sitepulse.warehouse import Warehouse
 
