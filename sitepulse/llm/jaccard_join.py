@@ -33,12 +33,12 @@ from sitepulse.storage import ScratchTables
 # Two documents link when 100 * intersection >= PERCENT * union.
 PERCENT = 80
 
-TEXT_BYTES = 2 << 20
+TEXT_BYTES = 1 << 20
 PARITY_WORDS = 8
 # Shingles per block of the largest documents of a band.
 BLOCK_LOAD = 2.6
 KEY_BUCKETS = 4096
-KEYS_AT_ONCE = 3_000_000
+KEYS_AT_ONCE = 1_000_000
 
 # Largest set size of each band. A band reaches half as far again as the one below, so that partners lie in
 # the same band or in neighbouring ones.
