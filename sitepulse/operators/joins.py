@@ -1,20 +1,4 @@
-"""Join helpers that broadcast a side only behind a checked size bound."""
-
-from __future__ import annotations
-
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+"""Bound on what is broadcast to every executor."""
 
 # Largest number of rows a side may have to be broadcast to every executor.
 DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def bounded_broadcast(frame: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS, rows: int | None = None) -> DataFrame:
-    """Hint ``frame`` for broadcast only when its row count is within ``max_rows``.
-
-    The count is measured (one small job) unless the caller already knows it.
-    Beyond the bound the frame is returned unhinted, so the planner falls back
-    to a shuffle join, which adaptive execution can still split when skewed.
-    """
-    n = frame.count() if rows is None else rows
-    return F.broadcast(frame) if n <= max_rows else frame
