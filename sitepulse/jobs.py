@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, LOG_KINDS, TIMEOUT_KIND
 from sitepulse.functions.fields import ip_value
-from sitepulse.plans import analytics, cleaning
+from sitepulse.plans import analytics, cleaning, registry, sequences
 from sitepulse.plans.tableset import TableSet
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
 from sitepulse.sources.logs import scan_log_tables
@@ -414,6 +414,32 @@ def site_growth_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.site_growth_monthly(t.registrations, t.logins)
 
 
+def channel_mix_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month, each channel's share of new, active and faulty sites."""
+    t = tables(spark, tables_dir)
+    # An address determines its city, so the earliest login is the same without cities.
+    uncharted = t.unlocated_logins.withColumn("city", F.lit(None).cast("string"))
+    registrations = registry.register_new_sites(uncharted, t.seed_registry)
+    return analytics.channel_mix_monthly(registrations, t.unlocated_logins, t.errors)
+
+
+def editor_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working sessions per user and site, with the logins, editor actions and page timeouts in each."""
+    t = tables(spark, tables_dir)
+    return sequences.editor_sessions(t.unlocated_logins, t.actions, t.errors)
+
+
+def login_city_jumps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who log in from two cities within an hour, a sign of shared or stolen accounts."""
+    return sequences.login_city_jumps(tables(spark, tables_dir).logins)
+
+
+def actions_before_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per editor method, how often it came right before a page timeout on the same site."""
+    t = tables(spark, tables_dir)
+    return sequences.actions_before_timeouts(t.actions, t.errors)
+
+
 def churn_risk_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 0-1 risk score per recently active site of stopping to log in (recency, trend, engagement, faults)."""
     t = tables(spark, tables_dir)

@@ -630,6 +630,75 @@ LEFT JOIN d ON d.day = k.day AND d.site_domain = k.site_domain
 """
 )
 
+CHANNEL_MIX_MONTHLY_SQL = _with(
+    """
+    SELECT month, channel, new_sites, active_sites, faulty_sites,
+           new_sites / nullif(sum(new_sites) OVER m, 0) AS new_share,
+           active_sites / nullif(sum(active_sites) OVER m, 0) AS active_share,
+           faulty_sites / nullif(sum(faulty_sites) OVER m, 0) AS faulty_share
+    FROM (
+      SELECT month, channel, sum(n) AS new_sites, sum(a) AS active_sites, sum(f) AS faulty_sites
+      FROM (
+        SELECT substr(day, 1, 6) AS month, channel, count(*) AS n, 0 AS a, 0 AS f FROM registrations GROUP BY 1, 2
+        UNION ALL SELECT substr(day, 1, 6), channel, 0, count(DISTINCT site_domain), 0 FROM login_facts GROUP BY 1, 2
+        UNION ALL SELECT substr(day, 1, 6), channel, 0, 0, count(DISTINCT site_domain) FROM error_facts GROUP BY 1, 2
+      ) GROUP BY 1, 2
+    )
+    WINDOW m AS (PARTITION BY month)
+    """
+)
+
+_WHOLE_MILLIS = "CASE WHEN regexp_full_match(timestamp, '[+-]?[0-9]+') THEN CAST(timestamp AS BIGINT) END"
+
+EDITOR_SESSIONS_SQL = _with(
+    f"""
+    SELECT user_name, site_domain, make_timestamp(min(ms) * 1000) AS session_start, make_timestamp(max(ms) * 1000) AS session_end,
+           count(*) FILTER (kind = 'login') AS logins, count(*) FILTER (kind = 'newAction') AS actions,
+           count(*) FILTER (kind = 'overtime') AS timeouts
+    FROM (
+      SELECT *, sum(starts) OVER (PARTITION BY user_name, site_domain ORDER BY ms) AS session
+      FROM (
+        SELECT *, CASE WHEN ms - lag(ms) OVER (PARTITION BY user_name, site_domain ORDER BY ms) <= 1800000 THEN 0 ELSE 1 END AS starts
+        FROM (SELECT kind, user_name, site_domain, {_WHOLE_MILLIS} AS ms FROM common)
+        WHERE ms IS NOT NULL AND user_name <> '' AND site_domain NOT IN ('', 'null')
+      )
+    )
+    GROUP BY user_name, site_domain, session
+    """
+)
+
+LOGIN_CITY_JUMPS_SQL = _with(
+    f"""
+    SELECT user_name, make_timestamp(from_ms * 1000) AS from_time, from_city, make_timestamp(ms * 1000) AS to_time, city AS to_city,
+           ms - from_ms AS gap_ms
+    FROM (
+      SELECT *, lag(ms) OVER u AS from_ms, lag(city) OVER u AS from_city
+      FROM (SELECT DISTINCT user_name, city, {_WHOLE_MILLIS} AS ms FROM logins)
+      WHERE ms IS NOT NULL AND user_name <> '' AND city NOT IN ('', '未知')
+      WINDOW u AS (PARTITION BY user_name ORDER BY ms, city)
+    )
+    WHERE city <> from_city AND ms - from_ms <= 3600000
+    """
+)
+
+ACTIONS_BEFORE_TIMEOUTS_SQL = _with(
+    f"""
+    SELECT coalesce(a.method_name, t.method_name) AS method_name, coalesce(a.n, 0) AS actions, coalesce(t.n, 0) AS timeouts,
+           coalesce(t.sites, 0) AS sites, coalesce(t.n, 0) / a.n AS timeouts_per_action
+    FROM (SELECT method_name, count(*) AS n FROM action_facts GROUP BY 1) a
+    FULL JOIN (
+      SELECT method_name, count(*) AS n, count(DISTINCT site_domain) AS sites
+      FROM (
+        SELECT e.site_domain, CASE WHEN e.ms - c.ms <= 1800000 THEN c.method_name END AS method_name
+        FROM (SELECT site_domain, {_WHOLE_MILLIS} AS ms FROM error_facts) e
+        ASOF LEFT JOIN (
+          SELECT site_domain, {_WHOLE_MILLIS} AS ms, min(method_name) AS method_name FROM action_facts GROUP BY 1, 2
+        ) c ON e.site_domain = c.site_domain AND e.ms >= c.ms
+      ) GROUP BY 1
+    ) t ON a.method_name = t.method_name
+    """
+)
+
 REPORT_RESOURCE_SHARES_SQL = r"""
 WITH docs AS (
   SELECT payload, month,
@@ -783,6 +852,10 @@ ORACLE_SQL = {
     "timeout_load_durations": TIMEOUT_LOAD_DURATIONS_SQL,
     "login_methods_daily": LOGIN_METHODS_DAILY_SQL,
     "site_health_daily": SITE_HEALTH_DAILY_SQL,
+    "channel_mix_monthly": CHANNEL_MIX_MONTHLY_SQL,
+    "editor_sessions": EDITOR_SESSIONS_SQL,
+    "login_city_jumps": LOGIN_CITY_JUMPS_SQL,
+    "actions_before_timeouts": ACTIONS_BEFORE_TIMEOUTS_SQL,
     "report_resource_shares": REPORT_RESOURCE_SHARES_SQL,
     "parse_ip_ranges": PARSE_IP_RANGES_SQL,
     "backfill_warehouse": BACKFILL_WAREHOUSE_SQL,

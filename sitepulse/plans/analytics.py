@@ -485,6 +485,25 @@ def site_growth_monthly(registrations: DataFrame, logins: DataFrame) -> DataFram
     )
 
 
+def channel_mix_monthly(registrations: DataFrame, logins: DataFrame, errors: DataFrame) -> DataFrame:
+    """Per month, each channel's new, active and faulty sites and their shares of all channels."""
+    month = month_of_day(F.col("day")).alias("month")
+    kinds = ["new", "active", "faulty"]
+    frames = [
+        registrations.select(month, "channel", "site_domain", F.lit("new").alias("_kind")),
+        *[
+            f.select(month, "channel", "site_domain", F.lit(k).alias("_kind")).distinct()
+            for k, f in (("active", logins), ("faulty", errors))
+        ],
+    ]
+    counts = union_all(frames).groupBy("month", "channel").agg(
+        *[F.count_if(F.col("_kind") == k).alias(f"{k}_sites") for k in kinds]
+    )
+    whole = Window.partitionBy("month")
+    shares = [(F.col(f"{k}_sites") / F.nullif(F.sum(f"{k}_sites").over(whole), F.lit(0))).alias(f"{k}_share") for k in kinds]
+    return counts.select("*", *shares)
+
+
 def churn_risk_scores(logins: DataFrame, actions: DataFrame, errors: DataFrame, registry: DataFrame, as_of: str | Column) -> DataFrame:
     """Heuristic risk that an active site stops logging in.
 
