@@ -493,6 +493,14 @@ def _built_warehouse(spark: SparkSession, tables_dir: str):
     return wh
 
 
+def query_warehouse_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the warehouse, publish its tables in the catalog and describe what SQL users find there."""
+    from sitepulse.catalog import publish, table_overview
+
+    publish(_built_warehouse(spark, tables_dir))
+    return table_overview(spark)
+
+
 def export_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse, then deliver every day's seven daily reports."""
     from sitepulse.export import export_daily, target_from_session

@@ -1,4 +1,4 @@
-"""Schemas of the 24 warehouse tables, their partition columns and DDL.
+"""Schemas of the 24 warehouse tables and their partition columns.
 
 Tables are stored as Parquet, partitioned by ``day`` (yyyyMMdd) or
 ``month`` (yyyyMM) as strings; the channel dimension is unpartitioned.
@@ -7,7 +7,6 @@ Reading always uses these schemas, so partition values stay strings.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 _COMMON = "timestamp string, browser_type string, browser_version string, ip string"
@@ -108,18 +107,3 @@ def partition_column(table: str) -> str | None:
     if table in MONTHLY_TABLES:
         return "month"
     return None
-
-
-def create_warehouse_tables(spark: SparkSession, root: str, database: str = "sitepulse") -> None:
-    """Register every warehouse table as an external Parquet table at ``root``.
-
-    Idempotent: existing tables are kept. After writing partitions by path,
-    call ``spark.catalog.recoverPartitions`` for catalog reads to see them.
-    """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-    for table, ddl in TABLE_DDL.items():
-        part = partition_column(table)
-        clause = f" PARTITIONED BY ({part})" if part else ""
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {database}.{table} ({ddl}) USING parquet{clause} LOCATION '{root.rstrip('/')}/{table}'"
-        )

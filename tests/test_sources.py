@@ -1,6 +1,5 @@
-"""Reading raw log files by day and registering the warehouse tables."""
+"""Reading raw log files by day."""
 
-from sitepulse import schemas
 from sitepulse.sources.logs import read_log_files, tag_lines
 from tests.builders import IP_X, file_name, login_line
 
@@ -17,10 +16,3 @@ def test_read_log_files_selects_days(spark, tmp_path):
     assert [(r["kind"], r["day"]) for r in one] == [("login", "20240131")] * 2
     assert read_log_files(spark, str(folder), "login", ["20240301"]).count() == 0
     assert read_log_files(spark, str(folder), "login").count() == 4
-
-
-def test_warehouse_tables_register(spark, tmp_path):
-    schemas.create_warehouse_tables(spark, str(tmp_path / "wh"), "sitepulse_test")
-    names = {t.name for t in spark.catalog.listTables("sitepulse_test")}
-    assert names == set(schemas.TABLE_DDL)
-    assert spark.table("sitepulse_test.build_site_list").columns == schemas.columns("build_site_list")
