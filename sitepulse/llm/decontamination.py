@@ -6,8 +6,9 @@ words' hashes. Each item gives the fingerprints of three such windows: at its
 begin, in its middle and at its end, so a changed word leaves one of them whole.
 Fingerprints are looked up in four blocks of 16 bits. Two that differ in at most
 three bits agree in one block, so the lookup finds every window within that
-radius. What it finds is compared with the item, by shingles weighted with their
-number of occurrences.
+radius. Around each, as many words are read as a similar copy can have, and the
+part of them most like the item is compared with it, by shingles weighted with
+their number of occurrences.
 """
 
 from __future__ import annotations
@@ -120,37 +121,72 @@ def _near(prints: np.ndarray, window: Window) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(places), np.concatenate(rows)
 
 
-def _similarity(text: np.ndarray, item: np.ndarray) -> tuple[float, int]:
-    """Weighted Jaccard similarity of an item and the part of ``text`` between the shingles that they share."""
-    size = min(SHINGLE_WORDS, len(item))
-    wanted, found = window_hashes(item, size), window_hashes(text, size)
-    common = np.flatnonzero(np.isin(found, wanted))
-    if len(common) == 0:
-        return 0.0, 0
-    found = found[common[0] : common[-1] + 1]
-    every, place = np.unique(np.concatenate([wanted, found]), return_inverse=True)
-    a, b = np.bincount(place[: len(wanted)], minlength=len(every)), np.bincount(place[len(wanted) :], minlength=len(every))
-    return float(np.minimum(a, b).sum() / np.maximum(a, b).sum()), int(common[0])
+def _longest(shingles: np.ndarray | int) -> np.ndarray | int:
+    """No part with more shingles than this can be similar enough to an item that has ``shingles``."""
+    return shingles * 100 // int(100 * SIMILARITY) + 1
 
 
-def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[tuple[int, int, float, int]]:
-    """(text, item_id, similarity, first word) for every item found in each of the texts in ``data``."""
-    words, bounds = word_hashes(data, offsets)
+def _best_part(text: np.ndarray, item: np.ndarray) -> tuple[float, int]:
+    """Weighted Jaccard similarity of an item and the part of ``text`` most like it, and the part's first word.
+
+    Parts that are not similar enough may count as 0.
+    """
+    size = min(SHINGLE_WORDS, len(item))
+    wanted, found = window_hashes(item, size), window_hashes(text, size)
+    kinds, often = np.unique(wanted, return_counts=True)
+    kind = np.minimum(np.searchsorted(kinds, found), len(kinds) - 1)
+    at = np.flatnonzero(kinds[kind] == found)
+    kind, number = kind[at], np.arange(len(at))
+    # A shared shingle counts unless the part has it as often as the item already, so from the one after ``full`` on.
+    order = np.argsort(kind, kind="stable")
+    back = number - often[kind[order]]
+    repeats = (back >= 0) & (kind[order[back]] == kind[order])
+    full = np.full(len(at), -1)
+    full[order[repeats]] = order[back[repeats]]
+    # The best part begins where the shingle before it would not count.
+    begins = np.ones(len(at), dtype=bool)
+    begins[1:] = np.diff(at) > 1
+    begins[full[full >= 0] + 1] = True
+    ends = np.searchsorted(at, at + _longest(len(wanted)))
+    best, first = 0.0, 0
+    for k in np.flatnonzero(begins & ((ends - number) / len(wanted) >= SIMILARITY)).tolist():
+        common = np.cumsum(full[k : ends[k]] < k)
+        similarity = common / (len(wanted) + at[k : ends[k]] - at[k] + 1 - common)
+        if similarity.max() > best:
+            best, first = float(similarity.max()), int(at[k])
+    return best, first
+
+
+def _stretches(words: np.ndarray, bounds: np.ndarray, items: Items) -> Iterator[tuple[int, int, int, int]]:
+    """(text, item, begin, end) of the words that can belong to a copy of an item around its windows in a text."""
     counts = _bit_counts(words)
-    spots = set()
+    lengths = np.array([len(w) for w in items.words])
     for window in items.windows:
         place, row = _near(_fingerprints(counts, window.size), window)
         text = np.searchsorted(bounds, place, side="right") - 1
         inside = place + window.size <= bounds[text + 1]
-        begin = place - window.places[row]
-        spots.update(zip(text[inside].tolist(), window.items[row][inside].tolist(), begin[inside].tolist(), strict=True))
+        text, item, place = text[inside], window.items[row[inside]], place[inside]
+        if len(place) == 0:
+            continue
+        shingle = np.minimum(lengths[item], SHINGLE_WORDS)
+        reach = _longest(lengths[item] - shingle + 1) + shingle - 1
+        order = np.lexsort((place, item, text))
+        text, item, place, reach = text[order], item[order], place[order], reach[order]
+        low, high = np.maximum(place + window.size - reach, bounds[text]), np.minimum(place + reach, bounds[text + 1])
+        # Stretches that overlap become one.
+        new = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (item[1:] != item[:-1]) | (low[1:] > high[:-1])))
+        last = np.append(new[1:], len(place)) - 1
+        yield from zip(text[new].tolist(), item[new].tolist(), low[new].tolist(), high[last].tolist(), strict=True)
+
+
+def find_items(data: np.ndarray, offsets: np.ndarray, items: Items) -> list[tuple[int, int, float, int]]:
+    """(text, item_id, similarity, first word) for every item found in each of the texts in ``data``."""
+    words, bounds = word_hashes(data, offsets)
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for text, item, begin in spots:
-        start, end = bounds[text], bounds[text + 1]
-        low = max(begin, start)
-        similarity, first = _similarity(words[low : min(begin + len(items.words[item]), end)], items.words[item])
+    for text, item, begin, end in _stretches(words, bounds, items):
+        similarity, first = _best_part(words[begin:end], items.words[item])
         if similarity >= SIMILARITY:
-            best[text, item] = max(best.get((text, item), (0.0, 0)), (similarity, int(start - low - first)))
+            best[text, item] = max(best.get((text, item), (0.0, 0)), (similarity, int(bounds[text] - begin - first)))
     return [(text, items.ids[item], similarity, -first) for (text, item), (similarity, first) in sorted(best.items())]
 
 

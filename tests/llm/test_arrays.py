@@ -98,6 +98,16 @@ def test_items_are_found_whole_and_slightly_changed():
     assert next(first for text, _, _, first in found if text == 1) == 200
 
 
+@pytest.mark.parametrize(("length", "inserted", "similarity"), [(59, 3, 51 / 62), (200, 20, 192 / 220)])
+def test_copies_with_inserted_words_are_measured_whole(length, inserted, similarity):
+    item = [f"w{i}" for i in range(length)]
+    copy = item[: length // 2] + [f"new{i}" for i in range(inserted)] + item[length // 2 :]
+    # The text around the copy repeats some of the item's words.
+    text = " ".join([*item[:7], *(f"a{i}" for i in range(9)), *copy, *(f"b{i}" for i in range(9)), *item[-7:]])
+    found = find_items(*text_buffer(pa.array([text])), index_items([(1, " ".join(item))]))
+    assert found == [(0, 1, pytest.approx(similarity), 16)]
+
+
 def test_network_learns_and_scores_odd_texts():
     rng = random.Random(5)
     words = "the of and region stone river light".split()
