@@ -2,8 +2,8 @@
 
 Windows that are sized by the benchmark's items slide over every word of every
 document. A window's SimHash has, for each of 64 bits, the majority among its
-words' hashes. Each item gives the fingerprints of three such windows: at its
-begin, in its middle and at its end, so a changed word leaves one of them whole.
+words' hashes. Each item gives the fingerprints of disjoint windows, one more
+than a similar copy can have changed, so at least one of them is whole in it.
 Fingerprints are looked up in four blocks of 16 bits. Two that differ in at most
 three bits agree in one block, so the lookup finds every window within that
 radius. Around each, as many words are read as a similar copy can have, and the
@@ -26,10 +26,8 @@ from sitepulse.llm.shingles import SHINGLE_WORDS, window_hashes, word_hashes
 
 SIMILARITY = 0.8
 RADIUS = 3
-# Window sizes in words; an item uses the largest one that covers at most this share of it.
-WINDOWS = np.array([1, 2, 3, 4, 5, 6, 8, 11, 15, 20, 27, 36, 48, 64, 86, 115, 154, 205])
-WINDOW_SHARE = 0.45
-SHORTEST_WINDOW = 6
+# Window sizes in words; an item uses the largest one of which it has room for enough.
+WINDOWS = np.array([1, 2, 3, 4, 5, 6, 8, 11, 15, 20, 27])
 
 TEXT_BYTES = 2 << 20
 # Items sent to the tasks at once; a larger benchmark is searched for in several passes.
@@ -44,12 +42,11 @@ _SPREAD = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(
 
 
 class Window(NamedTuple):
-    """Fingerprints of one window size, with the item and the place in it that each comes from."""
+    """Fingerprints of one window size, with the item that each comes from."""
 
     size: int
     prints: np.ndarray
     items: np.ndarray
-    places: np.ndarray
 
 
 class Items(NamedTuple):
@@ -81,6 +78,25 @@ def _fingerprints(counts: np.ndarray, size: int) -> np.ndarray:
     return out
 
 
+def _window_places(length: int) -> tuple[int, list[int]]:
+    """Size and places of the windows of an item with ``length`` words.
+
+    A similar copy may lack a fifth of the item's shingles, less 0.8 for each
+    shingle that it adds. Changing, adding, removing or moving words within a
+    window costs 4 shingles and adds 4, which makes 7.2. With 4 words between
+    windows no change costs less by touching two. Words cut off at an end cost a
+    shingle each and add none, so the first and last 7 words have no window.
+    """
+    shingles = length - min(SHINGLE_WORDS, length) + 1
+    windows = shingles // 36 + 1
+    margin = min(shingles // 5, 7)
+    room = length - 2 * margin
+    size = int(WINDOWS[WINDOWS <= (room - 4 * (windows - 1)) // windows][-1])
+    if windows == 1:
+        return size, [(length - size) // 2]
+    return size, [margin + i * (room - size) // (windows - 1) for i in range(windows)]
+
+
 def index_items(items: list[tuple[int, str]]) -> Items:
     """Fingerprints of benchmark items (item_id, text); those without words are left out."""
     data, offsets = text_buffer(pa.array([text for _, text in items], pa.string()))
@@ -88,13 +104,11 @@ def index_items(items: list[tuple[int, str]]) -> Items:
     kept = [(i, words[a:b]) for (i, _), a, b in zip(items, bounds[:-1], bounds[1:], strict=True) if b > a]
     found: dict[int, list[tuple[int, int, int]]] = {}
     for k, (_, own) in enumerate(kept):
-        share = max(int(len(own) * WINDOW_SHARE), min(len(own), SHORTEST_WINDOW))
-        size = int(WINDOWS[WINDOWS <= share][-1])
+        size, places = _window_places(len(own))
         prints = _fingerprints(_bit_counts(own), size)
-        for place in {0, (len(own) - size) // 2, len(own) - size}:
-            found.setdefault(size, []).append((int(prints[place]), k, place))
+        found.setdefault(size, []).extend((int(prints[place]), k) for place in places)
     windows = [
-        Window(size, np.array([r[0] for r in rows], dtype=np.uint64), np.array([r[1] for r in rows]), np.array([r[2] for r in rows]))
+        Window(size, np.array([r[0] for r in rows], dtype=np.uint64), np.array([r[1] for r in rows]))
         for size, rows in sorted(found.items())
     ]
     return Items([i for i, _ in kept], [w for _, w in kept], windows)

@@ -108,6 +108,30 @@ def test_copies_with_inserted_words_are_measured_whole(length, inserted, similar
     assert found == [(0, 1, pytest.approx(similarity), 16)]
 
 
+@pytest.mark.parametrize("length", [6, 12, 39, 40, 59, 110, 250, 600])
+def test_copies_with_as_many_changes_as_allowed_are_found(length):
+    rng = random.Random(length)
+    item = [f"w{i}" for i in range(length)]
+    wanted = {tuple(item[i : i + 5]) for i in range(length - 4)}
+    copies = []
+    while len(copies) < 150:
+        copy, similar = list(item), None
+        # Changed, removed, added and moved words, until one more would be too many.
+        while True:
+            at, kind = rng.randrange(len(copy)), rng.randrange(5)
+            end = at + (kind != 2)
+            copy[at:end] = [] if kind == 1 else [f"new{rng.random()}"]
+            if kind == 4:
+                copy = copy[at:] + copy[:at]
+            shingles = {tuple(copy[i : i + 5]) for i in range(len(copy) - 4)}
+            if len(wanted & shingles) < 0.8 * len(wanted | shingles):
+                break
+            similar = " ".join(copy)
+        copies.append(similar or " ".join(item))
+    found = find_items(*text_buffer(pa.array(copies)), index_items([(1, " ".join(item))]))
+    assert [text for text, *_ in found] == list(range(150))
+
+
 def test_network_learns_and_scores_odd_texts():
     rng = random.Random(5)
     words = "the of and region stone river light".split()
