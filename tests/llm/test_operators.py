@@ -120,6 +120,16 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, none):
     assert shard_documents(none.select("doc_id", F.col("text").alias("digest")), 8).count() == 0
 
 
+def test_large_groups_of_copies_stay_in_as_few_shards_as_possible(spark):
+    sizes = {"most": 600, "nearly": 990, "whole": 1000, "several": 2500} | {f"few{i}": 5 for i in range(100)}
+    digests = [d for d, n in sizes.items() for _ in range(n)]
+    digests += [f"own{i}" for i in range(8000 - len(digests))]
+    placed = shard_documents(spark.createDataFrame(list(enumerate(digests)), "doc_id bigint, digest string"), 8)
+    assert [r["count"] for r in placed.groupBy("shard").count().collect()] == [1000] * 8
+    spread = {r["digest"]: r["n"] for r in placed.groupBy("digest").agg(F.countDistinct("shard").alias("n")).collect()}
+    assert {d: n for d, n in spread.items() if n > 1} == {"several": 3}
+
+
 def test_fingerprints_fall_with_edits_and_order(spark):
     rng = random.Random(4)
     words = [rng.choice(["alpha", "beta", "gamma", "delta", "rho", "pi"]) + str(rng.randint(0, 99)) for _ in range(400)]
