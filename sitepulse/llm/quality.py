@@ -70,8 +70,9 @@ def _repetition(data: np.ndarray) -> float:
     codes = ((wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24) * np.uint32(2654435761)) >> 22
     size = min(HALF, len(codes))
     rows = len(codes) // size
-    seen = np.zeros((rows, 1024), dtype=bool)
+    seen = np.zeros((rows + 1, 1024), dtype=bool)
     seen[np.repeat(np.arange(rows), size), codes[: rows * size]] = True
+    seen[rows, codes[-size:]] = True  # the last half chunk ends with the text
     return 10 * (1 - float(seen.sum(1).min()) / size)
 
 

@@ -13,7 +13,7 @@ from sitepulse.llm.bit_packing import bits_needed, pack, unpack
 from sitepulse.llm.chat_format import escape, unescape
 from sitepulse.llm.decontamination import find_items, index_items
 from sitepulse.llm.encoding import encoder, read_tokenizer
-from sitepulse.llm.quality import fit_network, probability
+from sitepulse.llm.quality import _repetition, fit_network, probability
 from sitepulse.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -132,6 +132,12 @@ def test_copies_with_as_many_changes_as_allowed_are_found(length):
     assert [text for text, *_ in found] == list(range(150))
 
 
+def test_repetition_is_seen_up_to_the_end():
+    varied = np.random.default_rng(3).integers(0, 256, 140, dtype=np.uint8)
+    repeated = np.tile(np.frombuffer(b"buy now ", dtype=np.uint8), 14)
+    assert _repetition(np.concatenate([varied, repeated])) > 5 > _repetition(np.concatenate([varied, varied[:112]]))
+
+
 def test_network_learns_and_scores_odd_texts():
     rng = random.Random(5)
     words = "the of and region stone river light".split()
