@@ -17,6 +17,7 @@ from sitepulse.storage import ScratchTables
 SKETCH_BITS = 12
 # Estimates within this share of the threshold, or within one site of it, are counted exactly.
 MARGIN = 0.1
+WHITE_SPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace())
 
 
 def _widespread(lines: DataFrame, min_sites: int, tables: ScratchTables) -> DataFrame:
@@ -46,7 +47,8 @@ def remove_widespread_lines(documents: DataFrame, min_sites: int) -> DataFrame:
     split = documents.select(
         row.alias("row"), "doc_id", F.coalesce(F.xxhash64("source"), F.lit(0)).alias("site"), F.posexplode(F.split("text", "\n")).alias("place", "content")
     )
-    lines = split.where(F.trim("content") != "").select("row", "doc_id", "site", "place", F.xxhash64(F.trim("content")).alias("line"))
+    split = split.withColumn("content", F.btrim("content", F.lit(WHITE_SPACE)))
+    lines = split.where("content <> ''").select("row", "doc_id", "site", "place", F.xxhash64("content").alias("line"))
     lines = tables.store(lines)
     widespread = tables.store(_widespread(lines.select("line", "site"), min_sites, tables))
     repeats = tables.store(lines.join(widespread, "line").select("row", "doc_id", "place", "line"))

@@ -174,6 +174,13 @@ def test_widespread_lines_stay_once(spark, none):
     assert remove_widespread_lines(none, 3).count() == 0
 
 
+def test_lines_are_compared_without_any_white_space_around_them(spark):
+    ends = ["", "\r", "\t", " \r", "\u00a0", "\u3000"]
+    rows = [(i, f"own {i}{end}\n{end}\n{end}footer{end}", f"s{i}", None) for i, end in enumerate(ends)]
+    kept = {r["doc_id"]: (r["text"], r["n_removed"]) for r in remove_widespread_lines(spark.createDataFrame(rows, DOCUMENTS), 5).collect()}
+    assert kept == {0: (rows[0][1], 0)} | {i: (f"own {i}{end}\n{end}", 1) for i, end in enumerate(ends) if i}
+
+
 def test_quality_scores_every_row(spark, documents, none, rows):
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)] + [(31, None)], "doc_id bigint, quality int")
     net = fit_quality(documents, labels)
