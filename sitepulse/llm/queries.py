@@ -11,11 +11,14 @@ from sitepulse.llm import token_file
 from sitepulse.llm.decontamination import find_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
 from sitepulse.llm.jaccard_join import similar_groups
+from sitepulse.llm.license_scan import NOTICES, PHRASES, find_licenses, text_hash
 from sitepulse.llm.line_dedup import remove_widespread_lines
 from sitepulse.llm.mixing import mix_sources
 from sitepulse.llm.quality import fit_quality, score_quality
+from sitepulse.llm.ranked_search import rank_documents
 from sitepulse.llm.sharding import shard_documents
 from sitepulse.llm.tables import numbered, read_table, stored
+from sitepulse.llm.terms import TERM
 from sitepulse.llm.token_counts import count_tokens
 from sitepulse.storage import scratch_folder
 
@@ -96,3 +99,42 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the lines that repeat across ``MIN_SITES`` sources or more."""
     return remove_widespread_lines(read_table(spark, tables_dir, "documents").select("doc_id", "source", "text"), MIN_SITES)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the licenses that it names or quotes.
+
+    ``base_labels`` come from the phrases of ``PHRASES`` alone, whose places are counted
+    in ``n_base``; ``labels`` also from the notices. ``score`` is how much of the best
+    match agrees, 0 without any.
+    """
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    spans = find_licenses(documents, PHRASES + NOTICES)
+    place = F.when(F.col("template") < len(PHRASES), F.col("first_word"))
+    named = F.when(F.col("template") < len(PHRASES), F.col("label"))
+    found = spans.groupBy("doc_id", F.col("text_hash").alias("_hash")).agg(
+        F.count(place).alias("n_base"),
+        F.min(place).alias("first_word"),
+        F.max(place).alias("last_word"),
+        F.array_join(F.array_sort(F.collect_set(named)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.collect_set("label")), ",").alias("labels"),
+        F.max("covered").alias("score"),
+    )
+    n_words = F.coalesce(F.regexp_count("text", F.lit(TERM)), F.lit(0)).cast("bigint")
+    every = documents.select("doc_id", text_hash().alias("text_hash"), n_words.alias("n_words"))
+    found = stored(found.withColumnRenamed("doc_id", "_id"), "license-labels")
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return every.join(found, same, "left").select(
+        "doc_id",
+        "n_words",
+        F.coalesce("n_base", F.lit(0)).alias("n_base"),
+        "first_word",
+        "last_word",
+        *[F.coalesce(name, F.lit("")).alias(name) for name in ("base_labels", "labels")],
+        F.coalesce("score", F.lit(0.0)).alias("score"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
