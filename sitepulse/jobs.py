@@ -22,8 +22,8 @@ from sitepulse.plans.tableset import TableSet
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
 from sitepulse.sources.logs import scan_log_tables
 from sitepulse.sources.raw import LOG_TABLES, RawInputs
-from sitepulse.storage import scratch_folder
-from sitepulse.warehouse import Warehouse
+from sitepulse.storage import ScratchTables, scratch_folder
+from sitepulse.warehouse import Warehouse, snapshot_months
 
 
 def tables(spark: SparkSession, tables_dir: str) -> TableSet:
@@ -40,12 +40,15 @@ def _stored(job: Callable[[SparkSession, str], DataFrame]) -> Callable[[SparkSes
 
     @wraps(job)
     def store(spark: SparkSession, tables_dir: str) -> DataFrame:
-        root = spark.conf.get("spark.sitepulse.warehouse", None) or scratch_folder(spark, "warehouse")
-        return Warehouse(spark, root).replace_written(job(spark, tables_dir), job.__name__)
+        return _warehouse(spark).replace_written(job(spark, tables_dir), job.__name__)
 
     return store
 
 
+def _warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, spark.conf.get("spark.sitepulse.warehouse", None) or scratch_folder(spark, "warehouse"))
+
+
 def _cleaned_by_kind(t: TableSet) -> dict[str, DataFrame]:
     return {LOGIN_KIND: t.unlocated_logins, ACTION_KIND: t.actions, TIMEOUT_KIND: t.errors}
 
@@ -156,10 +159,19 @@ def register_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables(spark, tables_dir).registrations
 
 
-@_stored
 def build_site_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per day, each site that logged in, from its latest login, with error flag, last-login time and registration day."""
-    return tables(spark, tables_dir).site_list
+    """Per day, each site that logged in, from its latest login, with error flag, last-login time and registration day.
+
+    Merged with the stored partitions of the same days: non-null new values win,
+    and sites that only the stored list has stay.
+    """
+    wh, t = _warehouse(spark), tables(spark, tables_dir)
+    existing = wh.read("build_site_list").join(t.run_days, "day", "left_semi")
+    staged = ScratchTables(spark, "site-list-staging")
+    merged = staged.store(registry.merge_site_list(existing, t.site_list))
+    result = wh.replace_written(merged, "build_site_list")
+    staged.drop(merged)
+    return result
 
 
 def count_new_sites(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -259,10 +271,14 @@ def report_monthly_fault_rate(spark: SparkSession, tables_dir: str) -> DataFrame
     return tables(spark, tables_dir).report_monthly_fault_rate
 
 
-@_stored
 def report_resource_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly report: the five resource counts of each accepted document and each count's share."""
-    return tables(spark, tables_dir).report_resource_shares
+    """Monthly report: the five resource counts of each accepted document and each count's share.
+
+    Rejected documents are stored in ``rejected_snapshots`` with the reason.
+    """
+    wh, t = _warehouse(spark), tables(spark, tables_dir)
+    wh.replace_rejected_snapshots(t.parsed_snapshots, snapshot_months(t.raw))
+    return wh.replace_written(t.report_resource_shares, "report_resource_shares")
 
 
 # data quality ------------------------------------------------------------------------
@@ -479,14 +495,14 @@ def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataF
 
 def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build a fresh warehouse in the session's shared scratch folder and summarize it."""
-    from sitepulse.warehouse import Warehouse, backfill
+    from sitepulse.warehouse import backfill
 
     wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
     return backfill(wh, RawInputs(spark, tables_dir))
 
 
 def _built_warehouse(spark: SparkSession, tables_dir: str):
-    from sitepulse.warehouse import Warehouse, backfill
+    from sitepulse.warehouse import backfill
 
     wh = Warehouse(spark, scratch_folder(spark, "warehouse"))
     backfill(wh, RawInputs(spark, tables_dir))
@@ -514,7 +530,7 @@ def export_daily_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_monthly_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the warehouse, then deliver every month's four monthly reports."""
     from sitepulse.export import export_monthly, target_from_session
-    from sitepulse.warehouse import log_days, snapshot_months
+    from sitepulse.warehouse import log_days
 
     wh = _built_warehouse(spark, tables_dir)
     raw = RawInputs(spark, tables_dir)

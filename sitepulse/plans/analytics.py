@@ -566,16 +566,18 @@ SKETCH_BITS = 14
 QUANTILE_ACCURACY = 10000
 
 
+def _approx_distinct(name: str) -> Column:
+    """Estimated number of distinct texts; sketches skip empty texts, so their hashes are sketched."""
+    hashed = F.when(F.col(name).isNotNull(), F.xxhash64(name))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(SKETCH_BITS))).cast("double")
+
+
 def approx_active_sites(login_facts: DataFrame) -> DataFrame:
-    return login_facts.groupBy("day", "channel").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("site_domain", F.lit(SKETCH_BITS))).cast("double").alias("approx_sites")
-    )
+    return login_facts.groupBy("day", "channel").agg(_approx_distinct("site_domain").alias("approx_sites"))
 
 
 def approx_distinct_users_monthly(logins: DataFrame) -> DataFrame:
-    return logins.groupBy(month_of_day(F.col("day")).alias("month"), "channel").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("user_name", F.lit(SKETCH_BITS))).cast("double").alias("approx_users")
-    )
+    return logins.groupBy(month_of_day(F.col("day")).alias("month"), "channel").agg(_approx_distinct("user_name").alias("approx_users"))
 
 
 def approx_load_time_quantiles(login_facts: DataFrame) -> DataFrame:

@@ -86,15 +86,27 @@ def build_site_list(
     flagged = latest.join(errors, ["day", "site_domain"], "left").withColumn(
         "load_error_mark", F.coalesce(F.col("_error"), F.lit(0))
     )
-    starts = registry.select(F.col("site_domain").alias("_r_domain"), F.col("day").alias("start_date"))
-    cond = (F.col("site_domain") == F.col("_r_domain")) & (F.col("start_date") <= F.col("day"))
     fresh = (
-        flagged.join(starts, cond, "left")
+        _with_start_dates(flagged, registry)
         .withColumn("last_login", display_time(F.col("timestamp"), DISPLAY_MINUTE_FORMAT))
         .select(*SITE_LIST_COLUMNS)
     )
-    if existing is None:
-        return fresh
+    return fresh if existing is None else merge_site_list(existing, fresh)
+
+
+def merge_site_list(existing: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The stored site list with the rows of ``fresh``, per column a non-null new value winning."""
     keys = ["day", "site_domain", "start_date"]
     others = [c for c in SITE_LIST_COLUMNS if c not in keys]
     return merge_snapshot(existing, fresh, keys, others).select(*SITE_LIST_COLUMNS)
+
+
+def redate_site_list(site_list: DataFrame, registry: DataFrame) -> DataFrame:
+    """``site_list`` with the start dates that ``registry`` gives now; a site has one row per registration."""
+    once = site_list.drop("start_date").dropDuplicates(["day", "site_domain"])
+    return _with_start_dates(once, registry).select(*SITE_LIST_COLUMNS)
+
+
+def _with_start_dates(sites: DataFrame, registry: DataFrame) -> DataFrame:
+    starts = registry.select(F.col("site_domain").alias("_r_domain"), F.col("day").alias("start_date"))
+    return sites.join(starts, (F.col("site_domain") == F.col("_r_domain")) & (F.col("start_date") <= F.col("day")), "left")

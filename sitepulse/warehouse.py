@@ -136,6 +136,11 @@ class Warehouse:
             writer.partitionBy(column).parquet(self.path(table))
         return self.read(table)
 
+    def replace_rejected_snapshots(self, parsed: DataFrame, months: Iterable[str]) -> None:
+        """Keep the resource documents of ``months`` that cannot be used, with the reason."""
+        rejected = parsed.where("reject_reason is not null").select("fetched_at", "payload", "reject_reason", "month")
+        self.replace_partitions(rejected, "rejected_snapshots", months, schemas.REJECTED_SNAPSHOTS_DDL, "month")
+
     def replace_table(self, frame: DataFrame, table: str) -> None:
         self._conform(frame, schemas.TABLE_DDL[table]).write.mode("overwrite").parquet(self.path(table))
 
@@ -320,6 +325,21 @@ def build_days(
     wh.mark_completed(days, login_days)
 
 
+def monthly_channel_reports(wh: Warehouse, months: Iterable[str]) -> dict[str, Callable[[], DataFrame]]:
+    """How to make each monthly channel report of ``months`` from the stored daily reports."""
+    in_months = F.substring(F.col("day"), 1, 6).isin(sorted(set(months)))
+
+    def site_total() -> DataFrame:
+        run_days = wh.completed().where(F.col("has_logins") & in_months).select("day").distinct()
+        return reports.report_monthly_site_total(wh.read("report_daily_site_total").where(in_months), run_days)
+
+    return {
+        "report_monthly_site_total": site_total,
+        "report_monthly_activity": lambda: reports.report_monthly_activity(wh.read("report_daily_activity").where(in_months)),
+        "report_monthly_fault_rate": lambda: reports.report_monthly_fault_rate(wh.read("report_daily_fault_rate").where(in_months)),
+    }
+
+
 def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str], parallel_writes: int = 4) -> None:
     """Write the monthly channel reports and resource shares for ``months``.
 
@@ -328,30 +348,16 @@ def build_months(wh: Warehouse, raw: RawInputs, months: Iterable[str], parallel_
     not read each other and are written as concurrent jobs.
     """
     months = sorted(set(months))
-    in_months = F.substring(F.col("day"), 1, 6).isin(months)
-
-    def site_total() -> DataFrame:
-        run_days = wh.completed().where(F.col("has_logins") & in_months).select("day").distinct()
-        return reports.report_monthly_site_total(wh.read("report_daily_site_total").where(in_months), run_days)
-
-    def shares() -> DataFrame:
-        return reports.report_resource_shares(snapshots())
 
     def snapshots() -> DataFrame:
         return parse_resource_snapshots(raw.resource_snapshots.where(F.col("month").isin(months)))
 
-    tasks = {
-        "report_monthly_site_total": site_total,
-        "report_monthly_activity": lambda: reports.report_monthly_activity(wh.read("report_daily_activity").where(in_months)),
-        "report_monthly_fault_rate": lambda: reports.report_monthly_fault_rate(wh.read("report_daily_fault_rate").where(in_months)),
-        "report_resource_shares": shares,
-    }
+    tasks = monthly_channel_reports(wh, months) | {"report_resource_shares": lambda: reports.report_resource_shares(snapshots())}
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
         futures = [pool.submit(lambda t=table, m=make: wh.replace_partitions(m(), t, months)) for table, make in tasks.items()]
         for future in futures:
             future.result()
-    rejected = snapshots().where("reject_reason is not null").select("fetched_at", "payload", "reject_reason", "month")
-    wh.replace_partitions(rejected, "rejected_snapshots", months, schemas.REJECTED_SNAPSHOTS_DDL, "month")
+    wh.replace_rejected_snapshots(snapshots(), months)
 
 
 def snapshot_months(raw: RawInputs) -> list[str]:

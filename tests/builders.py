@@ -6,6 +6,7 @@ names, domains and channel names are invented, not taken from real logs.
 
 from __future__ import annotations
 
+import random
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -62,3 +63,23 @@ def write_tables(spark, folder: Path, logins, actions, timeouts, products=None,
         snapshots or [], "month string, fetched_at timestamp, payload string"
     ).write.parquet(str(folder / "resource_snapshots.parquet"))
     return str(folder)
+
+
+def random_tables(spark, folder: Path, days: list[str], seed: int) -> str:
+    """Raw tables of few sites and users over ``days``, so that days depend on each other."""
+    rng = random.Random(seed)
+    sites, channels = [f"s{i}" for i in range(12)], ["c1", "c2"]
+    logs = {"login": [], "newAction": [], "overtime": []}
+    for day in days:
+        for _ in range(8):
+            site, channel, at = rng.choice(sites), rng.choice(channels), f"{rng.randrange(24):02}:{rng.randrange(60):02}"
+            user = rng.choice(["u1", "u2", "u3 ", ""])
+            line = login_line(day, at, site, rng.choice([IP_X, IP_Y, IP_NONE]), channel, f"{rng.randrange(20000)}ms", user)
+            logs["login"].append((file_name("login", day), line))
+            logs["newAction"].append((file_name("newAction", day), action_line(day, at, rng.choice(sites), channel)))
+            method = action_line(day, at, site, channel, "/page/deletePage", "id=1,pageName=home")
+            logs["newAction"].append((file_name("newAction", day, "h2"), method))
+            logs["overtime"].append((file_name("overtime", day), timeout_line(day, at, rng.choice(sites), channel)))
+        logs["login"].append((file_name("login", day), f"broken {user}|agent|{IP_X}|u1"))
+    registry = [("u0", IP_X, "X", "c1", "s0", "20231230")]
+    return write_tables(spark, folder, *logs.values(), registry=registry)
