@@ -49,8 +49,10 @@ def read_log_files(spark: SparkSession, directory: str, kind: str, days: Iterabl
         if not wanted:
             return spark.createDataFrame([], "file_name string, line string")
         name_filter = f"*.{kind}.{{{','.join(wanted)}}}.log"
+    # A file that cannot be read must not pass for an empty one, whatever the session says.
+    strict = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
     return (
-        spark.read.option("pathGlobFilter", name_filter)
+        spark.read.options(pathGlobFilter=name_filter, **strict)
         .text(directory)
         .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("line"))
     )
