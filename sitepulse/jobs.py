@@ -15,10 +15,12 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitepulse import site_events, usage
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, LOG_KINDS, TIMEOUT_KIND
 from sitepulse.functions.fields import ip_value
-from sitepulse.plans import analytics, cleaning, registry, sequences
+from sitepulse.plans import analytics, cleaning, registry, sequences, shifts
 from sitepulse.plans.tableset import TableSet
+from sitepulse.site_history import add_to_history
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
 from sitepulse.sources.logs import scan_log_tables
 from sitepulse.sources.raw import LOG_TABLES, RawInputs
@@ -491,6 +493,38 @@ def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataF
     return analytics.approx_distinct_users_monthly(tables(spark, tables_dir).logins)
 
 
+# stored summaries and histories --------------------------------------------------
+
+def channel_usage_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active sites, logins and load-time quantiles per channel for trailing weeks and 30 days, from stored summaries."""
+    wh = _warehouse(spark)
+    facts = tables(spark, tables_dir).login_facts
+    usage.store_usage(wh, facts)
+    return usage.usage_of_ranges(wh, usage.trailing_ranges(facts))
+
+
+def site_attribute_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each site's periods of equal channel, draft name, pages, backups and theme."""
+    return add_to_history(_warehouse(spark), tables(spark, tables_dir).site_list)
+
+
+def site_timeline(spark: SparkSession, tables_dir: str, site_domain: str = "hub-market.example") -> DataFrame:
+    """Every login, editor action and page timeout of one site, from a table that is sorted by site."""
+    wh, t = _warehouse(spark), tables(spark, tables_dir)
+    site_events.store_events(wh, site_events.site_events(t.unlocated_logins, t.actions, t.errors))
+    return site_events.site_timeline(wh, site_domain)
+
+
+def timeout_load_phases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which phase of loading timed-out pages lose their time, per channel."""
+    return analytics.timeout_load_phases(tables(spark, tables_dir).error_facts)
+
+
+def fault_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of days with a steady fault rate per channel, and the change between them."""
+    return shifts.fault_rate_shifts(tables(spark, tables_dir).fault_rates)
+
+
 # stored warehouse ----------------------------------------------------------------
 
 def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:

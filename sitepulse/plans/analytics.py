@@ -212,6 +212,33 @@ def timeout_load_durations(error_facts: DataFrame) -> DataFrame:
     )
 
 
+# Moments of loading a page, in order. Each but the first ends a phase that begins at the one before.
+LOAD_MARKS = [
+    "navigationStart", "fetchStart", "domainLookupEnd", "connectEnd", "responseStart", "domLoading", "domComplete", "loadEventEnd",
+]
+
+
+def timeout_load_phases(error_facts: DataFrame) -> DataFrame:
+    """Per channel and phase of loading: the timeouts that have it, its mean length, and how often it was the longest.
+
+    A mark that is missing, 0 or not a JSON integer was not reached; a phase needs both
+    of its marks. Of equally long phases the earlier one counts as the longest.
+    """
+    marks = F.from_json("error_info", StructType([StructField(mark, LongType()) for mark in LOAD_MARKS]))
+    rows = error_facts.select("channel", F.when(is_json_object(F.col("error_info")), marks).alias("marks"))
+
+    def reached(mark: str) -> Column:
+        return F.nullif(F.col("marks").getField(mark), F.lit(0).cast("bigint"))
+
+    lengths = [F.try_subtract(reached(end), reached(begin)) for begin, end in zip(LOAD_MARKS, LOAD_MARKS[1:])]
+    phases = F.array(*[F.struct(n.alias("ms"), F.lit(-i).alias("place"), F.lit(end).alias("phase")) for i, (n, end) in enumerate(zip(lengths, LOAD_MARKS[1:]))])
+    had = rows.select("channel", F.filter(phases, lambda phase: phase["ms"].isNotNull()).alias("phases"))
+    each = had.select("channel", F.array_max("phases").alias("longest"), F.explode("phases").alias("one"))
+    return each.groupBy("channel", F.col("one.phase").alias("phase")).agg(
+        F.count(F.lit(1)).alias("timeouts"), F.avg("one.ms").alias("mean_ms"), F.count_if(F.col("one.place") == F.col("longest.place")).alias("longest")
+    )
+
+
 def site_health_daily(login_facts: DataFrame, action_facts: DataFrame, error_facts: DataFrame, deletions: DataFrame) -> DataFrame:
     """Per day and site: logins, slow logins, mean load time, actions, timeouts, timeouts per action, deletions.
 
