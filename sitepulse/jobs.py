@@ -498,7 +498,7 @@ def approx_distinct_users_monthly(spark: SparkSession, tables_dir: str) -> DataF
 def channel_usage_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active sites, logins and load-time quantiles per channel for trailing weeks and 30 days, from stored summaries."""
     wh = _warehouse(spark)
-    facts = tables(spark, tables_dir).login_facts
+    facts = wh.replace_written(tables(spark, tables_dir).login_facts, "build_login_facts")
     usage.store_usage(wh, facts)
     return usage.usage_of_ranges(wh, usage.trailing_ranges(facts))
 

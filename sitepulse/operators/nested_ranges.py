@@ -8,7 +8,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.operators.range_lookup import BUCKET_BITS, explode_ranges
+from sitepulse.operators.range_lookup import explode_ranges
+
+# Values swept by one task at a time share all but so many bits.
+BUCKET_BITS = 20
 
 
 def _sweep(ranges: pd.DataFrame) -> pd.DataFrame:
@@ -49,7 +52,7 @@ def flatten_ranges(ranges: DataFrame) -> DataFrame:
     """
     known = ranges.where("end_value >= start_value").select("start_value", "end_value", F.coalesce("city", F.lit("")).alias("city")).distinct()
     low = F.shiftleft("bucket", BUCKET_BITS)
-    clipped = explode_ranges(known).select(
+    clipped = explode_ranges(known, bits=BUCKET_BITS).select(
         "bucket",
         "start_value",
         (F.col("end_value") - F.col("start_value")).alias("width"),

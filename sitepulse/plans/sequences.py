@@ -26,47 +26,66 @@ def _period(length_ms: int):
 def _merge_spans(spans: DataFrame, keys: list[str], gap_ms: int, counts: list[str]) -> DataFrame:
     """Join up spans (``_start``, ``_end``) of equal keys that lie at most ``gap_ms`` apart.
 
-    Spans of one key must not overlap, except that they may share a moment.
+    Spans of one key may overlap.
     """
     ordered = Window.partitionBy(*keys).orderBy("_start", "_end")
-    starts = F.coalesce(F.col("_start") - F.lag("_end").over(ordered) > gap_ms, F.lit(True))
+    ended = F.max("_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("_start") - ended > gap_ms, F.lit(True))
     numbered = spans.withColumn("_new", starts.cast("int")).withColumn("_session", F.sum("_new").over(ordered))
     return numbered.groupBy(*keys, "_session").agg(
         F.min("_start").alias("_start"), F.max("_end").alias("_end"), *[F.sum(c).alias(c) for c in counts]
     ).drop("_session")
 
 
-def editor_sessions(logins: DataFrame, actions: DataFrame, errors: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
-    """Working sessions per user and site; a pause longer than ``gap_ms`` ends one.
+SESSION_COUNTS = {LOGIN_KIND: "logins", ACTION_KIND: "actions", TIMEOUT_KIND: "timeouts"}
 
-    Rows are first merged within each hour, which leaves a few spans per hour,
-    and then across hours. Rows without a user, a site or a whole-number
-    timestamp belong to no session.
+
+def session_rows(logins: DataFrame, actions: DataFrame, errors: DataFrame) -> DataFrame:
+    """The rows of the three cleaned tables that belong to a session: user, site, time and one count each.
+
+    Rows without a user, a site or a whole-number timestamp belong to none.
     """
-    counts = {LOGIN_KIND: "logins", ACTION_KIND: "actions", TIMEOUT_KIND: "timeouts"}
     frames = {LOGIN_KIND: logins, ACTION_KIND: actions, TIMEOUT_KIND: errors}
     rows = union_all(
         [
             frame.select(
                 "user_name", "site_domain", epoch_millis(F.col("timestamp")).alias("_ms"),
-                *[F.lit(int(k == kind)).cast("bigint").alias(c) for k, c in counts.items()],
+                *[F.lit(int(k == kind)).cast("bigint").alias(c) for k, c in SESSION_COUNTS.items()],
             )
             for kind, frame in frames.items()
         ]
-    ).where(F.col("_ms").isNotNull() & (F.col("user_name") != "") & ~F.col("site_domain").isin("", "null"))
-    names = list(counts.values())
+    )
+    return rows.where(F.col("_ms").isNotNull() & (F.col("user_name") != "") & ~F.col("site_domain").isin("", "null"))
+
+
+def session_spans(rows: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Sessions (``_start``, ``_end`` and counts) of ``session_rows``.
+
+    Rows are first merged within each hour, which leaves a few spans per hour,
+    and then across hours.
+    """
+    names = list(SESSION_COUNTS.values())
     moments = rows.groupBy("user_name", "site_domain", "_ms").agg(*[F.sum(c).alias(c) for c in names])
     spans = moments.select(
         "user_name", "site_domain", _period(HOUR_MS).alias("_hour"), F.col("_ms").alias("_start"), F.col("_ms").alias("_end"), *names
     )
     hourly = _merge_spans(spans, ["user_name", "site_domain", "_hour"], gap_ms, names)
-    return _merge_spans(hourly, ["user_name", "site_domain"], gap_ms, names).select(
-        "user_name",
-        "site_domain",
-        F.timestamp_millis("_start").alias("session_start"),
-        F.timestamp_millis("_end").alias("session_end"),
-        *names,
-    )
+    return merge_sessions(hourly.drop("_hour"), gap_ms)
+
+
+def merge_sessions(spans: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Join up sessions of one user and site that a pause of at most ``gap_ms`` parts."""
+    return _merge_spans(spans, ["user_name", "site_domain"], gap_ms, list(SESSION_COUNTS.values()))
+
+
+def session_table(spans: DataFrame) -> DataFrame:
+    times = [F.timestamp_millis("_start").alias("session_start"), F.timestamp_millis("_end").alias("session_end")]
+    return spans.select("user_name", "site_domain", *times, *SESSION_COUNTS.values())
+
+
+def editor_sessions(logins: DataFrame, actions: DataFrame, errors: DataFrame, gap_ms: int = HALF_HOUR_MS) -> DataFrame:
+    """Working sessions per user and site; a pause longer than ``gap_ms`` ends one."""
+    return session_table(session_spans(session_rows(logins, actions, errors), gap_ms))
 
 
 def login_city_jumps(logins: DataFrame, within_ms: int = HOUR_MS) -> DataFrame:

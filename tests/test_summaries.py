@@ -64,11 +64,11 @@ def test_history_equals_brute_force_however_it_is_built(spark, tmp_path):
 
 def test_nested_ranges_equal_brute_force(spark):
     rng = random.Random(6)
-    ranges = [(start, start + rng.choice([0, 1, 5, 40, 300, 70_000]), rng.choice(["x", "y", "é", None])) for start in rng.choices(range(65_000, 66_000), k=60)]
+    ranges = [(start, start + rng.choice([0, 1, 5, 40, 300, 1_100_000]), rng.choice(["x", "y", "é", None])) for start in rng.choices(range(65_000, 66_000), k=60)]
     ranges += [(65_100, 65_050, "backwards"), ranges[0]]
     pieces = flatten_ranges(spark.createDataFrame(ranges, "start_value bigint, end_value bigint, city string")).orderBy("start_value").collect()
     assert all(a["end_value"] < b["start_value"] for a, b in zip(pieces, pieces[1:]))
-    for value in [*range(64_990, 66_400), 131_071, 131_072, 135_500, 136_100]:
+    for value in [*range(64_990, 66_400), 1_048_575, 1_048_576, 1_165_500, 1_166_100]:
         around = [(end - start, -start, (city or "").encode()) for start, end, city in ranges if start <= value <= end]
         found = [p["city"] for p in pieces if p["start_value"] <= value <= p["end_value"]]
         assert found == ([min(around)[2].decode()] if around else []), value
