@@ -127,7 +127,8 @@ class _PieceEncoder:
         return [len(ids) for ids in self.model.encode(texts, num_threads=1)]
 
     def counts(self, texts: list[str]) -> list[int]:
-        words = [t.split(" ") if self.by_word else [t] for t in texts]
+        # The library takes the space mark itself for a space.
+        words = [t.split(" ") if self.by_word and "▁" not in t else [t] for t in texts]
         # Runs of spaces, and spaces at either end, have tokens of their own.
         words = [[t] if "" in row else row for t, row in zip(texts, words, strict=True)]
         if len(self.known) > MAX_KNOWN_WORDS:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from sitepulse.llm.batches import bounded
 from sitepulse.llm.shingles import window_hashes
+from sitepulse.llm.tables import stored
 from sitepulse.llm.terms import term_hashes
 
 # Texts shorter than LONG_WORDS must stand in a document word for word.
@@ -153,7 +154,8 @@ def find_licenses(documents: DataFrame, templates: list[Template]) -> DataFrame:
     here = F.col("start") + F.col("at")
     template = ["template", "label", "template_words", "size"]
     votes = runs.join(known, ["run", "size"]).groupBy("doc_id", "text_hash", *template, (here - F.col("place")).alias("diagonal"))
-    lines = votes.agg(F.array_sort(F.collect_set("place")).alias("places"))
+    # Few rows; stored, so that texts are read once.
+    lines = stored(votes.agg(F.array_sort(F.collect_set("place")).alias("places")), "license-votes")
 
     exact = lines.where((F.col("template_words") < LONG_WORDS) & (F.size("places") == F.col("template_words") - F.col("size") + 1))
     exact = exact.select(

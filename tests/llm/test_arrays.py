@@ -22,7 +22,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 def made_up_texts(n, seed=1):
     """Random words with odd characters, made up for the tests."""
     rng = random.Random(seed)
-    letters = list("aAbBzZ 's't  \n\t.,12éÉßΣσİı<|endoftext|>🙂中 ")
+    letters = list("aAbBzZ 's't  \n\t.,12éÉßΣσİı<|endoftext|>🙂中▁ ")
     return ["".join(rng.choice(letters) for _ in range(rng.randint(0, 60))) for _ in range(n)]
 
 

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sitepulse.llm import line_dedup
 from sitepulse.llm.chat_format import conversation_digests, format_conversations, read_turns
 from sitepulse.llm.decontamination import find_benchmark_items, without_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
@@ -181,6 +182,31 @@ def test_lines_are_compared_without_any_white_space_around_them(spark):
     assert kept == {0: (rows[0][1], 0)} | {i: (f"own {i}{end}\n{end}", 1) for i, end in enumerate(ends) if i}
 
 
+@pytest.mark.parametrize("lines_per_pass", [3, 2_000_000])
+def test_line_removal_equals_brute_force(spark, monkeypatch, lines_per_pass):
+    monkeypatch.setattr(line_dedup, "LINES_PER_PASS", lines_per_pass)
+    rng = random.Random(7)
+    pool = [*map(str, range(25)), "", " ", " 7"]
+    rows = [(i, rng.choice([None, "\n".join(rng.choices(pool, k=rng.randrange(1, 30)))]), rng.choice(["a", "b", "c", "d", None]), None) for i in range(60)]
+    rows.append((100, "long\n" * 100_000 + "7", "a", None))
+    sites, first = {}, {}
+    for doc, text, source, _ in rows:
+        for place, line in enumerate((text or "").split("\n")):
+            if line.strip():
+                sites.setdefault(line.strip(), set()).add(source)
+                first.setdefault(line.strip(), (doc, place))
+    want = {}
+    for doc, text, *_ in rows:
+        lines = list(enumerate(text.split("\n"))) if text is not None else []
+        kept = [line for place, line in lines if len(sites.get(line.strip(), ())) < 5 or first[line.strip()] == (doc, place)]
+        want[doc] = (None if text is None else "\n".join(kept), len(lines) - len(kept))
+    assert sum(n for _, n in want.values()) > 100
+    documents = spark.createDataFrame(rows, DOCUMENTS).withColumn("kept_lines", F.lit("mine"))
+    found = remove_widespread_lines(documents, 5).collect()
+    assert {r["doc_id"]: (r["text"], r["n_removed"]) for r in found} == want
+    assert {r["kept_lines"] for r in found} == {"mine"}
+
+
 def test_quality_scores_every_row(spark, documents, none, rows):
     labels = spark.createDataFrame([(i, i % 2) for i in range(30)] + [(31, None)], "doc_id bigint, quality int")
     net = fit_quality(documents, labels)
