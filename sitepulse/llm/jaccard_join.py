@@ -202,10 +202,17 @@ def _may_link(a: str, b: str) -> Column:
     return (F.least(n, m) * 100 >= F.greatest(n, m) * PERCENT) & (distance * (100 + PERCENT) <= (n + m) * (100 - PERCENT))
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose shingle sets are similar enough."""
+def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, tables: ScratchTables) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose shingle sets are similar enough.
+
+    Only the texts of sets that occur in a pair are fetched.
+    """
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    wanted = tables.store(wanted.join(sets, "set_id").select("set_id", "doc_id"))
+    texts = documents.join(wanted, "doc_id").select("set_id", "text")
+    shingles = tables.store(texts.mapInArrow(_sets_of, "set_id bigint, shingles array<bigint>"))
     for end in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("set_id").alias(end), F.col("shingles").alias(f"_{end}")), end)
+        pairs = pairs.join(shingles.select(F.col("set_id").alias(end), F.col("shingles").alias(f"_{end}")), end)
     both = F.size(F.array_intersect("_a", "_b"))
     return pairs.where(both * 100 >= PERCENT * (F.size("_a") + F.size("_b") - both)).select("a", "b")
 
@@ -248,11 +255,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     possible = met.join(traits.alias("x"), F.col("a") == F.col("x.set_id")).join(traits.alias("y"), F.col("b") == F.col("y.set_id"))
     pairs = tables.store(possible.where(_may_link("x", "y")).select("a", "b"))
 
-    wanted = kept.join(chosen.select("key"), "key").select("set_id").distinct()
-    wanted = tables.store(wanted.join(sets, "set_id").select("set_id", "doc_id"))
-    texts = documents.join(wanted, "doc_id").select("set_id", "text")
-    shingles = tables.store(texts.mapInArrow(_sets_of, "set_id bigint, shingles array<bigint>"))
-    links = tables.store(_links(pairs, shingles))
+    links = tables.store(_links(pairs, sets, documents, tables))
 
     # Then those that are not connected with most of a block's owners are compared with all that they are not connected with.
     roots = connected_components(links)
@@ -266,7 +269,7 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     apart = outside.join(unsettled.alias("y"), "key").where((F.col("x.root") != F.col("y.root")) & _may_link("x", "y"))
     x, y = F.col("x.set_id"), F.col("y.set_id")
     apart = apart.select(F.least(x, y).alias("a"), F.greatest(x, y).alias("b")).distinct()
-    more = _links(tables.store(apart.join(pairs, ["a", "b"], "left_anti")), shingles)
+    more = _links(tables.store(apart.join(pairs, ["a", "b"], "left_anti")), sets, documents, tables)
 
     roots = connected_components(links.union(tables.store(more)))
     grouped = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
