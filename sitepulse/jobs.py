@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from sitepulse import site_events, usage
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, LOG_KINDS, TIMEOUT_KIND
 from sitepulse.functions.fields import ip_value
-from sitepulse.plans import analytics, cleaning, registry, sequences, shifts
+from sitepulse.plans import analytics, cleaning, forecast, registry, sequences, shifts
 from sitepulse.plans.tableset import TableSet
 from sitepulse.site_history import add_to_history
 from sitepulse.sources.ip_ranges import parse_ip_ranges as _parse_ip_ranges
@@ -525,6 +525,12 @@ def fault_rate_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shifts.fault_rate_shifts(tables(spark, tables_dir).fault_rates)
 
 
+def forecast_active_sites(spark: SparkSession, tables_dir: str, known_to: tuple[str, ...] = ("20240331", "20240317")) -> DataFrame:
+    """Expected active sites per channel for two weeks: from all days, and from those up to an earlier one as a proof."""
+    counts = _warehouse(spark).replace_written(tables(spark, tables_dir).active_sites, "count_active_sites")
+    return analytics.union_all([forecast.forecast_active_sites(counts, day) for day in known_to])
+
+
 # stored warehouse ----------------------------------------------------------------
 
 def backfill_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
