@@ -46,7 +46,7 @@ BANDS = np.unique((1.5 ** np.arange(1, 52)).astype(np.int64))
 BLOCKS = np.maximum(np.ceil(BANDS / BLOCK_LOAD), np.minimum(4 * BANDS, 64)).astype(np.uint64)
 
 SET_SCHEMA = (
-    "doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, band int, spare int, lower_spare int"
+    "row bigint, doc_id bigint, n_shingles bigint, set_id bigint, parity array<bigint>, band int, spare int, lower_spare int"
 )
 
 
@@ -95,16 +95,17 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size, identity, parity bits and bands of every document's shingle set."""
     for batch in bounded(batches, "text", TEXT_BYTES):
         rows = []
-        for doc_id, shingles in zip(batch.column("doc_id").to_pylist(), shingle_sets(*text_buffer(batch.column("text"))), strict=True):
+        sets = shingle_sets(*text_buffer(batch.column("text")))
+        for row, doc_id, shingles in zip(batch.column("row").to_pylist(), batch.column("doc_id").to_pylist(), sets, strict=True):
             if len(shingles) == 0:
-                rows.append((doc_id, 0, None, None, None, 0, 0))
+                rows.append((row, doc_id, 0, None, None, None, 0, 0))
                 continue
             # Each partner may leave out fewer than half of the blocks that they must share.
             spare = [max(equal - 1, 0) // 2 for _, _, equal in _sketches(shingles)]
             band = int(np.searchsorted(BANDS, len(shingles)))
-            rows.append((doc_id, len(shingles), _set_id(shingles), _parity(shingles).tolist(), band, spare[0], spare[-1]))
-        types = [pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.int32()]
-        names = ["doc_id", "n_shingles", "set_id", "parity", "band", "spare", "lower_spare"]
+            rows.append((row, doc_id, len(shingles), _set_id(shingles), _parity(shingles).tolist(), band, spare[0], spare[-1]))
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.int32(), pa.int32(), pa.int32()]
+        names = ["row", "doc_id", "n_shingles", "set_id", "parity", "band", "spare", "lower_spare"]
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)], names=names)
 
 
@@ -208,8 +209,8 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, tables: Scra
     Only the texts of sets that occur in a pair are fetched.
     """
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = tables.store(wanted.join(sets, "set_id").select("set_id", "doc_id"))
-    texts = documents.join(wanted, "doc_id").select("set_id", "text")
+    wanted = tables.store(wanted.join(sets, "set_id").select("set_id", F.col("first.row").alias("row")))
+    texts = documents.join(wanted, "row").select("set_id", "text")
     shingles = tables.store(texts.mapInArrow(_sets_of, "set_id bigint, shingles array<bigint>"))
     for end in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("set_id").alias(end), F.col("shingles").alias(f"_{end}")), end)
@@ -222,17 +223,40 @@ def similar_groups(documents: DataFrame) -> DataFrame:
 
     ``component_id`` is the smallest doc_id that can be reached by links, the
     document itself included. Texts without words, null ones too, have no
-    shingle and link with nothing. Rows without an id take part, but name no
-    component. Other columns are ignored.
+    shingle and link with nothing. Rows without an id and rows that share one
+    take part like others; a group in which no row has an id has a null
+    ``component_id``. Other columns are ignored.
     """
-    documents = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     tables = ScratchTables(documents.sparkSession, "jaccard-join")
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
+    grouped = _grouped(tables.store(rows.withColumn("row", F.monotonically_increasing_id())), tables)
+    return grouped.select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
+
+
+def one_of_similar(documents: DataFrame) -> DataFrame:
+    """``documents`` (doc_id, text, ...) with one row of each group of similar ones, the one with the smallest doc_id.
+
+    Of rows that share that id, or have none, one stays too. Rows without words
+    all stay.
+    """
+    tables = ScratchTables(documents.sparkSession, "one-of-similar")
+    rows = tables.store(documents.withColumn("_row", F.monotonically_increasing_id()))
+    grouped = _grouped(rows.select(F.col("_row").alias("row"), F.col("doc_id").cast("bigint").alias("doc_id"), "text"), tables)
+    others = tables.store(grouped.where("row <> first.row").select(F.col("row").alias("_row")))
+    return rows.join(others, "_row", "left_anti").drop("_row")
+
+
+def _grouped(documents: DataFrame, tables: ScratchTables) -> DataFrame:
+    """(row, doc_id, n_shingles, first) of stored ``documents`` (row, doc_id, text), each with its own ``row``.
+
+    ``first`` has the doc_id and row of the group's first row by doc_id, those without one last; null without words.
+    """
     described = tables.store(documents.mapInArrow(_describe, SET_SCHEMA))
     sets = tables.store(
         described.where("set_id is not null")
         .groupBy("set_id")
         .agg(
-            F.min("doc_id").alias("doc_id"),
+            F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")).alias("first"),
             *(F.min(c).alias(c) for c in ("n_shingles", "parity", "band", "spare", "lower_spare")),
         )
     )
@@ -272,11 +296,9 @@ def similar_groups(documents: DataFrame) -> DataFrame:
     more = _links(tables.store(apart.join(pairs, ["a", "b"], "left_anti")), sets, documents, tables)
 
     roots = connected_components(links.union(tables.store(more)))
-    grouped = sets.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    grouped = sets.select("set_id", "first").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     grouped = tables.store(grouped.withColumn("root", F.coalesce("root", "set_id")))
-    smallest = tables.store(grouped.groupBy("root").agg(F.min("doc_id").alias("component_id")))
-    components = tables.store(grouped.join(smallest, "root").select("set_id", "component_id"))
-    return described.join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
-    )
+    smallest = tables.store(grouped.groupBy("root").agg(F.min("first").alias("first")))
+    components = tables.store(grouped.drop("first").join(smallest, "root").select("set_id", "first"))
+    return described.join(components, "set_id", "left").select("row", "doc_id", "n_shingles", "first")
 

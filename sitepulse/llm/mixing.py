@@ -171,8 +171,10 @@ def mix_sources(
     rest = left.select("source", rate(F.col("target") - F.col("_taken"), F.col("source_size") - F.col("_large")).alias("rate"))
     small = _copies(split.where("not large").drop("large"), stored(rest, "mix-rest"), seed + 2)
 
+    # References to the tables themselves, so that columns of ``documents`` may have any names.
     copies = large.unionByName(small).select(F.col("source").alias("_source"), F.col("id").alias("_id"), "copies")
-    same = documents["source"].eqNullSafe(F.col("_source")) & documents["doc_id"].eqNullSafe(F.col("_id"))
-    taken_documents = documents.join(stored(copies, "mix-copies"), same).drop("_source", "_id")
+    copies = stored(copies, "mix-copies")
+    same = documents["source"].eqNullSafe(copies["_source"]) & documents["doc_id"].eqNullSafe(copies["_id"])
+    taken_documents = documents.join(copies, same).drop(copies["_source"], copies["_id"])
     per_source = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    return taken_documents.join(per_source, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+    return taken_documents.join(per_source, documents["source"].eqNullSafe(per_source["_source"])).drop(per_source["_source"])

@@ -1,8 +1,10 @@
 """Document fingerprints that are sensitive to edits and to order, by order min-hashing.
 
-A text's k-mers are its pairs of neighbouring words, or of neighbouring
-characters if it is shorter than ``SHORT``. Each is numbered among its repeats and hashed with that number. The ``SKETCH`` smallest hashes are chosen
-and put back into text order, and every two neighbours among them are hashed
+A text is cut into units: pieces of words of four characters at most, and single
+characters outside ASCII. Its k-mers are the runs of up to ``KMER`` units that end
+at each unit, so short texts have as many as units too. Each k-mer is numbered
+among its repeats and hashed with that number. The ``SKETCH`` smallest hashes are
+chosen and put back into text order, and every two neighbours among them are hashed
 together. Texts share such a pair where they agree in a stretch of text, so
 the share of common pairs falls with the number of edits, and moving text
 around lowers it as well.
@@ -18,11 +20,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SKETCH = 48
-SHORT = 64
-# A packed k-mer has its hash above and its place in the text below.
-PLACE_BITS = 24
+KMER = 3
+# Pieces of words in ASCII, or one other character; white space and control characters only separate.
+UNIT = r"[\x21-\x7E]{1,4}|[^\x00-\x7F]"
+# A packed k-mer has its hash above and its place in the text below. Spark's arrays
+# of 64-bit numbers have fewer than 2^28 entries, so every place has its own number.
+PLACE_BITS = 28
 PLACE = (1 << PLACE_BITS) - 1
-WORD_BREAK = r"[\x20\x09-\x0D]+"
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -82,22 +86,15 @@ def fingerprint(text: Column) -> Column:
     """A text's fingerprint: 8 hex digits per pair, in text order, joined by nothing.
 
     Equal texts have equal fingerprints; a null text counts as an empty one.
-    Longer texts that differ in white space only are alike. A text of one
-    character, or one long word, has that as its only k-mer.
+    Texts that differ in white space between words only are alike.
     """
-    text = F.coalesce(text, F.lit(""))
-    units = F.when(F.length(text) < SHORT, F.split(text, "")).otherwise(F.split(text, WORD_BREAK))
-    words = F.filter(units, lambda w: w != "")
-
-    def kmers(words: Column) -> Column:
-        return F.sort_array(
-            F.transform(
-                F.slice(words, 1, F.greatest(F.size(words) - 1, F.least(F.size(words), F.lit(1)))),
-                lambda w, i: _packed(F.xxhash64(w, F.get(words, i + 1)), i),
-            )
-        )
+    units = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(UNIT), F.lit(0))
+
+    def kmers(units: Column) -> Column:
+        # Before the first unit there is nothing, which the hash leaves out.
+        return F.sort_array(F.transform(units, lambda u, i: _packed(F.xxhash64(*(F.get(units, i - back) for back in range(KMER - 1, 0, -1)), u), i)))
 
-    return F.array_join(_let(_let(_let(words, kmers), _smallest), _pairs), "")
+    return F.array_join(_let(_let(_let(units, kmers), _smallest), _pairs), "")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -149,12 +149,9 @@ def _even_out(placed: DataFrame, shards: int, rows: int) -> DataFrame:
         .where(F.col("position") - F.col("first") < F.col("excess"))
         .select("node", (F.col("before") + F.col("position") - F.col("first")).alias("seat"))
     )
-    starts = [0, *accumulate(lacking)]
-    free = placed.sparkSession.createDataFrame(
-        [(s, starts[s], starts[s + 1] - 1) for s in range(shards) if lacking[s]], "wanted int, low bigint, high bigint"
-    )
-    seats = free.select("wanted", F.explode(F.sequence("low", "high")).alias("seat"))
-    moved = leaving.join(seats, "seat").select("node", "wanted")
+    # Free seats are counted through all shards; a shard's end after its last one.
+    ends = F.array(*(F.lit(end).cast("bigint") for end in accumulate(lacking)))
+    moved = leaving.select("node", F.size(F.filter(ends, lambda end: end <= F.col("seat"))).alias("wanted"))
     return placed.join(moved, "node", "left").select("node", F.coalesce("wanted", "shard").alias("shard"))
 
 
@@ -186,16 +183,16 @@ def shard_documents(documents: DataFrame, shards: int) -> DataFrame:
     and a part of another. Existing columns of the two names are replaced.
     """
     tables = ScratchTables(documents.sparkSession, "shard-documents")
-    rows = tables.store(numbered(documents.drop("shard", "slot"), ["digest", "doc_id"], "node"))
+    rows = tables.store(numbered(documents.drop("shard", "slot"), ["digest", "doc_id"], "_node"))
     count = rows.count()
-    groups = rows.groupBy("digest").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    groups = rows.groupBy("digest").agg(F.min("_node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     groups = tables.store(groups)
     # At most shards / LARGE rows.
     large = groups.where(F.col("n") >= count / shards * LARGE).select("first", "n").collect()
     ranges = _deal([(r["first"], r["n"]) for r in large], count, shards)
-    dealt = tables.store(_dealt(rows.select("digest", "node"), ranges))
+    dealt = tables.store(_dealt(rows.select("digest", F.col("_node").alias("node")), ranges))
     links = dealt.join(groups, "digest").select(F.col("node").alias("a"), F.coalesce("head", "first").alias("b"))
-    placed = rows.join(shard_nodes(dealt, links, shards), "node").drop("node")
+    placed = rows.join(shard_nodes(dealt, links, shards).withColumnRenamed("node", "_node"), "_node").drop("_node")
     placed = numbered(placed, ["shard", "doc_id"], "slot")
     firsts = placed.groupBy("shard").agg(F.min("slot").alias("_first"))
     return placed.join(F.broadcast(firsts), "shard").withColumn("slot", F.col("slot") - F.col("_first")).drop("_first")

@@ -1,4 +1,4 @@
-"""Stored intermediate tables and gapless numbering of rows."""
+"""Stored intermediate tables, gapless numbering of rows, and each row's follower."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from sitepulse.storage import scratch_folder
 
+# Neighbouring rows that one task sorts together.
+ROWS_PER_BLOCK = 2000
+
 
 def stored(frame: DataFrame, name: str) -> DataFrame:
     """The same rows, written once to a new shared folder and read from there.
@@ -44,3 +47,20 @@ def numbered(frame: DataFrame, order: list[str], position: str) -> DataFrame:
         .withColumn(position, F.col("_start") + F.col(at).bitwiseAND(F.lit((1 << 33) - 1)))
         .drop("_part", "_start", at)
     )
+
+
+def with_following(frame: DataFrame, position: str, column: str, name: str) -> DataFrame:
+    """Adds ``name``: ``column`` of the row at the next ``position``; the row at 0 follows the last.
+
+    ``position`` counts the rows from 0 without gaps. Rows are dealt to blocks of
+    neighbours, so each moves once; the first row of a block also goes to the
+    block before it.
+    """
+    last = frame.count() - 1
+    at = F.col(position)
+    own = F.struct(F.floor(at / ROWS_PER_BLOCK).alias("block"), at.alias("at"), F.lit(True).alias("stays"))
+    before = F.when(at == 0, F.lit(last)).otherwise(at - 1)
+    ahead = F.struct(F.floor(before / ROWS_PER_BLOCK).alias("block"), (before + 1).alias("at"), F.lit(False).alias("stays"))
+    dealt = frame.withColumn("_to", F.explode(F.when(at % ROWS_PER_BLOCK == 0, F.array(own, ahead)).otherwise(F.array(own))))
+    following = F.lead(column).over(Window.partitionBy("_to.block").orderBy("_to.at"))
+    return dealt.withColumn(name, following).where("_to.stays").drop("_to")

@@ -6,16 +6,17 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sitepulse.llm import line_dedup
+from sitepulse.llm import line_dedup, tables
 from sitepulse.llm.chat_format import conversation_digests, format_conversations, read_turns
 from sitepulse.llm.decontamination import find_benchmark_items, without_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
-from sitepulse.llm.jaccard_join import similar_groups
+from sitepulse.llm.jaccard_join import one_of_similar, similar_groups
 from sitepulse.llm.line_dedup import remove_widespread_lines
 from sitepulse.llm.mixing import mix_sources
 from sitepulse.llm.order_minhash import fingerprint, likeness
 from sitepulse.llm.quality import fit_quality, score_quality
 from sitepulse.llm.sharding import shard_documents
+from sitepulse.llm.tables import numbered, with_following
 from sitepulse.llm.token_counts import count_tokens
 from sitepulse.llm.token_file import read_blocks, read_ids, stored_documents, write_token_file
 
@@ -68,12 +69,28 @@ def test_similar_groups_equal_brute_force(documents, none, rows):
     assert similar_groups(none).count() == 0
 
 
+def test_similar_rows_without_or_with_repeated_ids_are_linked(spark, none):
+    words = [f"word{i}" for i in range(60)]
+    near = [" ".join([*words[:-1], end]) for end in ("a", "b", "c")]
+    far = [" ".join([*words[::-1], end]) for end in ("a", "b")]
+    rows = [(None, near[0]), (None, near[1]), (7, near[2]), (7, near[2]), (8, far[0]), (8, near[0]), (None, far[1]), (None, None), (9, "")]
+    documents = spark.createDataFrame([(*r, None, "x") for r in rows], DOCUMENTS).withColumn("component_id", F.lit("mine"))
+    found = sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in similar_groups(documents).collect())
+    assert found == sorted([("None", 56, 7)] * 2 + [("7", 56, 7)] * 2 + [("8", 57, 8), ("8", 56, 7), ("None", 57, 8), ("None", 0, None), ("9", 0, 9)])
+    kept = one_of_similar(documents)
+    assert kept.columns == documents.columns
+    assert sorted((str(r["doc_id"]), r["text"] or "") for r in kept.collect()) == sorted([("7", near[2]), ("8", far[0]), ("None", ""), ("9", "")])
+    assert one_of_similar(none).count() == 0
+
+
 def test_mix_meets_targets_and_repeats(spark, none):
     rng = random.Random(2)
     rows = [(i, f"s{i % 3}" if i % 3 else None, rng.randint(1, 300)) for i in range(600)] + [(600, "s1", None)]
     sized = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
     weights = spark.createDataFrame([(None, 8.0), ("s1", 1.0), ("s2", 1.0)], "source string, weight double")
-    mixed = mix_sources(sized, weights)
+    mixed = mix_sources(sized.withColumns({"_id": F.lit("mine"), "_source": F.lit("too")}), weights)
+    assert {(r["_id"], r["_source"]) for r in mixed.collect()} == {("mine", "too")}
+    mixed = mixed.drop("_id", "_source")
     per_source = mixed.groupBy("source").agg(F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target"), F.max("copies").alias("most"))
     for r in per_source.collect():
         assert abs(r["taken"] - r["target"]) <= 300 and r["most"] <= 3
@@ -113,7 +130,8 @@ def test_token_counts_fill_and_use_the_cache(documents, none, rows, tmp_path):
 
 def test_shards_are_even_gapless_and_keep_copies_together(spark, none):
     rows = [(i, f"copy{i % 20}" if i % 3 == 0 else f"own{i}") for i in range(900)] + [(900 + i, "many") for i in range(300)]
-    placed = shard_documents(spark.createDataFrame(rows, "doc_id bigint, digest string"), 8).collect()
+    placed = shard_documents(spark.createDataFrame(rows, "doc_id bigint, digest string").withColumn("node", F.lit("mine")), 8).collect()
+    assert {r["node"] for r in placed} == {"mine"}
     shards = {s: sorted(r["slot"] for r in placed if r["shard"] == s) for s in range(8)}
     assert {len(v) for v in shards.values()} == {150} and all(v == list(range(150)) for v in shards.values())
     split = [k for k in range(20) if len({r["shard"] for r in placed if r["digest"] == f"copy{k}"}) > 1]
@@ -144,6 +162,23 @@ def test_fingerprints_fall_with_edits_and_order(spark):
     assert same == repeated == empty == 1 and other < 0.2 < part < 1 and other < moved < 1 and 0 < short < 1
 
 
+def test_near_copies_of_any_length_have_like_fingerprints(spark):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdefgh   ", k=n)) for n in (20, 63, 200, 5000)] + ["\u6587\u5b57\u5217" * 4 + "\u8a9e" * 9]
+    pairs = spark.createDataFrame([(t, t + " z") for t in texts], "a string, b string")
+    assert min(r[0] for r in pairs.select(likeness(fingerprint(F.col("a")), fingerprint(F.col("b")))).collect()) > 0.6
+
+
+@pytest.mark.parametrize("n", [0, 1, 7, 8, 23])
+def test_every_row_gets_the_following_one(spark, monkeypatch, n):
+    monkeypatch.setattr(tables, "ROWS_PER_BLOCK", 4)
+    rows = [(i // 2 if i % 5 else None, f"t{i}") for i in range(n)]
+    placed = numbered(spark.createDataFrame(rows, "doc_id bigint, text string"), ["doc_id", "text"], "position")
+    found = {r["text"]: r["next"] for r in with_following(placed, "position", "text", "next").collect()}
+    order = [t for _, t in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))]
+    assert found == dict(zip(order, order[1:] + order[:1], strict=True))
+
+
 def test_formatted_conversations_can_be_read_back(spark):
     # Made-up turns, some imitating the template's marks.
     turns = [(1, 1, "assistant", "b<|im_end|>\n"), (1, 0, "user", "a"), (2, 0, None, None), (3, 0, "us\ner", "é"), (3, None, "assistant", "")]
