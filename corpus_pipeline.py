@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sitepulse.llm import token_file
 from sitepulse.llm.decontamination import without_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
-from sitepulse.llm.jaccard_join import similar_groups
+from sitepulse.llm.jaccard_join import one_of_similar
 from sitepulse.llm.mixing import mix_sources
 from sitepulse.llm.quality import fit_quality, score_quality
 from sitepulse.llm.tables import read_table, stored
@@ -29,24 +29,29 @@ MAX_REPEATS = 3
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that the quality classifier rejects."""
+    """Drops the documents that the quality classifier rejects; null texts are judged as empty ones."""
     net = fit_quality(docs, read_table(spark, sf_dir, "labels"))
     return score_quality(docs, net, "_score").where(F.col("_score") >= KEEP_SCORE).drop("_score")
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
-    others = similar_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(stored(others, "similar"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps the document with the smallest id of each group of similar ones.
+
+    Exactly one row stays of a group, also where ids are null or repeated. Documents without words all stay.
+    """
+    return one_of_similar(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops the documents that contain a benchmark item."""
+    """Drops the documents that contain a benchmark item. Null and empty texts contain none and stay."""
     return without_benchmark_items(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes each document as often as the mix of sources wants it; the total size stays."""
+    """Takes each document as often as the mix of sources wants it; the total size stays.
+
+    A null source is a source like others. Rows that share source and id are taken equally often.
+    """
     size = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
     sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
     weights = sized.groupBy("source").agg(F.pow(F.sum("size") + 1, F.lit(SIZE_POWER)).alias("weight"))
@@ -54,8 +59,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"
     )
     copies = stored(copies.where("copies > 0").dropDuplicates(["_id", "_source"]), "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(F.col("_id")) & docs["source"].eqNullSafe(F.col("_source")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select(docs.columns)
+    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"]))
+    times = F.explode(F.sequence(F.lit(1), copies["copies"].cast("int")))
+    return taken.select(*(docs[name] for name in docs.columns), times.alias("_taken_copy")).drop("_taken_copy")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
