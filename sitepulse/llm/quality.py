@@ -4,13 +4,18 @@ Filters of ``WIDTH`` bytes slide over the whole text. Their activations are
 averaged over overlapping chunks of ``CHUNK`` bytes, and the strongest chunk of
 each filter counts for the document. One more channel, which a short filter
 cannot see, is the share of a chunk's byte sequences that repeat within it. A
-logistic layer turns these values into one probability. A text is scored in
-pieces, so its length does not bound what is read.
+logistic layer turns these values into one probability. Texts are read whole, in
+pieces, so their length does not bound what is read.
+
+Only a document's strongest chunks change the network while it is fitted. So tasks
+look through the whole labelled texts for these chunks, and only they are gathered.
+As the filters change, others may become the strongest; the search is therefore
+repeated with the filters found so far.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitepulse.llm.batches import bounded, text_buffer
+from sitepulse.llm.tables import stored
 
 WIDTH = 4
 FILTERS = 12
@@ -26,11 +32,12 @@ CHUNK = 256
 HALF = CHUNK // 2
 PIECE = 1 << 16
 
-# The network is fitted on at most this many labelled rows of each class, and
-# on at most this many characters of each, taken from a place that differs
-# by document. Scores always read whole texts.
+# The network is fitted on at most this many labelled rows of each class, read whole.
 FIT_ROWS = 1500
-FIT_CHARS = 8192
+# How often the strongest chunks are looked for, and how many steps of fitting follow each time.
+SEARCHES = 3
+STEPS = 160
+RATE = 0.03
 
 
 class Network(NamedTuple):
@@ -40,6 +47,14 @@ class Network(NamedTuple):
     bias: float
 
 
+class Sample(NamedTuple):
+    """What fitting sees of one labelled text."""
+
+    label: int
+    repetition: float
+    chunks: np.ndarray  # (chunks, bytes)
+
+
 def _activations(net: Network, data: np.ndarray) -> np.ndarray:
     """Filter activations at every place; a text shorter than a filter is padded with zero bytes."""
     if len(data) < WIDTH:
@@ -76,75 +91,116 @@ def _repetition(data: np.ndarray) -> float:
     return 10 * (1 - float(seen.sum(1).min()) / size)
 
 
-def _strongest(net: Network, data: np.ndarray) -> np.ndarray:
-    """The document's values for the logistic layer: every filter's strongest chunk, then the repetition."""
+def _strongest(net: Network, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The document's values for the logistic layer, every filter's strongest chunk and the repetition; and where the chunks begin."""
     best = np.zeros(FILTERS + 1, dtype=np.float32)
+    places = np.zeros(FILTERS, dtype=np.int64)
     # Pieces share a chunk, so that every chunk of the text lies in one of them.
     for start in range(0, max(len(data) - CHUNK, 1), PIECE):
         piece = data[start : start + PIECE + CHUNK + WIDTH - 1]
-        means, _ = _chunks(_activations(net, piece))
-        np.maximum(best, [*means.max(0), _repetition(piece)], out=best)
-    return best
+        means, starts = _chunks(_activations(net, piece))
+        chosen = means.argmax(0)
+        found = means[chosen, np.arange(FILTERS)]
+        places = np.where(found > best[:-1], start + starts[chosen], places)
+        np.maximum(best, [*found, _repetition(piece)], out=best)
+    return best, places
 
 
 def probability(net: Network, data: np.ndarray) -> float:
     """Probability of label 1 for one text's UTF-8 bytes."""
-    return float(1 / (1 + np.exp(-np.clip(_strongest(net, data) @ net.weights + net.bias, -30, 30))))
+    return float(1 / (1 + np.exp(-np.clip(_strongest(net, data)[0] @ net.weights + net.bias, -30, 30))))
 
 
-def fit_network(texts: list[bytes], labels: list[int], prior: float, steps: int = 500, rows: int = 32, seed: int = 7) -> Network:
-    """Fit on texts with 0/1 labels by Adam; ``prior`` is the share of label 1 among all labelled rows.
+def sample(net: Network, data: np.ndarray, label: int) -> Sample:
+    """The strongest chunks of a whole text; all chunks of a text are equally long."""
+    values, places = _strongest(net, data)
+    if len(data) < WIDTH:
+        data = np.concatenate([data, np.zeros(WIDTH - len(data), dtype=np.uint8)])
+    return Sample(label, float(values[-1]), np.stack([data[at : at + CHUNK + WIDTH - 1] for at in np.unique(places)]))
 
-    Classes are drawn evenly while fitting, and the bias is moved to ``prior``
-    afterwards. With fewer than two classes the network returns ``prior``.
-    """
-    rng = np.random.default_rng(seed)
-    data = [np.frombuffer(t, dtype=np.uint8) for t in texts]
-    marks = np.array(labels, dtype=np.int64)
-    groups = [np.flatnonzero(marks == k) for k in (0, 1)]
-    prior = float(np.clip(prior, 0.01, 0.99))
-    shift = float(np.log(prior / (1 - prior)))
-    params = [
-        rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32),
-        np.zeros(FILTERS, dtype=np.float32),
-        rng.normal(0, 0.3, FILTERS + 1).astype(np.float32),
-        np.zeros(1, dtype=np.float32),
-    ]
-    if min(map(len, groups)) == 0:
-        return Network(params[0], params[1], np.zeros(FILTERS + 1, dtype=np.float32), shift)
+
+def _first_network(rng: np.random.Generator) -> Network:
+    filters = rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32)
+    return Network(filters, np.zeros(FILTERS, dtype=np.float32), rng.normal(0, 0.3, FILTERS + 1).astype(np.float32), 0.0)
+
+
+def _fitted(net: Network, samples: list[Sample], rng: np.random.Generator, rates: np.ndarray, rows: int = 32) -> Network:
+    """One step of Adam for each of ``rates``; both classes are drawn evenly."""
+    groups = [[s for s in samples if s.label == k] for k in (0, 1)]
+    params = [net.filters, net.filter_bias, net.weights, np.array([net.bias], dtype=np.float32)]
     first = [np.zeros_like(p) for p in params]
     second = [np.zeros_like(p) for p in params]
-    for step in range(1, steps + 1):
-        net = Network(params[0], params[1], params[2], float(params[3][0]))
+    for step, rate in enumerate(rates, 1):
+        net = Network(*params[:3], float(params[3][0]))
         grads = [np.zeros_like(p) for p in params]
-        for k in np.concatenate([rng.choice(g, rows // 2) for g in groups]):
-            _add_gradient(net, data[k], int(marks[k]), grads, rows)
-        rate = 0.03 * (1 - step / (steps + 1))
+        for group in groups:
+            for k in rng.choice(len(group), rows // 2):
+                _add_gradient(net, group[k], grads, rows)
         for p, g, m, v in zip(params, grads, first, second, strict=True):
             m += 0.1 * (g - m)
             v += 0.01 * (g * g - v)
             p -= rate * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)
-    return Network(params[0], params[1], params[2], float(params[3][0]) + shift)
+    return Network(*params[:3], float(params[3][0]))
 
 
-def _add_gradient(net: Network, data: np.ndarray, label: int, grads: list[np.ndarray], rows: int) -> None:
+def fit_network(search: Callable[[Network], dict[int, Sample]], prior: float, steps: int = STEPS) -> Network:
+    """Fit on the samples that ``search`` finds for a network; ``prior`` is the share of label 1 among all labelled rows.
+
+    Classes are drawn evenly while fitting, and the bias is moved to ``prior``
+    afterwards. With fewer than two classes the network returns ``prior``.
+    """
+    prior = float(np.clip(prior, 0.01, 0.99))
+    shift = float(np.log(prior / (1 - prior)))
+    rng = np.random.default_rng(7)
+    net = _first_network(rng)
+    samples: dict[int, Sample] = {}
+    for rates in np.split(RATE * (1 - np.arange(SEARCHES * steps) / (SEARCHES * steps)), SEARCHES):
+        for nth, new in search(net).items():
+            chunks = np.concatenate([samples[nth].chunks, new.chunks]) if nth in samples else new.chunks
+            samples[nth] = new._replace(chunks=np.unique(chunks, axis=0))
+        if len({s.label for s in samples.values()}) < 2:
+            return net._replace(weights=np.zeros(FILTERS + 1, dtype=np.float32), bias=shift)
+        net = _fitted(net, [samples[nth] for nth in sorted(samples)], rng, rates)
+    return net._replace(bias=net.bias + shift)
+
+
+def _add_gradient(net: Network, sample: Sample, grads: list[np.ndarray], rows: int) -> None:
     """Add one text's share of the log loss gradient; only each filter's strongest chunk contributes."""
-    active = _activations(net, data)
-    means, starts = _chunks(active)
+    places = sample.chunks.shape[1] - WIDTH + 1
+    active = net.filter_bias + sum(net.filters[i].take(sample.chunks[:, i : i + places], axis=0) for i in range(WIDTH))
+    means = np.maximum(active, 0).mean(1)
     chosen = means.argmax(0)
-    strongest = np.append(means[chosen, np.arange(FILTERS)], np.float32(_repetition(data)))
-    error = (1 / (1 + np.exp(-np.clip(strongest @ net.weights + net.bias, -30, 30))) - label) / rows
+    strongest = np.append(means[chosen, np.arange(FILTERS)], np.float32(sample.repetition))
+    error = (1 / (1 + np.exp(-np.clip(strongest @ net.weights + net.bias, -30, 30))) - sample.label) / rows
     grads[2] += error * strongest
     grads[3] += error
-    if len(data) < WIDTH:
-        data = np.concatenate([data, np.zeros(WIDTH - len(data), dtype=np.uint8)])
     for f in range(FILTERS):
-        start = starts[chosen[f]]
-        on = np.flatnonzero(active[start : start + CHUNK, f] > 0) + start
-        each = error * net.weights[f] / min(CHUNK, len(active))
+        on = np.flatnonzero(active[chosen[f], :, f] > 0)
+        each = error * net.weights[f] / places
         grads[1][f] += each * len(on)
         for i in range(WIDTH):
-            grads[0][i, :, f] += each * np.bincount(data[on + i], minlength=256)
+            grads[0][i, :, f] += each * np.bincount(sample.chunks[chosen[f]][on + i], minlength=256)
+
+
+def _search(texts: DataFrame, net: Network) -> dict[int, Sample]:
+    """The samples of ``texts`` (nth, quality, text): a few thousand bytes of each, however long it is."""
+
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded(batches, "text", 16 << 20):
+            data, ends = text_buffer(batch.column("text"))
+            labels = batch.column("quality").to_pylist()
+            samples = [sample(net, data[a:b], k) for a, b, k in zip(ends[:-1], ends[1:], labels, strict=True)]
+            columns = [
+                batch.column("nth"),
+                pa.array(labels, pa.int32()),
+                pa.array([s.repetition for s in samples], pa.float64()),
+                pa.array([len(s.chunks) for s in samples], pa.int32()),
+                pa.array([s.chunks.tobytes() for s in samples], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, names=["nth", "quality", "repetition", "n", "chunks"])
+
+    rows = texts.mapInArrow(found, "nth bigint, quality int, repetition double, n int, chunks binary").collect()
+    return {r["nth"]: Sample(r["quality"], r["repetition"], np.frombuffer(r["chunks"], dtype=np.uint8).reshape(r["n"], -1)) for r in rows}
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> Network:
@@ -157,18 +213,11 @@ def fit_quality(documents: DataFrame, labels: DataFrame) -> Network:
     counts = {r["quality"]: r["n"] for r in known.groupBy("quality").agg(F.count(F.lit(1)).alias("n")).collect()}
     order = F.xxhash64(F.col("doc_id"), F.lit("fit"))
     zero, one = (known.where(F.col("quality") == k).orderBy(order, "doc_id").limit(FIT_ROWS) for k in (0, 1))
-    text = F.coalesce(F.col("text"), F.lit(""))
-    spare = F.greatest(F.length(text) - FIT_CHARS, F.lit(0))
-    piece = F.substring(text, (F.pmod(F.xxhash64("doc_id"), spare + 1) + 1).cast("int"), F.lit(FIT_CHARS))
-    sample = (
-        documents.select("doc_id", "text")
-        .join(F.broadcast(zero.unionByName(one)), "doc_id")  # at most 2 * FIT_ROWS rows
-        .select("doc_id", "quality", piece.alias("piece"))
-        .collect()
-    )
-    sample.sort(key=lambda r: (r["doc_id"], r["piece"]))
+    texts = documents.select("doc_id", "text").join(F.broadcast(zero.unionByName(one)), "doc_id")  # at most 2 * FIT_ROWS rows
+    # Rows are told apart by id and text, so that their order is the same in every run.
+    texts = stored(texts.select(F.xxhash64("doc_id", "text").alias("nth"), "quality", "text"), "labelled-texts")
     prior = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
-    return fit_network([r["piece"].encode() for r in sample], [r["quality"] for r in sample], prior)
+    return fit_network(lambda net: _search(texts, net), prior)
 
 
 def score_quality(documents: DataFrame, net: Network, score: str = "score") -> DataFrame:

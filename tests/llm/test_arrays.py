@@ -13,7 +13,7 @@ from sitepulse.llm.bit_packing import bits_needed, pack, unpack
 from sitepulse.llm.chat_format import escape, unescape
 from sitepulse.llm.decontamination import find_items, index_items
 from sitepulse.llm.encoding import encoder, read_tokenizer
-from sitepulse.llm.quality import _repetition, fit_network, probability
+from sitepulse.llm.quality import _first_network, _repetition, _strongest, fit_network, probability, sample
 from sitepulse.llm.shingles import shingle_sets
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -144,9 +144,21 @@ def test_network_learns_and_scores_odd_texts():
     # Made-up good prose and made-up junk.
     good = [" ".join(rng.choices(words, k=rng.randint(20, 200))) for _ in range(60)]
     junk = ["!!! ".join(rng.choices(words, k=rng.randint(20, 200))).upper() for _ in range(60)]
-    net = fit_network([t.encode() for t in good[:40] + junk[:40]], [1] * 40 + [0] * 40, 0.5, steps=120)
+    labelled = [(np.frombuffer(t.encode(), dtype=np.uint8), int(i < 40)) for i, t in enumerate(good[:40] + junk[:40])]
+    net = fit_network(lambda net: {i: sample(net, *row) for i, row in enumerate(labelled)}, 0.5, steps=40)
     scores = [probability(net, np.frombuffer(t.encode(), dtype=np.uint8)) for t in good[40:] + junk[40:]]
     assert min(scores[:20]) > 0.5 > max(scores[20:])
     for text in (b"", b"a", b"ab" * 100_000):
         assert 0 <= probability(net, np.frombuffer(text, dtype=np.uint8)) <= 1
-    assert not fit_network([b"x"], [1], 0.9).weights.any()
+    assert not fit_network(lambda net: {0: sample(net, np.frombuffer(b"x", dtype=np.uint8), 1)}, 0.9).weights.any()
+
+
+def test_a_sample_finds_the_strongest_chunks_anywhere_in_a_long_text():
+    rng = np.random.default_rng(3)
+    net = _first_network(rng)
+    data = rng.integers(97, 123, 300_000, dtype=np.uint8)
+    data[200_100:200_700] = 48
+    found = sample(net, data, 1)
+    again = np.max([_strongest(net, chunk)[0][:-1] for chunk in found.chunks], axis=0)
+    assert np.allclose(again, _strongest(net, data)[0][:-1], rtol=1e-4)
+    assert any((chunk == 48).mean() > 0.9 for chunk in found.chunks) and len(found.chunks) <= len(again)
