@@ -39,6 +39,8 @@ SEARCHES = 3
 STEPS = 160
 RATE = 0.03
 
+_OFFSETS = np.arange(WIDTH)
+
 
 class Network(NamedTuple):
     filters: np.ndarray  # (WIDTH, 256, FILTERS): what each byte at each place adds to a filter
@@ -156,8 +158,8 @@ def fit_network(search: Callable[[Network], dict[int, Sample]], prior: float, st
     samples: dict[int, Sample] = {}
     for rates in np.split(RATE * (1 - np.arange(SEARCHES * steps) / (SEARCHES * steps)), SEARCHES):
         for nth, new in search(net).items():
-            chunks = np.concatenate([samples[nth].chunks, new.chunks]) if nth in samples else new.chunks
-            samples[nth] = new._replace(chunks=np.unique(chunks, axis=0))
+            chunks = [*(samples[nth].chunks if nth in samples else ()), *new.chunks]
+            samples[nth] = new._replace(chunks=np.stack(list({c.tobytes(): c for c in chunks}.values())))
         if len({s.label for s in samples.values()}) < 2:
             return net._replace(weights=np.zeros(FILTERS + 1, dtype=np.float32), bias=shift)
         net = _fitted(net, [samples[nth] for nth in sorted(samples)], rng, rates)
@@ -178,8 +180,8 @@ def _add_gradient(net: Network, sample: Sample, grads: list[np.ndarray], rows: i
         on = np.flatnonzero(active[chosen[f], :, f] > 0)
         each = error * net.weights[f] / places
         grads[1][f] += each * len(on)
-        for i in range(WIDTH):
-            grads[0][i, :, f] += each * np.bincount(sample.chunks[chosen[f]][on + i], minlength=256)
+        seen = sample.chunks[chosen[f]][on[:, None] + _OFFSETS] + 256 * _OFFSETS
+        grads[0][:, :, f] += each * np.bincount(seen.ravel(), minlength=256 * WIDTH).reshape(WIDTH, 256)
 
 
 def _search(texts: DataFrame, net: Network) -> dict[int, Sample]:
