@@ -38,7 +38,7 @@ PARITY_WORDS = 8
 # Shingles per block of the largest documents of a band.
 BLOCK_LOAD = 2.6
 KEY_BUCKETS = 4096
-KEYS_AT_ONCE = 1_000_000
+KEYS_AT_ONCE = 1 << 18
 
 # Largest set size of each band. A band reaches half as far again as the one below, so that partners lie in
 # the same band or in neighbouring ones.
@@ -156,16 +156,30 @@ def _block_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, band, set_id, owners) of the keys that more than one set has, among whole buckets."""
+    """(key, band, set_id, owners) of the keys that more than one set has; rows of a bucket lie side by side.
+
+    A few whole buckets are compared at a time, so memory does not grow with what a task gets.
+    """
     parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+    size, last = 0, None
     for batch in batches:
-        for row in batch.to_pylist():
-            short = np.zeros((len(row["bands"]), 8), dtype=np.uint8)
-            short[:, :5] = np.frombuffer(row["keys"], dtype=np.uint8).reshape(-1, 5)
-            key = short.view("<u8").reshape(-1) | np.uint64(row["bucket"]) << np.uint64(40)
-            parts.append((key, np.frombuffer(row["bands"], dtype=np.uint8), np.frombuffer(row["sets"], dtype=np.int64)))
-    if not parts:
-        return
+        for i in range(batch.num_rows):
+            bucket, keys, bands, sets = (batch.column(name)[i] for name in ("bucket", "keys", "bands", "sets"))
+            if size >= KEYS_AT_ONCE and bucket != last:
+                yield _shared_among(parts)
+                parts, size = [], 0
+            last = bucket
+            band = np.frombuffer(bands.as_buffer(), dtype=np.uint8)
+            short = np.zeros((len(band), 8), dtype=np.uint8)
+            short[:, :5] = np.frombuffer(keys.as_buffer(), dtype=np.uint8).reshape(-1, 5)
+            key = short.view("<u8").reshape(-1) | np.uint64(bucket.as_py()) << np.uint64(40)
+            parts.append((key, band, np.frombuffer(sets.as_buffer(), dtype=np.int64)))
+            size += len(band)
+    if parts:
+        yield _shared_among(parts)
+
+
+def _shared_among(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
     key, band, owner = (np.concatenate(p) for p in zip(*parts, strict=True))
     order = np.lexsort((owner, key))
     key, band, owner = key[order], band[order], owner[order]
@@ -175,7 +189,7 @@ def _shared_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     many = np.diff(np.append(starts, len(key)))
     owners = np.repeat(many, many)
     shared = owners > 1
-    yield pa.RecordBatch.from_arrays(
+    return pa.RecordBatch.from_arrays(
         [
             pa.array(key[shared].view(np.int64)),
             pa.array(band[shared].astype(np.int32)),
@@ -261,7 +275,8 @@ def _grouped(documents: DataFrame, tables: ScratchTables) -> DataFrame:
         )
     )
     blocks = documents.select("text").mapInArrow(_block_keys, "bucket int, keys binary, bands binary, sets binary")
-    shared = tables.store(blocks.repartition("bucket").mapInArrow(_shared_keys, "key bigint, band int, set_id bigint, owners bigint"))
+    blocks = blocks.repartition("bucket").sortWithinPartitions("bucket")
+    shared = tables.store(blocks.mapInArrow(_shared_keys, "key bigint, band int, set_id bigint, owners bigint"))
 
     # A set leaves out its most common blocks, as many as it can spare: passages that many documents share.
     common = Window.partitionBy("set_id", "band").orderBy(F.desc("owners"), "key")
