@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitepulse.llm.batches import bounded, text_buffer
+from sitepulse.llm.batches import bounded, map_texts, text_buffer
 from sitepulse.llm.shingles import mix, shingle_sets
 from sitepulse.operators.connected import connected_components
 from sitepulse.storage import ScratchTables
@@ -225,7 +225,7 @@ def _links(pairs: DataFrame, sets: DataFrame, documents: DataFrame, tables: Scra
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
     wanted = tables.store(wanted.join(sets, "set_id").select("set_id", F.col("first.row").alias("row")))
     texts = documents.join(wanted, "row").select("set_id", "text")
-    shingles = tables.store(texts.mapInArrow(_sets_of, "set_id bigint, shingles array<bigint>"))
+    shingles = tables.store(map_texts(texts, _sets_of, "set_id bigint, shingles array<bigint>"))
     for end in ("a", "b"):
         pairs = pairs.join(shingles.select(F.col("set_id").alias(end), F.col("shingles").alias(f"_{end}")), end)
     both = F.size(F.array_intersect("_a", "_b"))
@@ -265,7 +265,7 @@ def _grouped(documents: DataFrame, tables: ScratchTables) -> DataFrame:
 
     ``first`` has the doc_id and row of the group's first row by doc_id, those without one last; null without words.
     """
-    described = tables.store(documents.mapInArrow(_describe, SET_SCHEMA))
+    described = tables.store(map_texts(documents, _describe, SET_SCHEMA))
     sets = tables.store(
         described.where("set_id is not null")
         .groupBy("set_id")
@@ -274,9 +274,9 @@ def _grouped(documents: DataFrame, tables: ScratchTables) -> DataFrame:
             *(F.min(c).alias(c) for c in ("n_shingles", "parity", "band", "spare", "lower_spare")),
         )
     )
-    blocks = documents.select("text").mapInArrow(_block_keys, "bucket int, keys binary, bands binary, sets binary")
+    blocks = map_texts(documents.select("text"), _block_keys, "bucket int, keys binary, bands binary, sets binary")
     blocks = blocks.repartition("bucket").sortWithinPartitions("bucket")
-    shared = tables.store(blocks.mapInArrow(_shared_keys, "key bigint, band int, set_id bigint, owners bigint"))
+    shared = tables.store(map_texts(blocks, _shared_keys, "key bigint, band int, set_id bigint, owners bigint"))
 
     # A set leaves out its most common blocks, as many as it can spare: passages that many documents share.
     common = Window.partitionBy("set_id", "band").orderBy(F.desc("owners"), "key")

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sitepulse.llm.batches import bounded, text_buffer
+from sitepulse.llm.batches import bounded, map_texts, text_buffer
 from sitepulse.llm.tables import stored
 
 WIDTH = 4
@@ -201,7 +201,7 @@ def _search(texts: DataFrame, net: Network) -> dict[int, Sample]:
             ]
             yield pa.RecordBatch.from_arrays(columns, names=["nth", "quality", "repetition", "n", "chunks"])
 
-    rows = texts.mapInArrow(found, "nth bigint, quality int, repetition double, n int, chunks binary").collect()
+    rows = map_texts(texts, found, "nth bigint, quality int, repetition double, n int, chunks binary").collect()
     return {r["nth"]: Sample(r["quality"], r["repetition"], np.frombuffer(r["chunks"], dtype=np.uint8).reshape(r["n"], -1)) for r in rows}
 
 
@@ -235,4 +235,4 @@ def score_quality(documents: DataFrame, net: Network, score: str = "score") -> D
             scores = [probability(net, data[a:b]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], names=[*batch.schema.names, score])
 
-    return rows.mapInArrow(scored, rows.select("*", F.lit(0.0).alias(score)).schema)
+    return map_texts(rows, scored, rows.select("*", F.lit(0.0).alias(score)).schema)
