@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sitepulse import schemas
 from sitepulse.warehouse import Warehouse
@@ -50,6 +51,13 @@ class ParquetOutbox:
     def append(self, frame: DataFrame, table: str) -> None:
         frame.write.mode("append").parquet(f"{self.root}/{table}")
 
+    def read(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+        """All rows appended to ``table``; none if there was no delivery yet."""
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{table}")
+        if not path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path):
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(f"{self.root}/{table}")
+
 
 def target_from_session(spark: SparkSession, fallback_root: str):
     """A JDBC target when the session names one, otherwise a Parquet outbox.
