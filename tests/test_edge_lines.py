@@ -179,3 +179,28 @@ def test_range_parse_round_trip(spark):
     got = sorted(tuple(r) for r in parse_ip_ranges(spark.createDataFrame([(l,) for l in lines], "line string")).collect())
     expected = sorted((int(l.split("|")[1]), int(l.split("|")[2]), l.split("|")[4]) for l in lines)
     assert got == expected
+
+
+def test_addresses_with_and_without_a_usual_form(spark):
+    from pyspark.sql import functions as F
+
+    from sitepulse.functions import fields as fx
+
+    # Made-up addresses: usual, with a final dot or line end, signed, out of range, too long, and broken ones.
+    expected = {
+        "1.2.3.4": 16909060, "1.2.3.4.": 16909060, "1.2.3.4\n": 16909060, "+1.2.3.-4": 16909052, "999.0.0.1": 16760438785,
+        "1.2.3.12345678901": 12362587957, "1.2.3": None, "1.2.3.4.5": None, "1..3.4": None, "a.2.3.4": None, "": None,
+    }
+    rows = spark.createDataFrame([(ip,) for ip in expected], "ip string")
+    got = {r["ip"]: (r["valid"], r["value"]) for r in rows.select("ip", fx.ip_is_valid(F.col("ip")).alias("valid"), fx.ip_value(F.col("ip")).alias("value")).collect()}
+    assert got == {ip: (value is not None, value) for ip, value in expected.items()}
+
+
+def test_trailing_delimiters_before_a_line_end(spark):
+    from pyspark.sql import functions as F
+
+    from sitepulse.functions import fields as fx
+
+    expected = {"a|b||": ["a", "b"], "a||b": ["a", "", "b"], "a|b||\n": ["a", "b\n"], "a|\r\n": ["a\r\n"], "|": [""], "": [""]}
+    rows = spark.createDataFrame([(line,) for line in expected], "line string")
+    assert {r["line"]: r["f"] for r in rows.select("line", fx.split_fields(F.col("line")).alias("f")).collect()} == expected

@@ -68,3 +68,26 @@ def test_warehouse_reads_prune_partitions(spark, tmp_path):
     text = plan_text(read)
     assert "PartitionFilters: [isnotnull(day" in text and "20240102" in text
     assert [r["site_count_day"] for r in read.collect()] == [2]
+
+
+def test_rejected_lines_are_parsed_no_further_than_their_reason(spark, folder):
+    from sitepulse.plans import cleaning
+    from sitepulse.sources.raw import RawInputs
+
+    parsed = cleaning.parse_login_lines(RawInputs(spark, folder).login_lines)
+    text = cleaning.rejected_lines(parsed, "login")._jdf.queryExecution().optimizedPlan().toString()
+    assert "reason" in text
+    assert not any(f"AS {name}" in text or f", {name}," in text for name in ("browser_type", "user_name", "theme", "page_num"))
+
+
+def test_fact_tables_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
+    from sitepulse import warehouse
+
+    hints, frames = [], type(spark.range(1))
+    hint = frames.hint
+    monkeypatch.setattr(frames, "hint", lambda frame, name, *columns: hints.append(name) or hint(frame, name, *columns))
+    wh = warehouse.Warehouse(spark, str(tmp_path / "wh"))
+    frame = spark.createDataFrame([("c1", "202401", 1, "20240101")], "channel string, month string, site_count_day bigint, day string")
+    wh.replace_partitions(frame, "count_new_sites", ["20240101"], rebalance=False)
+    assert not hints and wh.read("count_new_sites").count() == 1
+    assert {"build_login_facts", "build_action_facts", "build_error_facts"} <= warehouse.COPIED_TABLES
