@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
@@ -45,6 +46,18 @@ def read_tokenizer(path: str) -> TokenizerFile:
     return TokenizerFile(kind, Path(path).read_bytes())
 
 
+class _KnownWords(dict):
+    """Tokens by word; a word is encoded when it is first asked for, so each costs one look-up."""
+
+    def __init__(self, encode: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self[word] = self.encode(word)
+        return ids
+
+
 class _JsonEncoder:
     """Token ids by the ``tokenizers`` library, as little-endian unsigned 32-bit integers."""
 
@@ -53,7 +66,8 @@ class _JsonEncoder:
 
         self.tokenizer = Tokenizer.from_str(content.decode("utf-8"))
         self.vocabulary_size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[str, bytes] = {}
+        self.tokenize = self.tokenizer.model.tokenize
+        self.known = _KnownWords(self._word)
         split = self.tokenizer.pre_tokenizer
         # Only a tokenizer that drops white space before it looks for tokens encodes word by word.
         probe = split.pre_tokenize_str("a b") if split is not None else []
@@ -77,34 +91,22 @@ class _JsonEncoder:
         encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
-    def _learn(self, words: set[str]) -> None:
-        """Adds new words. Those of letters need no normalising or splitting, which take most of the library's time."""
-        known, tokenize, letters, is_plain = self.known, self.tokenizer.model.tokenize, self.letters, self.is_plain
-        others = []
-        for word in words:
-            stem = word.rstrip(TAIL)
-            if not is_plain(stem):
-                others.append(word)
-                continue
-            ids = known.get(stem)
-            if ids is None:
-                known[stem] = ids = array("I", [token.id for token in tokenize(stem.translate(letters))]).tobytes()
-            if stem != word:
-                tail = word[len(stem) :]
-                if tail not in known:
-                    known[tail] = self._library([tail])[0]
-                known[word] = ids + known[tail]
-        known.update(zip(others, self._library(others), strict=True))
+    def _word(self, word: str) -> bytes:
+        """A new word's tokens. Letters need no normalising or splitting, which take most of the library's time."""
+        stem = word.rstrip(TAIL)
+        if not self.is_plain(stem):
+            return self._library([word])[0]
+        if stem != word:
+            return self.known[stem] + self.known[word[len(stem) :]]
+        return array("I", [token.id for token in self.tokenize(stem.translate(self.letters))]).tobytes()
 
     def ids(self, texts: list[str]) -> list[bytes]:
         if not self.by_word:
             return self._library(texts)
-        words = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.known) > MAX_KNOWN_WORDS:
             self.known.clear()
-        self._learn({w for row in words for w in row if w not in self.known})
         known = self.known.__getitem__
-        return [b"".join(map(known, row)) for row in words]
+        return [b"".join(map(known, text.replace("\n", " ").split(" "))) for text in texts]
 
     def counts(self, texts: list[str]) -> list[int]:
         return [len(ids) // 4 for ids in self.ids(texts)]

@@ -162,3 +162,12 @@ def test_a_sample_finds_the_strongest_chunks_anywhere_in_a_long_text():
     again = np.max([_strongest(net, chunk)[0][:-1] for chunk in found.chunks], axis=0)
     assert np.allclose(again, _strongest(net, data)[0][:-1], rtol=1e-4)
     assert any((chunk == 48).mean() > 0.9 for chunk in found.chunks) and len(found.chunks) <= len(again)
+
+
+def test_a_word_is_encoded_when_it_is_first_looked_up():
+    tokens = encoder(read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    tokens.known.clear()
+    # Made-up words: plain, with punctuation behind, punctuation alone, mixed, and none.
+    words = ["Plain", "plain,", "...", "a1-b2", "", "Élan!"]
+    assert [tokens.known[word] for word in words] == tokens._library(words)
+    assert tokens.ids([" ".join(words)]) == tokens._library([" ".join(words)])
