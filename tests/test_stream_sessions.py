@@ -4,6 +4,7 @@ import random
 
 from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
 from sitepulse.plans import cleaning, sequences
+from sitepulse.streaming import sessions
 from sitepulse.streaming.sessions import run_editor_sessions
 from tests.builders import IP_X, action_line, file_name, login_line, timeout_line
 
@@ -35,3 +36,24 @@ def test_stream_equals_batch(spark, tmp_path):
         seen.append(sorted(map(tuple, found.collect())))
     assert seen[1] == sorted(map(tuple, want))
     assert 0 < sum(sum(row[4:]) for row in seen[0]) < sum(sum(row[4:]) for row in seen[1])
+
+
+def test_batch_is_parsed_once_and_split_finely(spark, tmp_path, monkeypatch):
+    written = []
+    write = sessions.write_batch_partitions
+
+    def spy(frame, *rest):
+        partitions = frame.sparkSession.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "0")
+        written.append((frame._jdf.queryExecution().optimizedPlan().toString(), int(partitions)))
+        write(frame, *rest)
+
+    monkeypatch.setattr(sessions, "write_batch_partitions", spy)
+    makers = {LOGIN_KIND: lambda: login_line(DAY, "01:00", "a", IP_X), ACTION_KIND: lambda: action_line(DAY, "01:01", "a"), TIMEOUT_KIND: lambda: timeout_line(DAY, "01:02", "a")}
+    landings = {kind: str(tmp_path / kind) for kind in makers}
+    for kind, make in makers.items():
+        spark.createDataFrame([(file_name(kind, DAY), make())], "file_name string, line string").write.parquet(landings[kind])
+    run_editor_sessions(spark, landings, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    assert written
+    for plan, partitions in written:
+        assert "_ms#" not in plan  # a column of the batch itself, whose lines would be parsed again
+        assert partitions >= 1000
