@@ -2,10 +2,13 @@
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from sitepulse import jobs
+from sitepulse.constants import ACTION_KIND, LOGIN_KIND, TIMEOUT_KIND
+from sitepulse.plans import cleaning
 
 
 def plan_text(frame) -> str:
@@ -91,3 +94,13 @@ def test_fact_tables_are_copied_without_a_shuffle(spark, tmp_path, monkeypatch):
     wh.replace_partitions(frame, "count_new_sites", ["20240101"], rebalance=False)
     assert not hints and wh.read("count_new_sites").count() == 1
     assert {"build_login_facts", "build_action_facts", "build_error_facts"} <= warehouse.COPIED_TABLES
+
+
+def test_line_parsers_are_small_enough_to_be_compiled(spark, capsys):
+    """The JVM only interprets methods of more than 8000 bytes."""
+    lines = spark.createDataFrame([("h.login.2024-02-01.log", "a|b")], "file_name string, line string")
+    for kind, parse in {LOGIN_KIND: cleaning.parse_login_lines, ACTION_KIND: cleaning.parse_action_lines, TIMEOUT_KIND: cleaning.parse_timeout_lines}.items():
+        cleaning.accepted_lines(lines, kind).explain(mode="codegen")
+        cleaning.rejected_lines(parse(lines), kind).explain(mode="codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
