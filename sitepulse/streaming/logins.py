@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitepulse import schemas
 from sitepulse.constants import LOGIN_KIND
-from sitepulse.operators.filters import accepted_rows
 from sitepulse.plans import cleaning
 from sitepulse.operators.range_lookup import validate_ranges
 from sitepulse.sources.ip_ranges import load_ip_ranges
@@ -25,19 +24,22 @@ def ingest_logins_stream(
     """A stream writer: accepted logins to ``output/logins`` by day, rejects to ``output/rejected``.
 
     IP ranges are loaded and checked once when the stream is defined; each
-    micro-batch joins them as a static side.
+    micro-batch joins them as a static side. Batches hold the lines as they came, so
+    each of the two writes takes out of a line only what it needs.
     """
     ranges = load_ip_ranges(ip_range_lines)
     validate_ranges(ranges, malformed_flag="bad")
-    parsed = cleaning.parse_login_lines(read_landed_lines(spark, landing, max_files_per_trigger), cleaning.processing_time(process_time))
+    lines = read_landed_lines(spark, landing, max_files_per_trigger)
+    stamp = cleaning.processing_time(process_time)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        accepted = accepted_rows(batch).drop("file_name", "line", "reason")
+        accepted = cleaning.accepted_lines(batch, LOGIN_KIND, stamp)
         located = cleaning.geolocate(accepted, ranges, validate=False).select(*cleaning.LOGIN_COLUMNS)
         write_batch_partitions(located, f"{output}/logins", batch_id, ["day"])
-        write_batch_partitions(cleaning.rejected_lines(batch, LOGIN_KIND), f"{output}/rejected", batch_id, ["day"])
+        rejected = cleaning.rejected_lines(cleaning.parse_login_lines(batch, stamp), LOGIN_KIND)
+        write_batch_partitions(rejected, f"{output}/rejected", batch_id, ["day"])
 
-    return parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
 
 
 def ingested_logins(spark: SparkSession, output: str) -> DataFrame:

@@ -7,6 +7,7 @@ import time
 
 from sitepulse.plans import cleaning, metrics
 from sitepulse.sources.ip_ranges import load_ip_ranges
+from sitepulse.streaming import logins
 from sitepulse.streaming.fault_rates import fault_rates_stream, run_fault_rates
 from sitepulse.streaming.logins import ingest_logins_stream, run_login_ingest
 from tests.builders import IP_X, IP_Y, RANGE_LINES, action_line, file_name, login_line, timeout_line
@@ -59,3 +60,20 @@ def test_fault_rate_stream_restart(spark, tmp_path):
     rows = sorted((r["day"], r["error_cnt"], r["operate_cnt"]) for r in got.collect())
     assert rows == [(DAYS[0], 1, 2), (DAYS[1], 1, 2), (DAYS[2], 0, 2)]
     assert got.columns == metrics.FAULT_RATE_COLUMNS
+
+
+def test_login_batches_hold_plain_lines(spark, tmp_path, monkeypatch):
+    written = {}
+    write = logins.write_batch_partitions
+
+    def spy(frame, folder, *rest):
+        written[folder.rsplit("/", 1)[1]] = frame._jdf.queryExecution().optimizedPlan().toString()
+        write(frame, folder, *rest)
+
+    monkeypatch.setattr(logins, "write_batch_partitions", spy)
+    lines = spark.createDataFrame([(file_name("login", "20240201"), login_line("20240201", "01:00", "a", IP_X))], "file_name string, line string")
+    lines.write.parquet(str(tmp_path / "in"))
+    ranges = spark.createDataFrame([], "line string")
+    logins.run_login_ingest(spark, str(tmp_path / "in"), ranges, str(tmp_path / "out"), str(tmp_path / "checkpoint"))
+    # Rejects need no column of the cleaned table.
+    assert set(written) == {"logins", "rejected"} and "browser_type" not in written["rejected"]
