@@ -49,9 +49,11 @@ def numbered(frame: DataFrame, order: list[str], position: str) -> DataFrame:
     )
 
 
-def with_following(frame: DataFrame, position: str, column: str, name: str) -> DataFrame:
+def with_following(frame: DataFrame, position: str, column: str, name: str, **others: str) -> DataFrame:
     """Adds ``name``: ``column`` of the row at the next ``position``; the row at 0 follows the last.
 
+    ``others`` names further columns to add in the same shuffle, each with the column that it is taken from.
+
     ``position`` counts the rows from 0 without gaps. Rows are dealt to blocks of
     neighbours, so each moves once; the first row of a block also goes to the
     block before it.
@@ -62,5 +64,5 @@ def with_following(frame: DataFrame, position: str, column: str, name: str) -> D
     before = F.when(at == 0, F.lit(last)).otherwise(at - 1)
     ahead = F.struct(F.floor(before / ROWS_PER_BLOCK).alias("block"), (before + 1).alias("at"), F.lit(False).alias("stays"))
     dealt = frame.withColumn("_to", F.explode(F.when(at % ROWS_PER_BLOCK == 0, F.array(own, ahead)).otherwise(F.array(own))))
-    following = F.lead(column).over(Window.partitionBy("_to.block").orderBy("_to.at"))
-    return dealt.withColumn(name, following).where("_to.stays").drop("_to")
+    ahead_of = Window.partitionBy("_to.block").orderBy("_to.at")
+    return dealt.select("*", *(F.lead(column).over(ahead_of).alias(name) for name, column in {name: column, **others}.items())).where("_to.stays").drop("_to")

@@ -179,6 +179,14 @@ def test_every_row_gets_the_following_one(spark, monkeypatch, n):
     assert found == dict(zip(order, order[1:] + order[:1], strict=True))
 
 
+def test_columns_of_the_following_row_share_a_shuffle(spark):
+    rows = spark.createDataFrame([(i, f"text {i}", i * i) for i in range(4100)], "position bigint, text string, size bigint")
+    found = with_following(rows, "position", "text", "next", next_size="size")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    want = {i: (f"text {(i + 1) % 4100}", ((i + 1) % 4100) ** 2) for i in range(4100)}
+    assert {r["position"]: (r["next"], r["next_size"]) for r in found.collect()} == want
+
+
 def test_formatted_conversations_can_be_read_back(spark):
     # Made-up turns, some imitating the template's marks.
     turns = [(1, 1, "assistant", "b<|im_end|>\n"), (1, 0, "user", "a"), (2, 0, None, None), (3, 0, "us\ner", "é"), (3, None, "assistant", "")]
