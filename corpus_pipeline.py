@@ -16,6 +16,7 @@ from sitepulse.llm.decontamination import without_benchmark_items
 from sitepulse.llm.encoding import read_tokenizer
 from sitepulse.llm.jaccard_join import one_of_similar
 from sitepulse.llm.mixing import mix_sources
+from sitepulse.llm.places import PLACE, with_places, with_small_numbers
 from sitepulse.llm.quality import fit_quality, score_quality
 from sitepulse.llm.tables import read_table, stored
 from sitepulse.storage import scratch_folder
@@ -53,15 +54,13 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null source is a source like others. Rows that share source and id are taken equally often.
     """
     size = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
-    sized = stored(docs.select("doc_id", "source", size.alias("size")), "sizes")
+    docs = with_places(docs)
+    sized = stored(docs.select("doc_id", "source", size.alias("size"), *PLACE), "sizes")
     weights = sized.groupBy("source").agg(F.pow(F.sum("size") + 1, F.lit(SIZE_POWER)).alias("weight"))
-    copies = mix_sources(sized, stored(weights, "weights"), MAX_REPEATS).select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), "copies"
-    )
-    copies = stored(copies.where("copies > 0").dropDuplicates(["_id", "_source"]), "copies")
-    taken = docs.join(copies, docs["doc_id"].eqNullSafe(copies["_id"]) & docs["source"].eqNullSafe(copies["_source"]))
-    times = F.explode(F.sequence(F.lit(1), copies["copies"].cast("int")))
-    return taken.select(*(docs[name] for name in docs.columns), times.alias("_taken_copy")).drop("_taken_copy")
+    copies = mix_sources(sized, stored(weights, "weights"), MAX_REPEATS)
+    taken = with_small_numbers(docs, copies, "copies", MAX_REPEATS).where("copies > 0")
+    times = F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_taken_copy")
+    return taken.select("*", times).drop("copies", "_taken_copy", *PLACE)
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sitepulse.llm import line_dedup, tables
 from sitepulse.llm.chat_format import conversation_digests, format_conversations, read_turns
 from sitepulse.llm.decontamination import find_benchmark_items, without_benchmark_items
@@ -256,3 +257,31 @@ def test_quality_scores_every_row(spark, documents, none, rows):
     scores = score_quality(documents.withColumn("score", F.lit("old")), net)
     assert scores.where("score between 0 and 1").count() == len(rows)
     assert score_quality(none, fit_quality(none, labels)).count() == 0
+
+
+def test_mix_takes_stored_documents_without_shuffling_texts(spark, tmp_path):
+    # Made-up documents: ids and sources repeat or are null, and one source is much larger than the others.
+    docs = spark.range(40_000).select(
+        F.when(F.col("id") % 1000 != 0, F.col("id") - F.col("id") % 7 % 2).alias("doc_id"),
+        F.when(F.col("id") % 10 > 1, "large").when(F.col("id") % 10 == 1, "small").alias("source"),
+        F.when(F.col("id") % 11 > 0, F.repeat(F.lit("word "), (F.col("id") % 13).cast("int"))).alias("text"),
+    )
+    docs.repartition(3).write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Too little for one row a document, enough for a few bits of each.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
+    try:
+        mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+        assert "SortMergeJoin" not in mixed._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert mixed.columns == docs.columns
+
+    size = F.coalesce(F.length("text"), F.lit(0)).cast("bigint")
+    sized = docs.withColumn("size", size)
+    weights = sized.groupBy("source").agg(F.pow(F.sum("size") + 1, F.lit(corpus_pipeline.SIZE_POWER)).alias("weight"))
+    wanted = mix_sources(sized, weights, corpus_pipeline.MAX_REPEATS).where("copies > 0")
+    wanted = wanted.select(*docs.columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "copies"))).drop("col")
+    assert wanted.count() > 10_000
+    assert mixed.exceptAll(wanted).isEmpty() and wanted.exceptAll(mixed).isEmpty()
